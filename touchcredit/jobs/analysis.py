@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.functions import kpis
 from touchcredit.jobs.inputs import Inputs
-from touchcredit.operators import cleaning, journeys, quality, reporting, scoring
+from touchcredit.operators import (batching, cleaning, journeys, quality, reporting, responses,
+                                  scoring)
+from touchcredit.plans import chunks
 from touchcredit.sources import tables
 
 
@@ -225,3 +227,61 @@ FROM attribution_customer_journey a
 JOIN session_sources s ON s.session_id = a.session_id
 GROUP BY s.channel_name, s.event_date
 """
+
+
+# ---------------------------------------------------------------- scorer replies
+
+
+def score_rows(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = responses.parse_replies(Inputs.of(spark, folder).raw.scoring_responses)
+    return responses.score_rows(parsed).drop("sent_at")
+
+
+def scoring_status(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = responses.parse_replies(Inputs.of(spark, folder).raw.scoring_responses)
+    return responses.scoring_status(parsed)
+
+
+def scoring_errors(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = responses.parse_replies(Inputs.of(spark, folder).raw.scoring_responses)
+    return responses.scoring_errors(parsed)
+
+
+# ---------------------------------------------------------------- time and batches
+
+
+def session_time_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return chunks.session_time_bounds(Inputs.of(spark, folder).sessions)
+
+
+def time_chunks(spark: SparkSession, folder: str, hours: int = 12) -> DataFrame:
+    return chunks.time_chunks(chunks.session_time_bounds(Inputs.of(spark, folder).sessions), hours)
+
+
+def time_chunks_as_coded(spark: SparkSession, folder: str, hours: int = 12) -> DataFrame:
+    return chunks.time_chunks_as_coded(
+        chunks.session_time_bounds(Inputs.of(spark, folder).sessions), hours)
+
+
+def checkpoint_state(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs.of(spark, folder)
+    return chunks.checkpoint_state(i.raw.run_checkpoints, i.sessions, i.conversions)
+
+
+def journey_batches(spark: SparkSession, folder: str,
+                    max_journeys: int = batching.DEFAULT_MAX_JOURNEYS,
+                    max_sessions: int = batching.DEFAULT_MAX_SESSIONS) -> DataFrame:
+    i = Inputs.of(spark, folder)
+    detail = journeys.journey_detail(i.sessions, i.conversions)
+    return batching.journey_batches(detail, max_journeys, max_sessions)
+
+
+def scoring_payloads(spark: SparkSession, folder: str,
+                     max_journeys: int = batching.DEFAULT_MAX_JOURNEYS,
+                     max_sessions: int = batching.DEFAULT_MAX_SESSIONS,
+                     conv_type_id: str = batching.DEFAULT_CONV_TYPE) -> DataFrame:
+    i = Inputs.of(spark, folder)
+    detail = journeys.journey_detail(i.sessions, i.conversions)
+    batches = batching.journey_batches(detail, max_journeys, max_sessions)
+    return batching.scoring_payloads(detail, batches, conv_type_id)
+
