@@ -142,6 +142,16 @@ def report_kpis_from(i: Inputs, weights=scoring.DEFAULT_WEIGHTS) -> DataFrame:
     return kpis.with_kpis(report)
 
 
+def report_kpis_of(sessions_raw: DataFrame, conversions_raw: DataFrame, costs_raw: DataFrame,
+                   weights=scoring.DEFAULT_WEIGHTS) -> DataFrame:
+    """The flagship report over raw input DataFrames from any source (cleaned first)."""
+    sessions = cleaning.clean_sessions(sessions_raw)
+    conversions = cleaning.clean_conversions(conversions_raw)
+    costs = cleaning.clean_costs(costs_raw)
+    scored = scoring.score(journeys.journey_detail(sessions, conversions), weights)
+    return kpis.with_kpis(reporting.channel_report(scored, sessions, costs))
+
+
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs.of(spark, folder)
     scored = _scored(i)

@@ -58,26 +58,44 @@ def _resolve(distinct_rows: DataFrame, key: str, invalid_reason: F.Column) -> Da
     )
 
 
-def check_sessions(raw: DataFrame) -> DataFrame:
-    """Distinct raw session rows with ``n_copies``, ``ts`` and ``reason`` (NULL when clean)."""
-    distinct_rows = raw.groupBy(*SESSION_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
-    with_ts = distinct_rows.withColumn("ts", event_ts("event_date", "event_time"))
-    reason = (
+def session_row_reason() -> F.Column:
+    """First failing row-level check of a session row with ``ts``; NULL when valid."""
+    return (
         F.when(_any_null(SESSION_REQUIRED), F.lit("null_required"))
         .when(F.col("ts").isNull(), F.lit("bad_timestamp"))
         .when(_bad_flags(), F.lit("bad_flag"))
     )
-    return _resolve(with_ts, "session_id", reason)
+
+
+def conversion_row_reason() -> F.Column:
+    """First failing row-level check of a conversion row with ``ts``; NULL when valid."""
+    return F.when(_any_null(CONVERSION_REQUIRED), F.lit("null_required")).when(
+        F.col("ts").isNull(), F.lit("bad_timestamp")
+    )
+
+
+def cost_row_reason() -> F.Column:
+    return F.when(F.col("session_id").isNull(), F.lit("null_required"))
+
+
+def with_session_ts(df: DataFrame) -> DataFrame:
+    return df.withColumn("ts", event_ts("event_date", "event_time"))
+
+
+def with_conversion_ts(df: DataFrame) -> DataFrame:
+    return df.withColumn("ts", event_ts("conv_date", "conv_time"))
+
+
+def check_sessions(raw: DataFrame) -> DataFrame:
+    """Distinct raw session rows with ``n_copies``, ``ts`` and ``reason`` (NULL when clean)."""
+    distinct_rows = raw.groupBy(*SESSION_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    return _resolve(with_session_ts(distinct_rows), "session_id", session_row_reason())
 
 
 def check_conversions(raw: DataFrame) -> DataFrame:
     """Distinct raw conversion rows with ``n_copies``, ``ts`` and ``reason``."""
     distinct_rows = raw.groupBy(*CONVERSION_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
-    with_ts = distinct_rows.withColumn("ts", event_ts("conv_date", "conv_time"))
-    reason = F.when(_any_null(CONVERSION_REQUIRED), F.lit("null_required")).when(
-        F.col("ts").isNull(), F.lit("bad_timestamp")
-    )
-    return _resolve(with_ts, "conv_id", reason)
+    return _resolve(with_conversion_ts(distinct_rows), "conv_id", conversion_row_reason())
 
 
 def check_costs(raw: DataFrame) -> DataFrame:
@@ -87,8 +105,7 @@ def check_costs(raw: DataFrame) -> DataFrame:
     every number, which is exactly the conflict rule.
     """
     distinct_rows = raw.groupBy(*COST_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
-    reason = F.when(F.col("session_id").isNull(), F.lit("null_required"))
-    return _resolve(distinct_rows, "session_id", reason)
+    return _resolve(distinct_rows, "session_id", cost_row_reason())
 
 
 def clean_sessions(raw: DataFrame) -> DataFrame:
