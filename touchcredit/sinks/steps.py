@@ -189,13 +189,20 @@ def refresh_report_dates(store: TableStore, computed: DataFrame) -> None:
     store.replace_partitions(REPORT, computed)
 
 
+def _csv_writer(report: DataFrame):
+    """One sorted CSV file with a header; text is written exactly, spaces included."""
+    return (kpis.with_kpis(report).orderBy("date", "channel_name").coalesce(1).write
+            .option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False))
+
+
 def export_csv(report: DataFrame, path: str) -> None:
     """One CSV file with a header: the report plus CPO and ROAS, sorted by date and channel.
 
     The report has one row per channel and day, so a single writer task is enough.
     """
-    (kpis.with_kpis(report).orderBy("date", "channel_name").coalesce(1)
-     .write.mode("overwrite").option("header", True).csv(path))
+    _csv_writer(report).mode("overwrite").csv(path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -211,6 +218,5 @@ def snapshot_path(prefix: str, stamp) -> str:
 def publish_snapshot(report: DataFrame, prefix: str, stamp) -> str:
     """Write a dated copy of the export; fails, changing nothing, when it already exists."""
     path = snapshot_path(prefix, stamp)
-    (kpis.with_kpis(report).orderBy("date", "channel_name").coalesce(1)
-     .write.mode("errorifexists").option("header", True).csv(path))
+    _csv_writer(report).mode("errorifexists").csv(path)
     return path
