@@ -122,14 +122,17 @@ def attribution_run(raw: RawTables, store: TableStore, start=None, end=None,
     return steps.read_export(raw.spark, export_path)
 
 
-def _record_run(store: TableStore, mark: dt.datetime, scheduled_for: dt.datetime | None = None
-                ) -> None:
+def _next_run_id(store: TableStore) -> int:
+    return int(store.read(RUNS).agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).first()[0])
+
+
+def _record_run(store: TableStore, mark: dt.datetime, scheduled_for: dt.datetime | None = None,
+                run_id: int | None = None) -> None:
+    """Append a successful run with its checkpoint (six fractional digits)."""
     spark = store.spark
-    runs = store.read(RUNS)
-    next_id = runs.agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).first()[0]
+    run_id = run_id if run_id is not None else _next_run_id(store)
     now = _now()
-    row = [(int(next_id), scheduled_for or now, now, "success",
-            mark.strftime("%Y-%m-%d %H:%M:%S.%f"))]
+    row = [(run_id, scheduled_for or now, now, "success", mark.strftime("%Y-%m-%d %H:%M:%S.%f"))]
     store.append(RUNS, spark.createDataFrame(row, schemas.RUN_CHECKPOINTS))
 
 
@@ -172,16 +175,63 @@ def incremental_run(raw: RawTables, store: TableStore, weights=scoring.DEFAULT_W
     return scoring.native_attribution(scored)
 
 
+def _chunk_of(df: DataFrame, grid: DataFrame) -> DataFrame:
+    """``df`` rows with the ``chunk_id`` whose span holds their ``ts`` (half-open, last closed).
+
+    The grid has one row per chunk of the backlog, so it is broadcast; the
+    match is a range condition, evaluated against that small list only.
+    """
+    g = F.broadcast(grid.select("chunk_id", F.col("start_ts").alias("_a"),
+                                F.col("end_ts").alias("_b"), F.col("closed_end").alias("_c")))
+    inside = (F.col("ts") >= F.col("_a")) & (
+        (F.col("ts") < F.col("_b")) | (F.col("_c") & (F.col("ts") == F.col("_b"))))
+    return df.join(g, inside, "inner").drop("_a", "_b", "_c")
+
+
+def _reports_after_chunks(clean: CleanTables, base: DataFrame, scored: DataFrame,
+                          targets: DataFrame) -> DataFrame:
+    """Report rows of every (chunk, date) a chunk refreshes, as they are after that chunk.
+
+    After chunk ``k`` a date's credit is the credit kept from before the backlog
+    plus that of chunks ``0..k``. Credit is first summed per (chunk, channel,
+    date), a table of channel-days times chunks, so the per-target sums over
+    earlier chunks run on small inputs. Returns report rows with ``chunk_id``.
+    """
+    base_credit = reporting.credit_by_channel_day(
+        reporting.attribution_with_sessions(base, clean.conversions, clean.sessions))
+    per_chunk = scored.groupBy("chunk_id", "channel_name", "event_date").agg(
+        F.sum("ihc").alias("c_ihc"), F.sum(F.col("ihc") * F.col("revenue")).alias("c_rev"))
+    spend = reporting.session_spend(clean.sessions, clean.costs)
+    rows = targets.join(spend, "event_date").join(base_credit, ["channel_name", "event_date"], "left")
+    t = rows.alias("t")
+    p = per_chunk.alias("p")
+    joined = t.join(p, (F.col("t.channel_name") == F.col("p.channel_name"))
+                    & (F.col("t.event_date") == F.col("p.event_date"))
+                    & (F.col("p.chunk_id") <= F.col("t.chunk_id")), "left")
+    summed = joined.groupBy("t.chunk_id", "t.channel_name", "t.event_date").agg(
+        F.first("t.cost").alias("cost"),
+        (F.coalesce(F.first("t.ihc"), F.lit(0.0)) + F.coalesce(F.sum("p.c_ihc"), F.lit(0.0)))
+        .alias("ihc"),
+        (F.coalesce(F.first("t.ihc_revenue"), F.lit(0.0)) + F.coalesce(F.sum("p.c_rev"), F.lit(0.0)))
+        .alias("ihc_revenue"),
+    )
+    return summed.select("chunk_id", "channel_name", F.col("event_date").alias("date"), "cost",
+                         "ihc", "ihc_revenue")
+
+
 def backlog_catch_up(raw: RawTables, store: TableStore, hours: int = 12,
                      max_chunks: int | None = None, weights=scoring.DEFAULT_WEIGHTS
                      ) -> DataFrame:
     """Work through the pending chunks after the mark in time order, one chunk at a time.
 
     The chunk grid is fixed when the run starts (``time_chunks`` from the mark to
-    the latest clean activity). Journeys of all pending conversions are built
-    and scored in one distributed job and staged; each chunk then stores its
-    conversions' credit, refreshes the report dates it touches and records its
-    end as the new mark. After a stop, a rerun starts from the last recorded mark.
+    the latest clean activity). All distributed work is done up front in a few
+    jobs: journeys of every pending conversion are built, scored, checked and
+    staged with their chunk, and the report dates each chunk touches are
+    listed. Stored credit of the pending conversions is then removed, and each
+    chunk in order appends its rows, refreshes its report dates and records its
+    end as the new mark. After a stop, a rerun starts from the last recorded
+    mark and first removes whatever an unfinished chunk appended.
     Returns one row per processed chunk.
     """
     for name in (ATTRIBUTION, REPORT, RUNS):
@@ -194,26 +244,44 @@ def backlog_catch_up(raw: RawTables, store: TableStore, hours: int = 12,
               "rows bigint")
     if mark is None or bounds.end_ts is None or bounds.end_ts < mark:
         return spark.createDataFrame([], schema)
-    grid = chunking.time_chunks(chunking.span(spark, mark, bounds.end_ts), hours).collect()
+    grid_rows = chunking.time_chunks(chunking.span(spark, mark, bounds.end_ts), hours).collect()
     if max_chunks is not None:
-        grid = grid[:max_chunks]
-    if not grid:
+        grid_rows = grid_rows[:max_chunks]
+    if not grid_rows:
         return spark.createDataFrame([], schema)
-    pending = clean.conversions.where(F.col("ts") >= F.lit(mark))
-    scored_all = store.staged(_scored(clean, pending, weights), "scored")
+    grid = spark.createDataFrame(grid_rows)
+    pending = _chunk_of(clean.conversions.where(F.col("ts") >= F.lit(mark)), grid)
+    credited_ids = pending.select("conv_id", "chunk_id")
+    scored = store.staged(
+        _scored(clean, pending, weights).join(credited_ids, "conv_id"), "scored")
+    credit = scored.select("conv_id", "session_id", "ihc", "conv_date", "chunk_id")
+    quality_check = scoring.native_attribution(scored)
+    steps.quality.assert_credit_sums(quality_check)
+
+    sessions = clean.sessions.select("session_id", "event_date")
+    old_days = attribution_rows(store).join(credited_ids, "conv_id").join(sessions, "session_id")
+    new_days = _chunk_of(clean.sessions.where(F.col("ts") >= F.lit(mark)), grid)
+    targets = (scored.select("chunk_id", "event_date")
+               .unionByName(old_days.select("chunk_id", "event_date"))
+               .unionByName(new_days.select("chunk_id", "event_date"))
+               .distinct())
+    base = attribution_rows(store).join(credited_ids, "conv_id", "left_anti")
+    report_after = store.staged(
+        _reports_after_chunks(clean, base, scored, targets), "chunk_reports")
+    counts = {r.chunk_id: (r.n_conv, r.n_rows) for r in credit.groupBy("chunk_id").agg(
+        F.count_distinct("conv_id").alias("n_conv"), F.count(F.lit(1)).alias("n_rows")).collect()}
+
+    no_rows = credit.where(F.lit(False)).select("conv_id", "session_id", "ihc")
+    steps.add_credit(store, no_rows, clean.conversions, credited_ids.select("conv_id"))
+    run_id = _next_run_id(store)
     done = []
-    for c in grid:
-        upper = (F.col("ts") <= F.lit(c.end_ts)) if c.closed_end else (F.col("ts") < F.lit(c.end_ts))
-        in_chunk = pending.where((F.col("ts") >= F.lit(c.start_ts)) & upper).select("conv_id")
-        scored = scored_all.join(in_chunk, "conv_id", "left_semi")
-        new_dates = clean.sessions.where(
-            (F.col("ts") >= F.lit(c.start_ts))
-            & ((F.col("ts") <= F.lit(c.end_ts)) if c.closed_end else (F.col("ts") < F.lit(c.end_ts)))
-        ).select(F.col("event_date").alias("date"))
-        _credit_window(store, clean, scored, in_chunk, new_dates)
-        _record_run(store, c.end_ts)
-        counts = scored.agg(F.count_distinct("conv_id"), F.count(F.lit(1))).first()
-        done.append((c.chunk_id, c.start_ts, c.end_ts, counts[0], counts[1]))
+    for c in grid_rows:
+        store.append(ATTRIBUTION, credit.where(F.col("chunk_id") == c.chunk_id))
+        steps.refresh_report_dates(store, report_after.where(F.col("chunk_id") == c.chunk_id))
+        _record_run(store, c.end_ts, run_id=run_id)
+        run_id += 1
+        n_conv, n_rows = counts.get(c.chunk_id, (0, 0))
+        done.append((c.chunk_id, c.start_ts, c.end_ts, n_conv, n_rows))
     return spark.createDataFrame(done, schema)
 
 

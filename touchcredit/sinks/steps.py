@@ -48,7 +48,7 @@ def create_output_tables(spark: SparkSession, store: TableStore) -> DataFrame:
 # ---------------------------------------------------------------- attribution
 
 
-def _dated(rows: DataFrame, conversions: DataFrame) -> DataFrame:
+def dated(rows: DataFrame, conversions: DataFrame) -> DataFrame:
     """Attribution rows with the partition column: the date of their clean conversion."""
     return rows.join(conversions.select("conv_id", "conv_date"), "conv_id", "left")
 
@@ -104,7 +104,7 @@ def append_reply_scores(store: TableStore, replies: DataFrame, conversions: Data
     verdicts = accept_batches(scores, attribution_rows(store)).checkpoint()
     accepted = scores.join(verdicts.where("accepted"), "batch_id", "left_semi")
     new_rows = accepted.select(F.col("conversion_id").alias("conv_id"), "session_id", "ihc")
-    store.append(ATTRIBUTION, _dated(new_rows, conversions))
+    store.append(ATTRIBUTION, dated(new_rows, conversions))
     return verdicts
 
 
@@ -121,7 +121,7 @@ def replace_with_latest_reply(store: TableStore, replies: DataFrame,
         raise NoUsableReply("no stored reply has status 200 or 206")
     rows = responses.score_rows(latest).select(
         F.col("conversion_id").alias("conv_id"), "session_id", "ihc")
-    store.overwrite(ATTRIBUTION, _dated(rows, conversions))
+    store.overwrite(ATTRIBUTION, dated(rows, conversions))
 
 
 def load_reply_scores(store: TableStore, replies: DataFrame, conversions: DataFrame) -> None:
@@ -139,8 +139,8 @@ def _replace_conversions(store: TableStore, new_rows: DataFrame, conversions: Da
     conversion-date partitions holding them are rewritten.
     """
     replaced = (replaced if replaced is not None else new_rows).select("conv_id").distinct()
-    new_dated = _dated(new_rows, conversions)
-    gone = _dated(replaced, conversions)
+    new_dated = dated(new_rows, conversions)
+    gone = dated(replaced, conversions)
     touched = gone.select("conv_date").unionByName(new_dated.select("conv_date")).distinct()
     table = store.read(ATTRIBUTION)
     keep = table.join(touched, table.conv_date.eqNullSafe(touched.conv_date), "left_semi").join(
@@ -158,7 +158,7 @@ def upsert_native_credit(store: TableStore, credit: DataFrame, conversions: Data
     replaced date without any new row is left empty.
     """
     quality.assert_credit_sums(credit)
-    dated = _dated(credit, conversions)
+    dated = dated(credit, conversions)
     store.replace_partitions(ATTRIBUTION, dated)
     present = {r.conv_date for r in dated.select("conv_date").distinct().collect()}
     store.empty_partitions(ATTRIBUTION, sorted(set(replaced_dates) - present))
