@@ -86,12 +86,9 @@ def load_scoring_responses(spark: SparkSession, folder: str) -> DataFrame:
     return attribution_rows(store)
 
 
-def attribution_upsert(spark: SparkSession, folder: str, start_date: str | None = None,
-                       end_date: str | None = None,
-                       weights=scoring.DEFAULT_WEIGHTS) -> DataFrame:
-    """Credit conversions dated ``start_date..end_date`` natively, replacing those whole dates."""
-    i = Inputs.of(spark, folder)
-    store = open_store(spark, "upsert", i, (ATTRIBUTION,))
+def upsert_dates(store: TableStore, i: Inputs, start_date: str | None = None,
+                 end_date: str | None = None, weights=scoring.DEFAULT_WEIGHTS) -> None:
+    """Credit clean conversions dated ``start_date..end_date`` natively, replacing whole dates."""
     cond = F.lit(True)
     if start_date is not None:
         cond = cond & (F.col("conv_date") >= start_date)
@@ -102,6 +99,15 @@ def attribution_upsert(spark: SparkSession, folder: str, start_date: str | None
     credit = store.staged(scoring.native_attribution(scoring.score(detail, weights)), "credit")
     replaced = [r.conv_date for r in dated.select("conv_date").distinct().collect()]
     steps.upsert_native_credit(store, credit, i.conversions, replaced)
+
+
+def attribution_upsert(spark: SparkSession, folder: str, start_date: str | None = None,
+                       end_date: str | None = None,
+                       weights=scoring.DEFAULT_WEIGHTS) -> DataFrame:
+    """Natively credit the conversions of a date range, replacing those whole dates."""
+    i = Inputs.of(spark, folder)
+    store = open_store(spark, "upsert", i, (ATTRIBUTION,))
+    upsert_dates(store, i, start_date, end_date, weights)
     return attribution_rows(store)
 
 

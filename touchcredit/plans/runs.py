@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
-from touchcredit.operators import cleaning, journeys, reporting, scoring
+from touchcredit.operators import batching, cleaning, journeys, remote, reporting, scoring
 from touchcredit.plans import chunks as chunking
 from touchcredit.sinks import steps
-from touchcredit.sinks.store import ATTRIBUTION, REPORT, RUNS, TableStore, attribution_rows, report_rows
+from touchcredit.sinks.store import (ATTRIBUTION, REPLIES, REPORT, RUNS, TableStore, attribution_rows,
+                                     report_rows)
 from touchcredit.sources.tables import RawTables
 
 CLEAN_LAYOUT = {
@@ -298,3 +299,93 @@ def next_chunk_journeys(runs: DataFrame, clean_sessions: DataFrame, clean_conver
             F.lit(False))
     return journeys.customer_journeys_as_coded(clean_sessions, clean_conversions,
                                                grid[0].start_ts, grid[0].end_ts)
+
+
+def _post_and_store(store: TableStore, payloads: DataFrame, client: remote.ScorerClient,
+                    concurrency: int) -> DataFrame:
+    """Post the request bodies and append every raw reply to the replies table, once.
+
+    The bodies are staged first, so a retried task sends exactly the body that
+    was built. Later steps parse the stored replies, never the live call.
+    Returns the replies of this call, read back from storage.
+    """
+    store.create(REPLIES)
+    fixed = store.staged(payloads, "payloads")
+    replies = remote.call_scorer(fixed, client, concurrency)
+    staged = store.staged(replies, "replies")
+    store.append(REPLIES, staged)
+    return staged
+
+
+def remote_scoring_run(raw: RawTables, store: TableStore, client: remote.ScorerClient,
+                       max_journeys: int = batching.DEFAULT_MAX_JOURNEYS,
+                       max_sessions: int = batching.DEFAULT_MAX_SESSIONS,
+                       conv_type_id: str = batching.DEFAULT_CONV_TYPE,
+                       concurrency: int = 8, start=None, end=None) -> DataFrame:
+    """Score documented journeys with the external service and store its usable credit.
+
+    Journeys are packed into requests under the service limits, every raw reply
+    is kept, and usable scores replace the stored credit of their conversions.
+    Returns the attribution table afterwards.
+    """
+    store.create(ATTRIBUTION)
+    clean = ingest(raw, f"{store.root}/clean")
+    conv = clean.conversions.where(journeys.in_range("ts", start, end))
+    detail = journeys.journey_detail(clean.sessions, conv)
+    batches = batching.journey_batches(detail, max_journeys, max_sessions)
+    payloads = batching.scoring_payloads(detail, batches, conv_type_id)
+    replies = _post_and_store(store, payloads, client, concurrency)
+    steps.load_reply_scores(store, replies, clean.conversions)
+    return attribution_rows(store)
+
+
+def daily_run_as_coded(raw: RawTables, store: TableStore, client: remote.ScorerClient,
+                       hours: int = 12, concurrency: int = 8,
+                       max_journeys: int = batching.DEFAULT_MAX_JOURNEYS,
+                       max_sessions: int = batching.DEFAULT_MAX_SESSIONS,
+                       export_path: str | None = None, snapshot_prefix: str | None = None,
+                       stamp: dt.datetime | None = None) -> DataFrame:
+    """The original daily job: next session-time chunk, remote scores, replace, insert, export.
+
+    Journeys of the first as-coded chunk after the mark are posted (packed per
+    conversion under the service limits rather than as one unbounded request).
+    The attribution table is replaced by this run's usable scores only after
+    they are validated, report rows are added for channel-days not reported
+    yet, the report is exported and published, and the chunk's end is recorded
+    as the new mark last. With no chunk pending, nothing changes.
+    Returns the exported report.
+    """
+    for name in (ATTRIBUTION, REPORT, RUNS):
+        store.create(name)
+    spark = raw.spark
+    clean = ingest(raw, f"{store.root}/clean")
+    mark = _mark(store, clean)
+    end = chunking.session_time_bounds(clean.sessions).first().end_ts
+    grid = [] if mark is None or end is None else chunking.time_chunks_as_coded(
+        chunking.span(spark, mark, end), hours).where("chunk_id = 0").collect()
+    export_path = export_path or f"{store.root}/export/channel_reporting.csv"
+    if not grid:
+        steps.export_csv(report_rows(store), export_path)
+        return steps.read_export(spark, export_path)
+    a, b = grid[0].start_ts, grid[0].end_ts
+    detail = journeys.as_coded_detail(clean.sessions, clean.conversions, a, b)
+    batches = batching.journey_batches(detail, max_journeys, max_sessions)
+    payloads = batching.scoring_payloads(detail, batches, with_impression=False)
+    replies = _post_and_store(store, payloads, client, concurrency)
+    parsed = steps.responses.parse_replies(replies)
+    usable = parsed.where(F.col("reply.statusCode").isin(*steps.responses.USABLE_CODES))
+    if usable.isEmpty():
+        raise steps.NoUsableReply("the scorer returned no usable reply")
+    rows = steps.responses.score_rows(usable).select(
+        F.col("conversion_id").alias("conv_id"), "session_id", "ihc")
+    store.overwrite(ATTRIBUTION, steps.dated(store.staged(rows, "scores"), clean.conversions))
+    computed = reporting.channel_report_as_coded(reporting.attribution_with_costs(
+        attribution_rows(store), clean.conversions, clean.sessions, clean.costs))
+    steps.insert_report_rows(store, computed)
+    report = report_rows(store)
+    steps.export_csv(report, export_path)
+    if snapshot_prefix:
+        steps.publish_snapshot(report, snapshot_prefix, stamp or _now())
+    _record_run(store, b)
+    return steps.read_export(spark, export_path)
+

@@ -158,9 +158,9 @@ def upsert_native_credit(store: TableStore, credit: DataFrame, conversions: Data
     replaced date without any new row is left empty.
     """
     quality.assert_credit_sums(credit)
-    dated = dated(credit, conversions)
-    store.replace_partitions(ATTRIBUTION, dated)
-    present = {r.conv_date for r in dated.select("conv_date").distinct().collect()}
+    rows = dated(credit, conversions)
+    store.replace_partitions(ATTRIBUTION, rows)
+    present = {r.conv_date for r in rows.select("conv_date").distinct().collect()}
     store.empty_partitions(ATTRIBUTION, sorted(set(replaced_dates) - present))
 
 

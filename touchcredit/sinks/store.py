@@ -26,6 +26,7 @@ from touchcredit import schemas
 ATTRIBUTION = "attribution_customer_journey"
 REPORT = "channel_reporting"
 RUNS = "run_checkpoints"
+REPLIES = "scoring_responses"
 
 LAYOUT = {
     ATTRIBUTION: (
@@ -34,6 +35,7 @@ LAYOUT = {
     ),
     REPORT: (schemas.CHANNEL_REPORTING, ("date",)),
     RUNS: (schemas.RUN_CHECKPOINTS, ()),
+    REPLIES: (schemas.SCORING_RESPONSES, ()),
 }
 
 
