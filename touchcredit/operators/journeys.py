@@ -186,7 +186,7 @@ def as_coded_detail(sessions: DataFrame, conversions: DataFrame, start=None, end
 
 def customer_journeys_as_coded(sessions: DataFrame, conversions: DataFrame, start=None,
                                end=None, split_rows: int = skew.DEFAULT_SPLIT_ROWS) -> DataFrame:
-    """Journey rows as the original job built them (no ``impression_interaction``)."""
+    """Journey rows in the legacy reading (no ``impression_interaction``)."""
     return journey_rows(as_coded_detail(sessions, conversions, start, end, split_rows),
                         with_impression=False)
 

@@ -6,7 +6,7 @@ The report grain is (channel_name, session date). Two definitions exist:
   session of the channel-day counted once (NULL or missing cost is 0), ``ihc``
   the sum of credit landing on those sessions and ``ihc_revenue`` the sum of
   credit times the conversion's revenue.
-* :func:`channel_report_as_coded`: the original job's query over the credit
+* :func:`channel_report_as_coded`: the legacy report query over the credit
   rows that have a cost row: ``sum(cost)`` with NULL as 1, ``avg(ihc)`` and
   ``sum(cost * ihc)`` with NULL cost as 0, a session counting once per
   conversion.
@@ -104,7 +104,7 @@ def channel_report(credit: DataFrame, sessions: DataFrame, costs: DataFrame) ->
 
 
 def channel_report_as_coded(with_costs: DataFrame) -> DataFrame:
-    """The original job's report figures over credit rows with a cost row."""
+    """The legacy report figures over credit rows with a cost row."""
     return with_costs.groupBy("channel_name", F.col("event_date").alias("date")).agg(
         F.sum(F.coalesce(F.col("cost"), F.lit(1.0))).alias("cost"),
         F.avg("ihc").alias("ihc"),

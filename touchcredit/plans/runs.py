@@ -345,7 +345,7 @@ def daily_run_as_coded(raw: RawTables, store: TableStore, client: remote.ScorerC
                        max_sessions: int = batching.DEFAULT_MAX_SESSIONS,
                        export_path: str | None = None, snapshot_prefix: str | None = None,
                        stamp: dt.datetime | None = None) -> DataFrame:
-    """The original daily job: next session-time chunk, remote scores, replace, insert, export.
+    """The legacy daily job: next session-time chunk, remote scores, replace, insert, export.
 
     Journeys of the first as-coded chunk after the mark are posted (packed per
     conversion under the service limits rather than as one unbounded request).
