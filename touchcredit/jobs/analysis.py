@@ -152,6 +152,11 @@ def report_kpis_of(sessions_raw: DataFrame, conversions_raw: DataFrame, costs_ra
     return kpis.with_kpis(reporting.channel_report(scored, sessions, costs))
 
 
+def touch_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: first-touch, last-touch and native credit over documented journeys."""
+    return reporting.touch_model_comparison(_scored(Inputs.of(spark, folder)))
+
+
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs.of(spark, folder)
     scored = _scored(i)

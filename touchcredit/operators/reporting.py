@@ -168,3 +168,24 @@ def insert_new_channel_days(new_rows: DataFrame, stored_report: DataFrame) -> Da
     """Rows of ``new_rows`` whose (channel_name, date) is not stored yet: first write wins."""
     return new_rows.join(stored_report.select("channel_name", "date"),
                          ["channel_name", "date"], "left_anti").select(*REPORT_COLUMNS)
+
+
+def touch_model_comparison(scored: DataFrame) -> DataFrame:
+    """Per channel: orders and revenue credited by first touch, last touch and the native model.
+
+    ``scored`` holds native journey rows (``initializer``, ``conversion``, ``ihc``,
+    ``revenue``). Comparing single-touch baselines with the multi-touch credit
+    shows which channels open journeys and which close them.
+    """
+    first = F.col("initializer")
+    last = F.col("conversion").cast("double")
+    return scored.groupBy("channel_name").agg(
+        F.count_distinct("conv_id").alias("journeys"),
+        F.sum(first).alias("first_touch_orders"),
+        F.sum(last).alias("last_touch_orders"),
+        F.sum("ihc").alias("ihc_orders"),
+        F.sum(first * F.col("revenue")).alias("first_touch_revenue"),
+        F.sum(last * F.col("revenue")).alias("last_touch_revenue"),
+        F.sum(F.col("ihc") * F.col("revenue")).alias("ihc_revenue"),
+    )
+
