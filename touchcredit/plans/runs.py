@@ -64,8 +64,10 @@ def ingest_table(raw_df: DataFrame, kind: str, root: str) -> DataFrame:
     keep = [*columns, "ts"] if has_ts else list(columns)
     clean_name = f"clean_{kind}"
     clean = back.where(F.col("reason").isNull()).select(*keep)
-    w = clean.write.mode("overwrite")
     parts = CLEAN_LAYOUT[clean_name]
+    # Range-partitioning on the date first makes each task write a few date
+    # folders instead of one file per task and date.
+    w = (clean.repartitionByRange(*parts) if parts else clean).write.mode("overwrite")
     (w.partitionBy(*parts) if parts else w).parquet(f"{root}/{clean_name}")
     # The schema is given on read so date partition values stay text.
     return spark.read.schema(clean.schema).parquet(f"{root}/{clean_name}").select(*keep)

@@ -98,16 +98,25 @@ def append_reply_scores(store: TableStore, replies: DataFrame, conversions: Data
     """Append the scores of stored replies batch by batch; returns ``batch_id, accepted``.
 
     Only usable replies count. Stored rows are never rewritten: accepted rows
-    are appended in one job.
+    are appended in one job, and the rejected batch ids are recorded in the
+    store's ``rejected_batches`` folder.
     """
     scores = responses.score_rows(responses.parse_replies(replies))
     verdicts = accept_batches(scores, attribution_rows(store)).checkpoint()
     accepted = scores.join(verdicts.where("accepted"), "batch_id", "left_semi")
     new_rows = accepted.select(F.col("conversion_id").alias("conv_id"), "session_id", "ihc")
     store.append(ATTRIBUTION, dated(new_rows, conversions))
+    verdicts.where(~F.col("accepted")).select("batch_id").write.mode("append").parquet(
+        f"{store.root}/rejected_batches")
     return verdicts
 
 
+def record_reply_outcomes(store: TableStore, parsed: DataFrame) -> None:
+    """Write one status row per reply batch and one row per partial-failure message."""
+    responses.scoring_status(parsed).write.mode("overwrite").parquet(f"{store.root}/scoring_status")
+    responses.scoring_errors(parsed).write.mode("overwrite").parquet(f"{store.root}/scoring_errors")
+
+
 def replace_with_latest_reply(store: TableStore, replies: DataFrame,
                               conversions: DataFrame) -> None:
     """Empty the attribution table and insert the latest usable reply's scores.
@@ -125,8 +134,14 @@ def replace_with_latest_reply(store: TableStore, replies: DataFrame,
 
 
 def load_reply_scores(store: TableStore, replies: DataFrame, conversions: DataFrame) -> None:
-    """Merge usable reply scores per conversion: the latest reply's rows replace stored ones."""
-    scores = responses.score_rows(responses.parse_replies(replies))
+    """Merge usable reply scores per conversion: the latest reply's rows replace stored ones.
+
+    All replies are parsed and classified first (status and error rows are
+    recorded); the attribution table changes only after that.
+    """
+    parsed = store.staged(responses.parse_replies(replies), "parsed_replies")
+    record_reply_outcomes(store, parsed)
+    scores = responses.score_rows(parsed)
     candidates = responses.latest_scores_per_conversion(scores)
     _replace_conversions(store, candidates, conversions)
 
