@@ -39,6 +39,18 @@ def mark_ts(text) -> Column:
     return F.when(t.rlike(MARK_TEXT), t.try_cast("timestamp_ntz"))
 
 
+def ntz(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal from a ``datetime`` or ``yyyy-MM-dd HH:mm:ss[.f]`` text.
+
+    The value goes through text, so neither the Python process's nor the
+    session's time zone can shift it.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def ts_text(ts) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of a timestamp, as the scorer receives it."""
     return F.date_format(_col(ts), TEXT_FORMAT)

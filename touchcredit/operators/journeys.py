@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.functions.timestamps import ts_text
+from touchcredit.functions.timestamps import ntz, ts_text
 from touchcredit.operators import skew
 
 SESSION_FIELDS = (
@@ -54,9 +54,9 @@ def in_range(ts_col: str, start=None, end=None, closed_end: bool = False) -> F.C
     """``start <= ts < end`` (or ``<= end`` when ``closed_end``); open bounds are None."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col(ts_col) >= F.lit(start).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts_col) >= ntz(start))
     if end is not None:
-        bound = F.lit(end).cast("timestamp_ntz")
+        bound = ntz(end)
         cond = cond & ((F.col(ts_col) <= bound) if closed_end else (F.col(ts_col) < bound))
     return cond
 
@@ -165,9 +165,9 @@ def sessions_in_range(sessions: DataFrame, start=None, end=None) -> DataFrame:
     """
     cond = in_range("ts", start, end, closed_end=True)
     if start is not None:
-        cond = cond & (F.col("event_date") >= F.date_format(F.lit(start).cast("timestamp_ntz"), "yyyy-MM-dd"))
+        cond = cond & (F.col("event_date") >= F.date_format(ntz(start), "yyyy-MM-dd"))
     if end is not None:
-        cond = cond & (F.col("event_date") <= F.date_format(F.lit(end).cast("timestamp_ntz"), "yyyy-MM-dd"))
+        cond = cond & (F.col("event_date") <= F.date_format(ntz(end), "yyyy-MM-dd"))
     return sessions.where(cond)
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.functions.timestamps import mark_ts
+from touchcredit.functions.timestamps import mark_ts, ntz
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -71,8 +71,8 @@ def time_chunks_as_coded(bounds: DataFrame, hours: int = 12) -> DataFrame:
 def span(spark: SparkSession, start, end) -> DataFrame:
     """A bounds row from two caller timestamps."""
     return spark.range(1).select(
-        F.lit(start).cast("timestamp_ntz").alias("start_ts"),
-        F.lit(end).cast("timestamp_ntz").alias("end_ts"),
+        ntz(start).alias("start_ts"),
+        ntz(end).alias("end_ts"),
     )
 
 

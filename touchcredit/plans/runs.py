@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
+from touchcredit.functions.timestamps import ntz
 from touchcredit.operators import batching, cleaning, journeys, remote, reporting, scoring
 from touchcredit.plans import chunks as chunking
 from touchcredit.sinks import steps
@@ -169,9 +170,9 @@ def incremental_run(raw: RawTables, store: TableStore, weights=scoring.DEFAULT_W
     bounds = chunking.activity_bounds(clean.sessions, clean.conversions).first()
     if mark is None or bounds.end_ts is None:
         return store.spark.createDataFrame([], schemas.ATTRIBUTION)
-    pending = clean.conversions.where(F.col("ts") >= F.lit(mark))
+    pending = clean.conversions.where(F.col("ts") >= ntz(mark))
     scored = store.staged(_scored(clean, pending, weights), "scored")
-    new_dates = clean.sessions.where(F.col("ts") >= F.lit(mark)).select(
+    new_dates = clean.sessions.where(F.col("ts") >= ntz(mark)).select(
         F.col("event_date").alias("date"))
     _credit_window(store, clean, scored, pending.select("conv_id"), new_dates)
     _record_run(store, bounds.end_ts)
@@ -253,7 +254,7 @@ def backlog_catch_up(raw: RawTables, store: TableStore, hours: int = 12,
     if not grid_rows:
         return spark.createDataFrame([], schema)
     grid = spark.createDataFrame(grid_rows)
-    pending = _chunk_of(clean.conversions.where(F.col("ts") >= F.lit(mark)), grid)
+    pending = _chunk_of(clean.conversions.where(F.col("ts") >= ntz(mark)), grid)
     credited_ids = pending.select("conv_id", "chunk_id")
     scored = store.staged(
         _scored(clean, pending, weights).join(credited_ids, "conv_id"), "scored")
@@ -263,7 +264,7 @@ def backlog_catch_up(raw: RawTables, store: TableStore, hours: int = 12,
 
     sessions = clean.sessions.select("session_id", "event_date")
     old_days = attribution_rows(store).join(credited_ids, "conv_id").join(sessions, "session_id")
-    new_days = _chunk_of(clean.sessions.where(F.col("ts") >= F.lit(mark)), grid)
+    new_days = _chunk_of(clean.sessions.where(F.col("ts") >= ntz(mark)), grid)
     targets = (scored.select("chunk_id", "event_date")
                .unionByName(old_days.select("chunk_id", "event_date"))
                .unionByName(new_days.select("chunk_id", "event_date"))
