@@ -8,6 +8,10 @@ rows is a conflict, and all of its versions are quarantined.
 
 Clean rows and quarantined rows together account for every stored row:
 ``stored rows = sum(n_copies of quarantined rows) + copies behind clean rows``.
+
+The clean tables alone do not need copy counts, so :func:`clean_sessions` and
+its siblings take a shorter path with one shuffle (see :func:`_single_version`);
+:func:`check_sessions` and its siblings give both outputs from one pass.
 """
 
 from __future__ import annotations
@@ -108,27 +112,46 @@ def check_costs(raw: DataFrame) -> DataFrame:
     return _resolve(distinct_rows, "session_id", cost_row_reason())
 
 
+def _normalized(col: str, dtype: str) -> F.Column:
+    """Doubles with -0.0 written as 0.0, as grouping compares them."""
+    c = F.col(col)
+    return F.when(c == 0, F.lit(0.0)).otherwise(c).alias(col) if dtype == "double" else c
+
+
+def _single_version(valid: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Keys whose valid rows are all one version, with that version's columns.
+
+    One aggregation keyed by ``key`` keeps the set of distinct versions
+    (``collect_set`` combines on the map side, so stored copies never cross the
+    shuffle and a key's set holds only its distinct versions). This needs a
+    single shuffle of the rows, where counting copies for the quarantine needs two.
+    """
+    types = dict(valid.dtypes)
+    rest = [c for c in columns if c != key]
+    versions = valid.groupBy(key).agg(
+        F.collect_set(F.struct(*[_normalized(c, types[c]) for c in rest])).alias("_v"))
+    return versions.where(F.size("_v") == 1).select(key, F.col("_v")[0].alias("_r")).select(
+        key, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*columns)
+
+
 def clean_sessions(raw: DataFrame) -> DataFrame:
     """One row per session_id with a single valid version: raw columns plus ``ts``."""
-    return (
-        check_sessions(raw)
-        .where(F.col("reason").isNull())
-        .select(*SESSION_COLUMNS, "ts")
-    )
+    rows = with_session_ts(raw)
+    valid = rows.where(session_row_reason().isNull())
+    return _single_version(valid, "session_id", [*SESSION_COLUMNS, "ts"])
 
 
 def clean_conversions(raw: DataFrame) -> DataFrame:
     """One row per conv_id with a single valid version: raw columns plus ``ts``."""
-    return (
-        check_conversions(raw)
-        .where(F.col("reason").isNull())
-        .select(*CONVERSION_COLUMNS, "ts")
-    )
+    rows = with_conversion_ts(raw)
+    valid = rows.where(conversion_row_reason().isNull())
+    return _single_version(valid, "conv_id", [*CONVERSION_COLUMNS, "ts"])
 
 
 def clean_costs(raw: DataFrame) -> DataFrame:
     """One row per session_id with a single stored version of its cost."""
-    return check_costs(raw).where(F.col("reason").isNull()).select(*COST_COLUMNS)
+    valid = raw.where(cost_row_reason().isNull())
+    return _single_version(valid, "session_id", list(COST_COLUMNS))
 
 
 def session_quarantine(raw: DataFrame) -> DataFrame:
