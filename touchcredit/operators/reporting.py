@@ -157,13 +157,6 @@ def report_reconciliation(scored: DataFrame, conversions: DataFrame, sessions: D
     )
 
 
-def refresh_report(new_rows: DataFrame, stored_report: DataFrame,
-                   replaced_dates: DataFrame) -> DataFrame:
-    """Whole-date upsert: ``new_rows`` plus stored rows of dates not in ``replaced_dates``."""
-    keep = stored_report.join(replaced_dates.select("date").distinct(), "date", "left_anti")
-    return new_rows.select(*REPORT_COLUMNS).unionByName(keep.select(*REPORT_COLUMNS))
-
-
 def insert_new_channel_days(new_rows: DataFrame, stored_report: DataFrame) -> DataFrame:
     """Rows of ``new_rows`` whose (channel_name, date) is not stored yet: first write wins."""
     return new_rows.join(stored_report.select("channel_name", "date"),

@@ -134,10 +134,6 @@ def seed_attribution(store: TableStore, stored: DataFrame, clean_conversions: Da
     store.overwrite(ATTRIBUTION, dated)
 
 
-def seed_table(store: TableStore, name: str, df: DataFrame) -> None:
-    store.overwrite(name, df)
-
-
 def attribution_rows(store: TableStore) -> DataFrame:
     return store.read(ATTRIBUTION).select("conv_id", "session_id", "ihc")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchcredit import schemas
 
@@ -108,11 +107,3 @@ def adhoc_sql(spark: SparkSession, raw: RawTables, query: str,
         }
     )
     return spark.sql(query, args=args or None)
-
-
-def empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_null(dtype):
-    return F.lit(None).cast(dtype)
