@@ -152,6 +152,13 @@ def report_kpis_of(sessions_raw: DataFrame, conversions_raw: DataFrame, costs_ra
     return kpis.with_kpis(reporting.channel_report(scored, sessions, costs))
 
 
+def channel_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel over the whole period: native-credit totals and shares of spend and revenue."""
+    i = Inputs.of(spark, folder)
+    return reporting.channel_revenue_share(
+        reporting.channel_report(_scored(i), i.sessions, i.costs))
+
+
 def touch_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel: first-touch, last-touch and native credit over documented journeys."""
     return reporting.touch_model_comparison(_scored(Inputs.of(spark, folder)))

@@ -182,3 +182,27 @@ def touch_model_comparison(scored: DataFrame) -> DataFrame:
         F.sum(F.col("ihc") * F.col("revenue")).alias("ihc_revenue"),
     )
 
+
+def channel_revenue_share(report: DataFrame) -> DataFrame:
+    """Per channel over all report dates: totals, CPO, ROAS and shares of spend and revenue.
+
+    ``report`` holds channel-day rows. The grand totals are one-row scalar
+    subqueries, so the shares need no window over the whole table.
+    """
+    per_channel = report.groupBy("channel_name").agg(
+        F.sum("cost").alias("cost"), F.sum("ihc").alias("ihc"),
+        F.sum("ihc_revenue").alias("ihc_revenue"))
+    total_cost = report.select(F.sum("cost")).scalar()
+    total_revenue = report.select(F.sum("ihc_revenue")).scalar()
+
+    def share(part, whole):
+        return F.when(whole != 0, part / whole)
+
+    return per_channel.select(
+        "channel_name", "cost", "ihc", "ihc_revenue",
+        F.when(F.col("ihc") != 0, F.col("cost") / F.col("ihc")).alias("CPO"),
+        F.when(F.col("cost") != 0, F.col("ihc_revenue") / F.col("cost")).alias("ROAS"),
+        share(F.col("cost"), total_cost).alias("spend_share"),
+        share(F.col("ihc_revenue"), total_revenue).alias("revenue_share"),
+    )
+
