@@ -129,3 +129,15 @@ def test_batches_respect_limits_and_never_split_a_journey(data):
     payloads = batching.scoring_payloads(detail, batches)
     n = payloads.agg(F.sum("n_sessions")).first()[0]
     assert n == sum(r.n_sessions for r in rows if r.batch_id is not None)
+
+
+def test_touch_models_and_shares_add_up(data):
+    _, (s, c, k) = data
+    scored = scoring.score(journeys.journey_detail(s, c))
+    n = scored.select("conv_id").distinct().count()
+    totals = reporting.touch_model_comparison(scored).agg(
+        F.sum("first_touch_orders"), F.sum("last_touch_orders"), F.sum("ihc_orders")).first()
+    assert all(t == pytest.approx(n) for t in totals)
+    shares = reporting.channel_revenue_share(reporting.channel_report(scored, s, k)).agg(
+        F.sum("spend_share"), F.sum("revenue_share")).first()
+    assert shares[0] == pytest.approx(1.0) and shares[1] == pytest.approx(1.0)
