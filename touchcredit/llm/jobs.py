@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm import quality_rules, sharding
+from touchcredit.llm import decontamination, near_duplicates, packing, quality_rules, sharding
 from touchcredit.llm.common import read
 
 
@@ -22,3 +22,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_documents(read(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a test item of ``benchmark``, with the edits and the place."""
+    return decontamination.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed in sequences of at most 2048."""
+    return packing.pack(read(spark, folder, "documents"), size=2048)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their 3-word shingles."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"), size=3, percent=85)
