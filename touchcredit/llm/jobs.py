@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm import decontamination, near_duplicates, packing, quality_rules, sharding
+from touchcredit.llm import (
+    decontamination,
+    main_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_model,
+    quality_rules,
+    sharding,
+)
 from touchcredit.llm.common import read
 
 
@@ -37,3 +46,29 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their 3-word shingles."""
     return near_duplicates.near_duplicates(read(spark, folder, "documents"), size=3, percent=85)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.page_texts(read(spark, folder, "pages"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    machine = quality_model.train(docs, read(spark, folder, "labels").filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"),
+                        quality_model.quality(F.col("text"), machine).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: strict spans counted and digested, and all spans."""
+    docs = read(spark, folder, "documents")
+    found = personal_data.find(docs, personal_data.train(docs))
+    strict = list(personal_data.STRICT)
+    return found.select(
+        "document.doc_id", *(F.size(k).cast("bigint").alias(f"n_{k}") for k in strict),
+        F.sha2(personal_data.listed(strict), 256).alias("base_sha256"),
+        personal_data.listed([*strict, *personal_data.LOOSE]).alias("spans"))

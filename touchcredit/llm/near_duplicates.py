@@ -41,32 +41,53 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique((mixed ^ (mixed >> np.uint64(31))) * PLACES[-1])
 
 
-def bands(hashes: np.ndarray) -> np.ndarray:
-    """Band hashes of the min-max signature of a shingle set."""
-    signature = np.empty(2 * PERMUTATIONS, np.uint64)
+def signature(hashes: np.ndarray) -> np.ndarray:
+    """Smallest and largest hash of a shingle set under each permutation."""
+    out = np.empty(2 * PERMUTATIONS, np.uint64)
     for i in range(PERMUTATIONS):
         permuted = (hashes ^ MASKS[i]) * FACTORS[i]
-        signature[2 * i], signature[2 * i + 1] = permuted.min(), permuted.max()
-    rows = signature.reshape(-1, BAND)
+        out[2 * i], out[2 * i + 1] = permuted.min(), permuted.max()
+    return out
+
+
+def bands(values: np.ndarray) -> np.ndarray:
+    """Hashes of the signature in runs of ``BAND`` values."""
+    rows = values.reshape(-1, BAND)
     return ((rows * PLACES[:BAND]).sum(axis=1, dtype=np.uint64) ^ np.arange(len(rows), dtype=np.uint64)) * PLACES[-1]
 
 
 def signatures(text: Column, size: int) -> Column:
     """Set size, a digest of the set, and the band hashes of each text."""
-    kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64()))])
+    kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64())),
+                      ("sketch", pa.binary())])
 
-    @arrow_udf("n long, digest binary, bands array<long>")
+    @arrow_udf("n long, digest binary, bands array<long>, sketch binary")
     def sign(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
             s = shingles(text.as_py(), size)
+            values = signature(s) if len(s) else np.empty(0, np.uint64)
             out.append({"n": len(s), "digest": xxh3_128_digest(s.tobytes()),
-                        "bands": bands(s).view(np.int64) if len(s) else []})
+                        "bands": bands(values).view(np.int64), "sketch": values.astype(np.uint8).tobytes()})
         return pa.array(out, kind)
 
     return sign(text)
 
 
+def plausible(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sketches (the last byte of each signature value) leave a link possible.
+
+    The share of equal bytes estimates the similarity with a deviation of at most
+    0.05 near the threshold; a pair is only ruled out a quarter below it.
+    """
+    @arrow_udf("boolean")
+    def near(x: pa.Array, y: pa.Array) -> pa.Array:
+        one, two = (np.frombuffer(b"".join(s.to_pylist()), np.uint8).reshape(-1, 2 * PERMUTATIONS) for s in (x, y))
+        return pa.array((one == two).mean(axis=1) >= percent / 100 - 0.25)
+
+    return near(a, b)
+
+
 def shingle_sets(text: Column, size: int) -> Column:
     @arrow_udf("array<long>")
     def sets(texts: pa.Array) -> pa.Array:
@@ -86,8 +107,11 @@ def _apart(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 
 def _hub_pairs(buckets: DataFrame, turn: int) -> DataFrame:
-    """Each member of a bucket with one member drawn as its hub."""
-    draw = F.struct(F.xxhash64("id", "bucket", F.lit(turn)).alias("draw"), "id", "n", "label")
+    """Each member of a bucket with its hub.
+
+    The draw doesn't depend on the bucket, so buckets of one group agree on few hubs.
+    """
+    draw = F.struct(F.xxhash64("id", F.lit(turn)).alias("draw"), "id", "n", "label")
     hubs = buckets.groupBy("bucket").agg(F.min(draw).alias("hub"))
     return buckets.join(hubs, "bucket").select(
         "id", "n", "label", F.col("hub.id").alias("id2"), F.col("hub.n").alias("n2"),
@@ -103,22 +127,25 @@ def _all_pairs(buckets: DataFrame) -> DataFrame:
 def similar_components(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """Components of classes whose shingle sets overlap by at least ``percent`` of their union.
 
-    Hub comparisons go on while they join components and the comparisons left
-    would outnumber the bucket rows; then all that are left are made. None is
-    skipped, unless both sides are in one component already.
+    The bands take three turns, so that most groups are joined by the first third
+    of them and drop out. Hub comparisons then go on while they help and the
+    comparisons left would outnumber the bucket rows; then all that are left are
+    made. None is skipped, unless both sides are in one component already.
     """
-    buckets = classes.select("id", "n", F.explode("bands").alias("bucket"), F.col("id").alias("label"))
-    total = None
-    links, tested, labels, turn = None, None, None, 0
+    every = classes.select("id", "n", F.posexplode("bands").alias("band", "bucket"), F.col("id").alias("label"))
+    links, tested, labels, turn, before = None, None, None, 0, None
     while True:
-        buckets = _apart(buckets, labels)
+        buckets = _apart(every.filter(F.col("band") % 3 == turn) if turn < 3 else every, labels)
         sizes = buckets.groupBy("bucket", "label").count().groupBy("bucket").agg(
             F.sum("count").alias("m"), F.sum(F.col("count") * F.col("count")).alias("own"))
-        left = sizes.agg(F.sum(F.col("m") * F.col("m") - F.col("own")) / 2, F.sum("m")).first()
-        if not left[0]:
-            return labels
-        final = turn > 0 and (left[0] <= 2 * left[1] or left == total)
-        total = left
+        left, rows = sizes.agg(F.sum(F.col("m") * F.col("m") - F.col("own")) / 2, F.sum("m")).first()
+        if not left:
+            if turn >= 3:
+                return labels
+            turn += 1
+            continue
+        final = turn >= 3 and (left <= 2 * rows or left == before)
+        before = left
         pairs = (_all_pairs(buckets) if final else _hub_pairs(buckets, turn)).filter(
             (F.col("label") != F.col("label2"))
             & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")))
@@ -126,10 +153,12 @@ def similar_components(classes: DataFrame, sets: DataFrame, percent: int) -> Dat
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = durable(pairs)
-        side = lambda end: sets.select(F.col("id").alias(end), F.col("set").alias("set_" + end))
+        side = lambda end, rows, value: rows.select(F.col("id").alias(end), F.col(value).alias(f"{value}_{end}"))
+        close = (pairs.join(side("a", classes, "sketch"), "a").join(side("b", classes, "sketch"), "b")
+                 .filter(plausible(F.col("sketch_a"), F.col("sketch_b"), percent)).select("a", "b"))
         both = F.size(F.array_intersect("set_a", "set_b"))
         union = F.size("set_a") + F.size("set_b") - both
-        found = durable(pairs.join(side("a"), "a").join(side("b"), "b")
+        found = durable(close.join(side("a", sets, "set"), "a").join(side("b", sets, "set"), "b")
                         .filter(100 * both >= percent * union).select("a", "b"))
         links = found if links is None else links.union(found)
         tested = pairs if tested is None else tested.union(pairs)
@@ -153,7 +182,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                      .select("doc_id", "s.*"))
     known = signed.filter("n > 0 AND doc_id IS NOT NULL")
     classes = durable(known.groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands")))
+        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch")))
     rivals = _members(classes)
     sets = durable(docs.select(F.col("doc_id").alias("id"), "text").join(rivals, "id", "left_semi")
                    .dropDuplicates(["id"]).select("id", shingle_sets(F.col("text"), size).alias("set")))

@@ -117,5 +117,10 @@ def ablations(book: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, policy: str = CURRENT) -> DataFrame:
-    """The rows of ``docs`` that pass the policy, with their own columns."""
-    return ledger(docs).filter(passes(policy)).select("document.*")
+    """The rows of ``docs`` that pass the policy, with their own columns.
+
+    A filter would be pushed below the measurements and repeat them for each
+    rule; exploding an array of one row or none keeps them computed once.
+    """
+    kept = F.when(passes(policy), F.array("document"))
+    return ledger(docs).select(F.explode(kept).alias("document")).select("document.*")
