@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.llm import (
     decontamination,
+    language_model,
     main_text,
     near_duplicates,
     packing,
@@ -72,3 +73,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "document.doc_id", *(F.size(k).cast("bigint").alias(f"n_{k}") for k in strict),
         F.sha2(personal_data.listed(strict), 256).alias("base_sha256"),
         personal_data.listed([*strict, *personal_data.LOOSE]).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model of nine tenths of them."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    model, words = language_model.train(docs.filter(~held_out))
+    scored = language_model.score(docs, model, words)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
