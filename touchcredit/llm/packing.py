@@ -31,9 +31,22 @@ PIECES = "array<struct<piece:int,start:bigint,length:int,ids_crc32:bigint>>"
 
 @lru_cache(1)
 def _encoder(vocabulary: str):
-    """Ids of one word as little-endian bytes, remembering the words met last."""
+    """Ids of one word as little-endian bytes, remembering the words met last.
+
+    The vocabulary is lower case and parts letters from signs, so a word shares
+    its entry with its capitalised form and with the one before a comma or full stop.
+    """
     encode = Tokenizer.from_str(vocabulary).encode
-    return lru_cache(1 << 19)(lambda word: array("I", encode(word, add_special_tokens=False).ids).tobytes())
+
+    @lru_cache(1 << 19)
+    def ids(word: str) -> bytes:
+        if word[-1:] in (",", ".") and word[:-1].isalpha():
+            return ids(word[:-1]) + ids(word[-1])
+        if word.isascii() and word.isalpha() and not word.islower():
+            return ids(word.lower())
+        return array("I", encode(word, add_special_tokens=False).ids).tobytes()
+
+    return ids
 
 
 def token_ids(text: str | None, vocabulary: str, end: int = 0) -> np.ndarray:

@@ -63,7 +63,7 @@ class Machine:
         margin = self._parts(np.concatenate([i for i, _ in docs]), np.concatenate([v for _, v in docs]), starts)[1]
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
-    def fit(self, docs, labels: np.ndarray, epochs: int = 12, steps: int = 400, batch: int = 256,
+    def fit(self, docs, labels: np.ndarray, epochs: int = 12, steps: int = 1000, batch: int = 256,
             rate: float = 0.01) -> Machine:
         """At least so many passes over the documents and so many steps."""
         epochs = max(epochs, steps * batch // len(docs))
