@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?$"
-# A stored checkpoint: date and time with an optional fraction kept to the microsecond.
-MARK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?\z"
+# A stored checkpoint: date and time with an optional fraction, cut to the microsecond.
+MARK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?\z"
 
 TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -36,7 +36,7 @@ def event_ts(date, time) -> Column:
 def mark_ts(text) -> Column:
     """A checkpoint text ``yyyy-MM-dd HH:mm:ss[.ffffff]`` as ``TIMESTAMP_NTZ``."""
     t = _col(text)
-    return F.when(t.rlike(MARK_TEXT), t.try_cast("timestamp_ntz"))
+    return F.when(t.rlike(MARK_TEXT), F.substring(t, 1, 26).try_cast("timestamp_ntz"))
 
 
 def ntz(value) -> Column:

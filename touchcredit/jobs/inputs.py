@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchcredit.operators import cleaning
 from touchcredit.session import run_folder
@@ -29,7 +30,7 @@ def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     over several tasks.
     """
     if partition_by:
-        df = df.repartitionByRange(*partition_by)
+        df = df.repartitionByRange(*partition_by, F.xxhash64(*df.columns))
     w = df.write.mode("errorifexists")
     (w.partitionBy(*partition_by) if partition_by else w).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

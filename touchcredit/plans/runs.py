@@ -66,9 +66,9 @@ def ingest_table(raw_df: DataFrame, kind: str, root: str) -> DataFrame:
     clean_name = f"clean_{kind}"
     clean = back.where(F.col("reason").isNull()).select(*keep)
     parts = CLEAN_LAYOUT[clean_name]
-    # Range-partitioning on the date first makes each task write a few date
-    # folders instead of one file per task and date.
-    w = (clean.repartitionByRange(*parts) if parts else clean).write.mode("overwrite")
+    # Range-partitioning on the date makes each task write a few date folders;
+    # the row hash lets a large day spread over several tasks.
+    w = (clean.repartitionByRange(*parts, F.xxhash64(*clean.columns)) if parts else clean).write.mode("overwrite")
     (w.partitionBy(*parts) if parts else w).parquet(f"{root}/{clean_name}")
     # The schema is given on read so date partition values stay text.
     return spark.read.schema(clean.schema).parquet(f"{root}/{clean_name}").select(*keep)
@@ -377,8 +377,8 @@ def daily_run_as_coded(raw: RawTables, store: TableStore, client: remote.ScorerC
     replies = _post_and_store(store, payloads, client, concurrency)
     parsed = steps.responses.parse_replies(replies)
     usable = parsed.where(F.col("reply.statusCode").isin(*steps.responses.USABLE_CODES))
-    if usable.isEmpty():
-        raise steps.NoUsableReply("the scorer returned no usable reply")
+    if usable.isEmpty() or usable.count() < batches.select("batch_id").distinct().count():
+        raise steps.NoUsableReply("the scorer left a request without a usable reply; the mark stays")
     rows = steps.responses.score_rows(usable).select(
         F.col("conversion_id").alias("conv_id"), "session_id", "ihc")
     store.overwrite(ATTRIBUTION, steps.dated(store.staged(rows, "scores"), clean.conversions))

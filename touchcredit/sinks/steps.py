@@ -53,7 +53,7 @@ def dated(rows: DataFrame, conversions: DataFrame) -> DataFrame:
     return rows.join(conversions.select("conv_id", "conv_date"), "conv_id", "left")
 
 
-def accept_batches(scores: DataFrame, stored: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def accept_batches(scores: DataFrame, stored: DataFrame) -> DataFrame:
     """Decide which reply batches may be appended, as if processed one by one in batch order.
 
     A batch is rejected when one of its (conversion, session) pairs repeats inside
@@ -74,9 +74,7 @@ def accept_batches(scores: DataFrame, stored: DataFrame, max_rounds: int = 1000)
     rejected = bad_inside.unionByName(clash).distinct().withColumn("accepted", F.lit(False))
     decided = rejected.checkpoint()
     members = pairs.distinct().join(decided, "batch_id", "left_anti").checkpoint()
-    for _ in range(max_rounds):
-        if members.isEmpty():
-            break
+    while not members.isEmpty():
         first = members.groupBy("conversion_id", "session_id").agg(F.min("batch_id").alias("first"))
         held = members.join(first, ["conversion_id", "session_id"])
         winners = held.groupBy("batch_id").agg(
@@ -86,7 +84,9 @@ def accept_batches(scores: DataFrame, stored: DataFrame, max_rounds: int = 1000)
         losers = members.join(winners, "batch_id", "left_anti").join(
             taken, ["conversion_id", "session_id"], "left_semi").select("batch_id").distinct()
         now = winners.withColumn("accepted", F.lit(True)).unionByName(
-            losers.withColumn("accepted", F.lit(False)))
+            losers.withColumn("accepted", F.lit(False))).checkpoint()
+        if now.isEmpty():  # only batches without a whole key are left
+            break
         decided = decided.unionByName(now).checkpoint()
         members = members.join(now, "batch_id", "left_anti").checkpoint()
     return batches.join(decided, "batch_id", "left").select(
