@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.session import shared_dir
+from touchcredit.session import run_folder
 
 # A word is a run of anything but these six ASCII white-space characters.
 WHITE_CHARS = " \t\n\x0b\x0c\r"
@@ -23,8 +23,7 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """The rows written once to the shared checkpoint folder, so that a lost executor costs a reread."""
-    folder = shared_dir(df.sparkSession)
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint()
+    """The rows written once as a table in the shared folder, so that a lost executor costs a reread."""
+    path = run_folder(df.sparkSession, "corpus-step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

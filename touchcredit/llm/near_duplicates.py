@@ -25,6 +25,9 @@ _random = np.random.default_rng(20240229)
 MASKS = _random.integers(0, 2**64, PERMUTATIONS, dtype=np.uint64)
 FACTORS = _random.integers(0, 2**64, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 PLACES = _random.integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
+NIBBLES = np.arange(0, 64, 4, dtype=np.uint64)
+SPLIT_ROWS = 500  # a bucket with more rows is compared in several tasks
+BROADCAST_SHINGLES = 4_000_000  # up to 32 MB of sets are sent to all executors, more are joined by a shuffle
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -56,36 +59,46 @@ def bands(values: np.ndarray) -> np.ndarray:
     return ((rows * PLACES[:BAND]).sum(axis=1, dtype=np.uint64) ^ np.arange(len(rows), dtype=np.uint64)) * PLACES[-1]
 
 
+def sketch(values: np.ndarray) -> np.ndarray:
+    """The last four bits of each signature value, sixteen to a word."""
+    return ((values & np.uint64(15)).reshape(-1, 16) << NIBBLES).sum(axis=1, dtype=np.uint64)
+
+
 def signatures(text: Column, size: int) -> Column:
-    """Set size, a digest of the set, and the band hashes of each text."""
+    """Set size, a digest of the set, the band hashes and the sketch of each text."""
     kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64())),
-                      ("sketch", pa.binary())])
+                      ("sketch", pa.list_(pa.int64()))])
 
-    @arrow_udf("n long, digest binary, bands array<long>, sketch binary")
+    @arrow_udf("n long, digest binary, bands array<long>, sketch array<long>")
     def sign(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
             s = shingles(text.as_py(), size)
             values = signature(s) if len(s) else np.empty(0, np.uint64)
             out.append({"n": len(s), "digest": xxh3_128_digest(s.tobytes()),
-                        "bands": bands(values).view(np.int64), "sketch": values.astype(np.uint8).tobytes()})
+                        "bands": bands(values).view(np.int64), "sketch": sketch(values).view(np.int64)})
         return pa.array(out, kind)
 
     return sign(text)
 
 
-def plausible(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sketches (the last byte of each signature value) leave a link possible.
+def possible(percent: int) -> Column:
+    """Whether the profiles ``x`` and ``y`` leave a link possible.
 
-    The share of equal bytes estimates the similarity with a deviation of at most
-    0.05 near the threshold; a pair is only ruled out a quarter below it.
+    The overlap of two sets can't exceed the shingles that either shares with any
+    text at all. The share of equal sketch values estimates the similarity; a pair
+    is ruled out five standard deviations below the limit.
     """
-    @arrow_udf("boolean")
-    def near(x: pa.Array, y: pa.Array) -> pa.Array:
-        one, two = (np.frombuffer(b"".join(s.to_pylist()), np.uint8).reshape(-1, 2 * PERMUTATIONS) for s in (x, y))
-        return pa.array((one == two).mean(axis=1) >= percent / 100 - 0.25)
-
-    return near(a, b)
+    equal = percent / 100 + (1 - percent / 100) / 16
+    least = 2 * PERMUTATIONS * (equal - 5 * (equal * (1 - equal) / (2 * PERMUTATIONS)) ** 0.5)
+    different = F.lit(0)
+    for i in range(2 * PERMUTATIONS // 16):
+        bits = F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        different = different + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return (((100 + percent) * F.least("x.shared", "y.shared") >= percent * (F.col("x.n") + F.col("y.n")))
+            & (2 * PERMUTATIONS - different >= least))
 
 
 def shingle_sets(text: Column, size: int) -> Column:
@@ -96,76 +109,67 @@ def shingle_sets(text: Column, size: int) -> Column:
     return sets(text)
 
 
-def _apart(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Bucket rows with their component so far, only of buckets that hold several."""
-    if labels is not None:
-        buckets = (buckets.drop("label").join(labels, "id", "left")
-                   .withColumn("label", F.coalesce("component", "id")).drop("component"))
-    several = (buckets.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"))
-               .filter("x != y").select("bucket"))
-    return durable(buckets.join(several, "bucket"))
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets overlap by at least ``percent`` of their union."""
+    pairs = durable(pairs.distinct())
+    used = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+    size = used.agg(F.sum("n")).first()[0] or 0
+    sent = F.broadcast if size <= BROADCAST_SHINGLES else lambda rows: rows
+    side = lambda end: sent(used.select(F.col("id").alias(end), F.col("set").alias(f"set_{end}")))
+    both = F.size(F.array_intersect("set_a", "set_b"))
+    return durable(pairs.join(side("a"), "a").join(side("b"), "b")
+                   .filter((100 + percent) * both >= percent * (F.size("set_a") + F.size("set_b")))
+                   .select("a", "b"))
 
 
-def _hub_pairs(buckets: DataFrame, turn: int) -> DataFrame:
-    """Each member of a bucket with its hub.
-
-    The draw doesn't depend on the bucket, so buckets of one group agree on few hubs.
-    """
-    draw = F.struct(F.xxhash64("id", F.lit(turn)).alias("draw"), "id", "n", "label")
-    hubs = buckets.groupBy("bucket").agg(F.min(draw).alias("hub"))
-    return buckets.join(hubs, "bucket").select(
-        "id", "n", "label", F.col("hub.id").alias("id2"), F.col("hub.n").alias("n2"),
-        F.col("hub.label").alias("label2"))
+def _profiles(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per class: set size, how many of its shingles any other class has, and its sketch."""
+    private = (sets.select("id", F.explode("set").alias("shingle")).groupBy("shingle")
+               .agg(F.min("id").alias("id"), F.count("*").alias("m")).filter("m = 1")
+               .groupBy("id").agg(F.count("*").alias("private")))
+    return durable(classes.join(sets.select("id").distinct(), "id", "left_semi").join(private, "id", "left")
+                   .select("id", F.struct("n", (F.col("n") - F.coalesce("private", F.lit(0))).alias("shared"),
+                                          "sketch").alias("x")))
 
 
-def _all_pairs(buckets: DataFrame) -> DataFrame:
-    """Members of a bucket that lie in different components."""
-    other = buckets.select("bucket", *(F.col(c).alias(c + "2") for c in ("id", "n", "label")))
-    return buckets.join(other, "bucket").filter("label < label2").drop("bucket")
+def _pairs_apart(buckets: DataFrame, profiles: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Possible pairs of classes that share a bucket but not yet a component.
 
-
-def similar_components(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+    The largest component of a bucket is compared with the others, never with
+    itself. The rows of a large bucket are dealt to several tasks.
+    """
+    rows = durable(buckets.join(labels, "id", "left").join(profiles, "id").select(
+        "bucket", "id", F.coalesce("component", "id").alias("label"), "x"))
+    several = (rows.groupBy("bucket", "label").count().groupBy("bucket")
+               .agg(F.max(F.struct("count", "label")).alias("top"), F.sum("count").alias("m"),
+                    F.count("*").alias("labels")).filter("labels > 1")
+               .select("bucket", F.col("top.label").alias("main"), F.ceil(F.col("m") / SPLIT_ROWS).alias("parts")))
+    rows = rows.join(several, "bucket")
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    one = rows.filter("label != main").select("bucket", part.alias("part"), "id", "label", "x")
+    other = rows.select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                        F.col("id").alias("id2"), F.col("label").alias("label2"), F.col("x").alias("y"),
+                        (F.col("label") == F.col("main")).alias("in_main"))
+    met = ((one.bucket == other.bucket) & (one.part == other.part) & (F.col("label") != F.col("label2"))
+           & (F.col("in_main") | (F.col("id") < F.col("id2"))) & possible(percent))
+    return one.join(other, met).select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b"))
+
+
+def similar_components(classes: DataFrame, buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of classes whose shingle sets overlap by at least ``percent`` of their union.
 
-    The bands take three turns, so that most groups are joined by the first third
-    of them and drop out. Hub comparisons then go on while they help and the
-    comparisons left would outnumber the bucket rows; then all that are left are
-    made. None is skipped, unless both sides are in one component already.
+    First every class is compared with the hub of each of its buckets, which joins
+    most of each group without forming its pairs. Then all pairs that share a
+    bucket and are still apart are compared, unless a bound rules them out.
     """
-    every = classes.select("id", "n", F.posexplode("bands").alias("band", "bucket"), F.col("id").alias("label"))
-    links, tested, labels, turn, before = None, None, None, 0, None
-    while True:
-        buckets = _apart(every.filter(F.col("band") % 3 == turn) if turn < 3 else every, labels)
-        sizes = buckets.groupBy("bucket", "label").count().groupBy("bucket").agg(
-            F.sum("count").alias("m"), F.sum(F.col("count") * F.col("count")).alias("own"))
-        left, rows = sizes.agg(F.sum(F.col("m") * F.col("m") - F.col("own")) / 2, F.sum("m")).first()
-        if not left:
-            if turn >= 3:
-                return labels
-            turn += 1
-            continue
-        final = turn >= 3 and (left <= 2 * rows or left == before)
-        before = left
-        pairs = (_all_pairs(buckets) if final else _hub_pairs(buckets, turn)).filter(
-            (F.col("label") != F.col("label2"))
-            & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")))
-        pairs = pairs.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = durable(pairs)
-        side = lambda end, rows, value: rows.select(F.col("id").alias(end), F.col(value).alias(f"{value}_{end}"))
-        close = (pairs.join(side("a", classes, "sketch"), "a").join(side("b", classes, "sketch"), "b")
-                 .filter(plausible(F.col("sketch_a"), F.col("sketch_b"), percent)).select("a", "b"))
-        both = F.size(F.array_intersect("set_a", "set_b"))
-        union = F.size("set_a") + F.size("set_b") - both
-        found = durable(close.join(side("a", sets, "set"), "a").join(side("b", sets, "set"), "b")
-                        .filter(100 * both >= percent * union).select("a", "b"))
-        links = found if links is None else links.union(found)
-        tested = pairs if tested is None else tested.union(pairs)
-        labels = durable(components(links))
-        if final:
-            return labels
-        turn += 1
+    profiles = _profiles(classes, sets)
+    hubs = buckets.filter("id != hub").select("id", "hub").distinct()
+    near = (hubs.join(profiles, "id").join(profiles.select(F.col("id").alias("hub"), F.col("x").alias("y")), "hub")
+            .filter(possible(percent)).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
+    links = _links(near, sets, percent)
+    labels = durable(components(links))
+    more = _links(_pairs_apart(buckets, profiles, labels, percent), sets, percent)
+    return labels if more.isEmpty() else durable(components(links.union(more)))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -184,13 +188,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes = durable(known.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch")))
-    rivals = _members(classes)
+    buckets = _buckets(classes)
+    rivals = buckets.select("id").distinct()
     sets = durable(docs.select(F.col("doc_id").alias("id"), "text").join(rivals, "id", "left_semi")
-                   .dropDuplicates(["id"]).select("id", shingle_sets(F.col("text"), size).alias("set")))
-    labels = similar_components(classes.join(rivals, "id", "left_semi"), sets, percent)
-    groups = classes.select("digest", "id")
-    if labels is not None:
-        groups = groups.join(labels, "id", "left").withColumn("id", F.coalesce("component", "id"))
+                   .select("id", shingle_sets(F.col("text"), size).alias("set"))
+                   .select("id", F.size("set").cast("long").alias("n"), "set").filter("n > 0"))
+    labels = similar_components(classes, buckets, sets, percent)
+    groups = (classes.select("digest", "id").join(labels, "id", "left")
+              .withColumn("id", F.coalesce("component", "id")))
     component = F.when(F.col("n") > 0, F.col("id")).otherwise(F.col("doc_id"))
     return (signed.select("doc_id", "n", "digest").join(groups.select("digest", "id"), "digest", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
@@ -198,11 +203,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _members(classes: DataFrame) -> DataFrame:
-    """Classes that share at least one band with another."""
+def _buckets(classes: DataFrame) -> DataFrame:
+    """``bucket, id, hub`` of every band that several classes share.
+
+    The draw of the hub doesn't depend on the bucket, so the buckets of one group agree on few hubs.
+    """
     rows = classes.select("id", F.explode("bands").alias("bucket"))
-    several = rows.groupBy("bucket").agg(F.count("*").alias("m")).filter("m > 1")
-    return durable(rows.join(several, "bucket").select("id").distinct())
+    several = (rows.groupBy("bucket").agg(F.count("*").alias("m"), F.min(F.struct(
+        F.xxhash64("id").alias("draw"), "id")).alias("hub")).filter("m > 1"))
+    return durable(rows.join(several, "bucket").select("bucket", "id", F.col("hub.id").alias("hub")))
 
 
 def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
