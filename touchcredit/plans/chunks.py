@@ -46,14 +46,16 @@ def _chunks(bounds: DataFrame, hours: int, at_least_one: bool) -> DataFrame:
     per = spans.select("start_ts", "_t", "_n",
                        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1)).alias("_i"))
 
-    def offset(i):
-        # round(i * T / n) in integers: floor((2 i T + n) / (2 n))
-        return F.floor((F.lit(2) * i * F.col("_t") + F.col("_n")) / (F.lit(2) * F.col("_n")))
+    def offset(i: str) -> F.Column:
+        # round(i * T / n) in integers; quotient and remainder of T / n keep the products small.
+        # A span without chunks may be evaluated before it is filtered out, so n counts as 1 there.
+        n = "greatest(_n, 1)"
+        return F.expr(f"{i} * (_t div {n}) + (2 * {i} * (_t % {n}) + {n}) div (2 * {n})")
 
     return per.select(
         F.col("_i").cast("int").alias("chunk_id"),
-        F.timestamp_add("MICROSECOND", offset(F.col("_i")), F.col("start_ts")).alias("start_ts"),
-        F.timestamp_add("MICROSECOND", offset(F.col("_i") + 1), F.col("start_ts")).alias("end_ts"),
+        F.timestamp_add("MICROSECOND", offset("_i"), F.col("start_ts")).alias("start_ts"),
+        F.timestamp_add("MICROSECOND", offset("(_i + 1)"), F.col("start_ts")).alias("end_ts"),
         (F.col("_i") == F.col("_n") - 1).alias("closed_end"),
     )
 

@@ -208,6 +208,7 @@ def _csv_writer(report: DataFrame):
     """One sorted CSV file with a header; text is written exactly, spaces included."""
     return (kpis.with_kpis(report).orderBy("date", "channel_name").coalesce(1).write
             .option("header", True)
+            .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False))
 
@@ -222,7 +223,7 @@ def export_csv(report: DataFrame, path: str) -> None:
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMA).option("header", True).option(
-        "mode", "FAILFAST").csv(path)
+        "escape", '"').option("multiLine", True).option("mode", "FAILFAST").csv(path)
 
 
 def snapshot_path(prefix: str, stamp) -> str:
