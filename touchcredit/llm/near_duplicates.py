@@ -25,7 +25,6 @@ _random = np.random.default_rng(20240229)
 MASKS = _random.integers(0, 2**64, PERMUTATIONS, dtype=np.uint64)
 FACTORS = _random.integers(0, 2**64, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 PLACES = _random.integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
-NIBBLES = np.arange(0, 64, 4, dtype=np.uint64)
 SPLIT_ROWS = 500  # a bucket with more rows is compared in several tasks
 BROADCAST_SHINGLES = 4_000_000  # up to 32 MB of sets are sent to all executors, more are joined by a shuffle
 
@@ -60,23 +59,35 @@ def bands(values: np.ndarray) -> np.ndarray:
 
 
 def sketch(values: np.ndarray) -> np.ndarray:
-    """The last four bits of each signature value, sixteen to a word."""
-    return ((values & np.uint64(15)).reshape(-1, 16) << NIBBLES).sum(axis=1, dtype=np.uint64)
+    """The last bit of each signature value, in two words."""
+    bits = np.zeros(128, bool)
+    bits[:len(values)] = values & np.uint64(1)
+    return np.packbits(bits).view(np.uint64)
+
+
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Whether each of 512 cells holds an odd number of the set's hashes, one bit a cell.
+
+    Cells that differ between two sets each hold a shingle that only one of them has.
+    """
+    cells = np.bincount((hashes >> np.uint64(55)).astype(np.int64), minlength=512)
+    return np.packbits(cells & 1 == 1).view(np.int64)
 
 
 def signatures(text: Column, size: int) -> Column:
-    """Set size, a digest of the set, the band hashes and the sketch of each text."""
+    """Set size, a digest of the set, the band hashes, the sketch and the parities of each text."""
     kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64())),
-                      ("sketch", pa.list_(pa.int64()))])
+                      ("sketch", pa.list_(pa.int64())), ("odd", pa.list_(pa.int64()))])
 
-    @arrow_udf("n long, digest binary, bands array<long>, sketch array<long>")
+    @arrow_udf("n long, digest binary, bands array<long>, sketch array<long>, odd array<long>")
     def sign(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
             s = shingles(text.as_py(), size)
             values = signature(s) if len(s) else np.empty(0, np.uint64)
             out.append({"n": len(s), "digest": xxh3_128_digest(s.tobytes()),
-                        "bands": bands(values).view(np.int64), "sketch": sketch(values).view(np.int64)})
+                        "bands": bands(values).view(np.int64), "sketch": sketch(values).view(np.int64),
+                        "odd": parities(s)})
         return pa.array(out, kind)
 
     return sign(text)
@@ -86,19 +97,22 @@ def possible(percent: int) -> Column:
     """Whether the profiles ``x`` and ``y`` leave a link possible.
 
     The overlap of two sets can't exceed the shingles that either shares with any
-    text at all. The share of equal sketch values estimates the similarity; a pair
+    text at all, and two sets differ in at least as many shingles as their parities
+    differ in cells; both bounds are exact. The share of equal sketch bits estimates
+    the similarity; a pair
     is ruled out five standard deviations below the limit.
     """
-    equal = percent / 100 + (1 - percent / 100) / 16
+    equal = (1 + percent / 100) / 2
     least = 2 * PERMUTATIONS * (equal - 5 * (equal * (1 - equal) / (2 * PERMUTATIONS)) ** 0.5)
-    different = F.lit(0)
-    for i in range(2 * PERMUTATIONS // 16):
-        bits = F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        different = different + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-    return (((100 + percent) * F.least("x.shared", "y.shared") >= percent * (F.col("x.n") + F.col("y.n")))
-            & (2 * PERMUTATIONS - different >= least))
+
+    def unequal_bits(name: str, words: int) -> Column:
+        return sum(F.bit_count(F.get(f"x.{name}", F.lit(i)).bitwiseXOR(F.get(f"y.{name}", F.lit(i))))
+                   for i in range(words))
+
+    both = F.col("x.n") + F.col("y.n")
+    return (((100 + percent) * F.least("x.shared", "y.shared") >= percent * both)
+            & ((100 + percent) * unequal_bits("odd", 8) <= (100 - percent) * both)
+            & (2 * PERMUTATIONS - unequal_bits("sketch", 2) >= least))
 
 
 def shingle_sets(text: Column, size: int) -> Column:
@@ -123,13 +137,13 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _profiles(classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per class: set size, how many of its shingles any other class has, and its sketch."""
+    """Per class: set size, how many of its shingles any other class has, sketch and parities."""
     private = (sets.select("id", F.explode("set").alias("shingle")).groupBy("shingle")
                .agg(F.min("id").alias("id"), F.count("*").alias("m")).filter("m = 1")
                .groupBy("id").agg(F.count("*").alias("private")))
     return durable(classes.join(sets.select("id").distinct(), "id", "left_semi").join(private, "id", "left")
                    .select("id", F.struct("n", (F.col("n") - F.coalesce("private", F.lit(0))).alias("shared"),
-                                          "sketch").alias("x")))
+                                          "sketch", "odd").alias("x")))
 
 
 def _pairs_apart(buckets: DataFrame, profiles: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
@@ -187,7 +201,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     known = signed.filter("n > 0 AND doc_id IS NOT NULL")
     classes = durable(known.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"),
-        F.first("sketch").alias("sketch")))
+        F.first("sketch").alias("sketch"), F.first("odd").alias("odd")))
     buckets = _buckets(classes)
     rivals = buckets.select("id").distinct()
     sets = durable(docs.select(F.col("doc_id").alias("id"), "text").join(rivals, "id", "left_semi")
