@@ -86,14 +86,13 @@ def test_splitting_hot_users_changes_nothing(data):
         assert sorted(a.collect()) == sorted(b.collect())
 
 
-def test_group_row_number_equals_window_row_number(data):
+def test_ranking_by_parts_equals_window_row_number(data):
     _, (s, c, _) = data
-    flagged = journeys.pre_conversion_flag(s, c)
     order = [F.col("during_session_can").desc(), F.col("session_ts").desc(),
              F.col("session_id").desc()]
-    ours = skew.group_row_number(flagged, ["conv_id"], order).select("conv_id", "session_id", "rn")
-    plain = flagged.withColumn("rn", F.row_number().over(
+    plain = journeys.pre_conversion_flag(s, c).withColumn("rn", F.row_number().over(
         Window.partitionBy("conv_id").orderBy(*order))).select("conv_id", "session_id", "rn")
+    ours = journeys.converting_session_flag(s, c).select("conv_id", "session_id", "rn")
     assert sorted(ours.collect()) == sorted(plain.collect())
 
 

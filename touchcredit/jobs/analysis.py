@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.functions import kpis
 from touchcredit.jobs.inputs import Inputs
-from touchcredit.operators import (batching, cleaning, journeys, quality, reporting, responses,
-                                  scoring)
+from touchcredit.operators import (batching, channels, cleaning, journeys, quality, reporting,
+                                  responses, scoring)
 from touchcredit.plans import chunks
 from touchcredit.sources import tables
 
@@ -97,6 +97,17 @@ def journey_rows(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.journey_json(journeys.journey_detail(i.sessions, i.conversions))
 
 
+def channel_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored channel spelling with its canonical name."""
+    return channels.channel_spellings(Inputs.of(spark, folder).sessions)
+
+
+def conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Which channel sequences lead to orders, with revenue and days from first contact."""
+    i = Inputs.of(spark, folder)
+    return channels.conversion_paths(i.sessions, i.conversions)
+
+
 def unattributed_conversions(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs.of(spark, folder)
     return journeys.unattributed_conversions(i.sessions, i.conversions)
@@ -276,13 +287,15 @@ def session_time_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return chunks.session_time_bounds(Inputs.of(spark, folder).sessions)
 
 
-def time_chunks(spark: SparkSession, folder: str, hours: int = 12) -> DataFrame:
-    return chunks.time_chunks(chunks.session_time_bounds(Inputs.of(spark, folder).sessions), hours)
+def time_chunks(spark: SparkSession, folder: str, hours: int = 12, start=None, end=None) -> DataFrame:
+    bounds = chunks.session_time_bounds(Inputs.of(spark, folder).sessions)
+    return chunks.time_chunks(chunks.bounds_within(bounds, start, end), hours)
 
 
-def time_chunks_as_coded(spark: SparkSession, folder: str, hours: int = 12) -> DataFrame:
-    return chunks.time_chunks_as_coded(
-        chunks.session_time_bounds(Inputs.of(spark, folder).sessions), hours)
+def time_chunks_as_coded(spark: SparkSession, folder: str, hours: int = 12, start=None,
+                         end=None) -> DataFrame:
+    bounds = chunks.session_time_bounds(Inputs.of(spark, folder).sessions)
+    return chunks.time_chunks_as_coded(chunks.bounds_within(bounds, start, end), hours)
 
 
 def checkpoint_state(spark: SparkSession, folder: str) -> DataFrame:

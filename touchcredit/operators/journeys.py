@@ -213,12 +213,10 @@ def pre_conversion_flag(sessions: DataFrame, conversions: DataFrame,
 def converting_session_flag(sessions: DataFrame, conversions: DataFrame,
                             split_rows: int = skew.DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Full as-coded ranking of each conversion's sessions, rank 1 flagged as converting."""
-    flagged = pre_conversion_flag(sessions, conversions, split_rows)
-    ranked = skew.group_row_number(
-        flagged,
-        ["conv_id"],
-        [F.col("during_session_can").desc(), F.col("session_ts").desc(), F.col("session_id").desc()],
-    )
+    flagged = pre_conversion_flag(sessions, conversions, split_rows).withColumn(
+        "day", F.to_date("session_ts"))
+    ranked = skew.rank_by_parts(
+        flagged, "conv_id", ["during_session_can", "day"], ["session_ts", "session_id"])
     return ranked.select(
         "conv_id",
         "session_id",

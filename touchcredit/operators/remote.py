@@ -42,7 +42,7 @@ def http_transport(url: str, body: str, headers: dict, timeout: float) -> tuple[
 class ScorerClient:
     """Posts request bodies with an API key, a timeout and bounded retries.
 
-    Network errors and 5xx statuses are retried ``retries`` times with a
+    Network errors, throttled requests (429) and 5xx statuses are retried ``retries`` times with a
     doubling pause; the last reply (or error text) is returned as it is.
     """
 
@@ -65,7 +65,7 @@ class ScorerClient:
                 status, text = self.transport(url, body, headers, self.timeout)
             except (OSError, TimeoutError) as err:
                 status, text = 0, json.dumps({"transportError": str(err)})
-            if status and status < 500:
+            if status and status < 500 and status != 429:
                 break
             if attempt < self.retries:
                 time.sleep(pause)

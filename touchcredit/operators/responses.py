@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchcredit import schemas
 
@@ -19,14 +20,20 @@ USABLE_CODES = (200, 206)
 
 
 def parse_replies(raw: DataFrame) -> DataFrame:
-    """One row per batch_id: ``batch_id, sent_at, http_status, reply`` (parsed body)."""
+    """One row per batch_id: ``batch_id, sent_at, http_status, reply`` (parsed body).
+
+    A parser stops after the first JSON value. As the only item of a list, a body
+    counts only if all of it is JSON.
+    """
     once = raw.dropDuplicates(["batch_id"])
     return once.select(
         "batch_id",
         "sent_at",
         "http_status",
-        F.from_json("body", schemas.SCORER_REPLY, {"mode": "PERMISSIVE"}).alias("reply"),
-    )
+        F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(schemas.SCORER_REPLY),
+                    {"mode": "PERMISSIVE"}).alias("replies"),
+    ).select("batch_id", "sent_at", "http_status",
+             F.when(F.size("replies") == 1, F.get("replies", F.lit(0))).alias("reply"))
 
 
 def _is_usable() -> F.Column:

@@ -9,15 +9,13 @@ to a single task. Two tools keep every task bounded:
   rows over ``ceil(rows / split_rows)`` salt buckets. The other side of the join
   is replicated once per bucket for those keys only. The hot-key table holds at
   most ``rows / split_rows`` entries, which bounds what is broadcast.
-* :func:`group_row_number` numbers rows inside groups of any size: a range
-  shuffle on (group, order) splits a big group over several partitions, rows are
-  numbered inside each partition, and a per-partition offset (one row per group
-  and partition) turns the local numbers into global ones.
+* :func:`rank_by_parts` ranks the rows of a large group part by part (such as
+  day by day) and adds the sizes of the parts ranked before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per salt bucket: a key with more rows than this is split.
@@ -65,26 +63,17 @@ def split_hot_keys(big: DataFrame, small: DataFrame, key: str, spread_by: str,
     return salt_rows(big, hot, key, spread_by), replicate_rows(small, hot, key)
 
 
-def group_row_number(df: DataFrame, group_cols: list[str], order: list[Column],
-                     name: str = "rn") -> DataFrame:
-    """``row_number()`` over (group ordered by ``order``) without one task per group.
+def rank_by_parts(df: DataFrame, group: str, parts: list[str], order: list[str],
+                  name: str = "rn") -> DataFrame:
+    """``row_number()`` over ``group`` by ``parts`` then ``order``, all descending.
 
-    ``order`` must make the order total inside a group (end with a unique column).
+    Each part of a group is ranked by itself, so a task holds one part at most.
+    ``order`` must end with a column that is unique inside a group.
     """
-    keys = [F.col(c) for c in group_cols]
-    ranged = df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", *group_cols).orderBy(*order))
-    )
-    sizes = local.groupBy(*group_cols, "_part").agg(F.max("_local").alias("_size"))
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.select(
-        *group_cols, "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
-    )
-    return (
-        local.join(offsets, [*group_cols, "_part"])
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-        .drop("_part", "_local", "_offset")
-    )
+    down = lambda names: [F.col(c).desc() for c in names]
+    inside = df.withColumn("_inside", F.row_number().over(Window.partitionBy(group, *parts).orderBy(*down(order))))
+    before = Window.partitionBy(group).orderBy(*down(parts)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = df.groupBy(group, *parts).agg(F.count(F.lit(1)).alias("_size")).select(
+        group, *parts, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    return inside.join(offsets, [group, *parts]).withColumn(
+        name, (F.col("_inside") + F.col("_before")).cast("int")).drop("_inside", "_before")

@@ -78,6 +78,12 @@ def span(spark: SparkSession, start, end) -> DataFrame:
     )
 
 
+def bounds_within(bounds: DataFrame, start=None, end=None) -> DataFrame:
+    """``bounds`` with either end replaced by a caller's timestamp, where one is given."""
+    return bounds.select((ntz(start) if start is not None else F.col("start_ts")).alias("start_ts"),
+                         (ntz(end) if end is not None else F.col("end_ts")).alias("end_ts"))
+
+
 def _last_success(runs: DataFrame) -> DataFrame:
     """One row: greatest successful run_id and its checkpoint as a timestamp (NULLs if none)."""
     good = runs.where(F.col("status") == "success")

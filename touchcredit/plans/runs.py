@@ -87,14 +87,13 @@ def _scored(clean: CleanTables, conversions: DataFrame, weights) -> DataFrame:
     return scoring.score(journeys.journey_detail(clean.sessions, conversions), weights)
 
 
-def _report_for_dates(store: TableStore, clean: CleanTables, dates: DataFrame | None) -> DataFrame:
-    """Documented report rows over the stored credit, for ``dates`` (all when None)."""
+def _report_for_dates(stored: DataFrame, clean: CleanTables, dates: DataFrame | None) -> DataFrame:
+    """Documented report rows over the credit ``stored``, for ``dates`` (all when None)."""
     sessions = clean.sessions
     if dates is not None:
         sessions = sessions.join(dates.select(F.col("date").alias("event_date")).distinct(),
                                  "event_date", "left_semi")
-    credit = reporting.attribution_with_sessions(attribution_rows(store), clean.conversions,
-                                                 sessions)
+    credit = reporting.attribution_with_sessions(stored, clean.conversions, sessions)
     return reporting.channel_report(credit, sessions, clean.costs)
 
 
@@ -117,7 +116,7 @@ def attribution_run(raw: RawTables, store: TableStore, start=None, end=None,
     credit = scoring.native_attribution(_scored(clean, in_range, weights))
     staged_credit = store.staged(credit, "credit")
     steps.add_credit(store, staged_credit, clean.conversions, in_range.select("conv_id"))
-    steps.refresh_report_dates(store, _report_for_dates(store, clean, None))
+    steps.refresh_report_dates(store, _report_for_dates(attribution_rows(store), clean, None))
     report = report_rows(store)
     export_path = export_path or f"{store.root}/export/channel_reporting.csv"
     steps.export_csv(report, export_path)
@@ -146,13 +145,19 @@ def _mark(store: TableStore, clean: CleanTables) -> dt.datetime | None:
 
 def _credit_window(store: TableStore, clean: CleanTables, scored: DataFrame,
                    credited: DataFrame, new_session_dates: DataFrame | None) -> None:
-    """Store the credit of ``credited`` conversions and refresh the report dates it touches."""
+    """Store the credit of ``credited`` conversions and refresh the report dates it touches.
+
+    The report is computed from the credit as it will be, and only then are both
+    tables changed, so a computation that fails changes neither.
+    """
     credit = scoring.native_attribution(scored)
-    steps.add_credit(store, credit, clean.conversions, credited)
     dates = journeys.affected_report_dates(scored).select("date")
     if new_session_dates is not None:
         dates = dates.unionByName(new_session_dates)
-    steps.refresh_report_dates(store, _report_for_dates(store, clean, dates.distinct()))
+    after = attribution_rows(store).join(credited, "conv_id", "left_anti").unionByName(credit)
+    report = store.staged(_report_for_dates(after, clean, dates.distinct()), REPORT)
+    steps.add_credit(store, credit, clean.conversions, credited)
+    steps.refresh_report_dates(store, report)
 
 
 def incremental_run(raw: RawTables, store: TableStore, weights=scoring.DEFAULT_WEIGHTS
@@ -161,7 +166,8 @@ def incremental_run(raw: RawTables, store: TableStore, weights=scoring.DEFAULT_W
 
     Journeys keep their full history (they are not cut at the mark). Report
     dates touched by those journeys, and dates of sessions after the mark, are
-    recomputed. The new mark, the latest clean activity, is recorded last.
+    recomputed. The new mark, the latest clean activity but
+    never before the old mark, is recorded last.
     """
     for name in (ATTRIBUTION, REPORT, RUNS):
         store.create(name)
@@ -175,7 +181,7 @@ def incremental_run(raw: RawTables, store: TableStore, weights=scoring.DEFAULT_W
     new_dates = clean.sessions.where(F.col("ts") >= ntz(mark)).select(
         F.col("event_date").alias("date"))
     _credit_window(store, clean, scored, pending.select("conv_id"), new_dates)
-    _record_run(store, bounds.end_ts)
+    _record_run(store, max(mark, bounds.end_ts))
     return scoring.native_attribution(scored)
 
 

@@ -147,20 +147,24 @@ def load_reply_scores(store: TableStore, replies: DataFrame, conversions: DataFr
 
 
 def _replace_conversions(store: TableStore, new_rows: DataFrame, conversions: DataFrame,
-                         replaced: DataFrame | None = None) -> None:
+                         replaced: DataFrame | None = None, whole_dates: list[str] = ()) -> None:
     """Give every conversion in ``replaced`` (default: those in ``new_rows``) exactly ``new_rows``.
 
-    ``replaced`` lists ``conv_id`` of conversions whose stored rows go; only the
-    conversion-date partitions holding them are rewritten.
+    ``replaced`` lists ``conv_id`` of conversions whose stored rows go, wherever
+    they are stored: credit that came before its conversion has no date. All rows
+    of ``whole_dates`` go as well. Only the partitions concerned are rewritten.
     """
     replaced = (replaced if replaced is not None else new_rows).select("conv_id").distinct()
     new_dated = dated(new_rows, conversions)
-    gone = dated(replaced, conversions)
-    touched = gone.select("conv_date").unionByName(new_dated.select("conv_date")).distinct()
     table = store.read(ATTRIBUTION)
-    keep = table.join(touched, table.conv_date.eqNullSafe(touched.conv_date), "left_semi").join(
-        replaced, "conv_id", "left_anti")
-    dates = [r.conv_date for r in touched.collect()]
+    in_dates = F.coalesce(F.col("conv_date").isin(list(whole_dates)), F.lit(False))
+    old = table.join(replaced, "conv_id", "left_semi").select("conv_date").unionByName(
+        table.where(in_dates).select("conv_date"))
+    dates = [r.conv_date for r in old.unionByName(new_dated.select("conv_date")).distinct().collect()]
+    touched = F.col("conv_date").isin([d for d in dates if d is not None])
+    if None in dates:
+        touched = touched | F.col("conv_date").isNull()
+    keep = table.where(touched & ~in_dates).join(replaced, "conv_id", "left_anti")
     store.rewrite_partitions(ATTRIBUTION, keep.unionByName(new_dated.select(*keep.columns)), dates)
 
 
@@ -173,10 +177,8 @@ def upsert_native_credit(store: TableStore, credit: DataFrame, conversions: Data
     replaced date without any new row is left empty.
     """
     quality.assert_credit_sums(credit)
-    rows = dated(credit, conversions)
-    store.replace_partitions(ATTRIBUTION, rows)
-    present = {r.conv_date for r in rows.select("conv_date").distinct().collect()}
-    store.empty_partitions(ATTRIBUTION, sorted(set(replaced_dates) - present))
+    of_dates = conversions.where(F.col("conv_date").isin(replaced_dates))
+    _replace_conversions(store, credit, conversions, of_dates, replaced_dates)
 
 
 def add_credit(store: TableStore, credit: DataFrame, conversions: DataFrame,

@@ -78,8 +78,25 @@ def stored_report(df: DataFrame) -> DataFrame:
     return df.select("channel_name", "date", "cost", "ihc", "ihc_revenue")
 
 
+def check_stored_schema(raw: RawTables, name: str) -> None:
+    """Raise ``TypeError`` where a stored column is missing or has another type than declared.
+
+    A reader given a schema widens some types and fills missing columns with NULL
+    without a word. Text formats store no types and are not checked.
+    """
+    if raw.fmt in ("csv", "json"):
+        return
+    stored = dict(raw.spark.read.format(raw.fmt).load(table_path(raw.folder, name, raw.fmt)).dtypes)
+    wrong = [f"{f.name}: {stored.get(f.name, 'missing')}, not {f.dataType.simpleString()}"
+             for f in schemas.RAW_TABLES[name].fields if stored.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise TypeError(f"{name} is not stored as declared ({'; '.join(wrong)})")
+
+
 def source_scan(raw: RawTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Sessions, conversions and costs exactly as stored, with declared types."""
+    for name in ("session_sources", "conversions", "session_costs"):
+        check_stored_schema(raw, name)
     return raw.session_sources, raw.conversions, raw.session_costs
 
 
