@@ -99,8 +99,7 @@ def possible(percent: int) -> Column:
     The overlap of two sets can't exceed the shingles that either shares with any
     text at all, and two sets differ in at least as many shingles as their parities
     differ in cells; both bounds are exact. The share of equal sketch bits estimates
-    the similarity; a pair
-    is ruled out five standard deviations below the limit.
+    the similarity; a pair is ruled out five standard deviations below the limit.
     """
     equal = (1 + percent / 100) / 2
     least = 2 * PERMUTATIONS * (equal - 5 * (equal * (1 - equal) / (2 * PERMUTATIONS)) ** 0.5)
