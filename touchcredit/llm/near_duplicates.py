@@ -141,7 +141,7 @@ def _profiles(classes: DataFrame, sets: DataFrame) -> DataFrame:
                .agg(F.min("id").alias("id"), F.count("*").alias("m")).filter("m = 1")
                .groupBy("id").agg(F.count("*").alias("private")))
     return durable(classes.join(sets.select("id").distinct(), "id", "left_semi").join(private, "id", "left")
-                   .select("id", F.struct("n", (F.col("n") - F.coalesce("private", F.lit(0))).alias("shared"),
+                   .select("id", "bands", F.struct("n", (F.col("n") - F.coalesce("private", F.lit(0))).alias("shared"),
                                           "sketch", "odd").alias("x")))
 
 
@@ -149,22 +149,24 @@ def _pairs_apart(buckets: DataFrame, profiles: DataFrame, labels: DataFrame, per
     """Possible pairs of classes that share a bucket but not yet a component.
 
     The largest component of a bucket is compared with the others, never with
-    itself. The rows of a large bucket are dealt to several tasks.
+    itself. The rows of a large bucket are dealt to several tasks. A pair comes
+    from the least of the buckets that it shares, and so only once.
     """
     rows = durable(buckets.join(labels, "id", "left").join(profiles, "id").select(
-        "bucket", "id", F.coalesce("component", "id").alias("label"), "x"))
+        "bucket", "id", F.coalesce("component", "id").alias("label"), "x", "bands"))
     several = (rows.groupBy("bucket", "label").count().groupBy("bucket")
                .agg(F.max(F.struct("count", "label")).alias("top"), F.sum("count").alias("m"),
                     F.count("*").alias("labels")).filter("labels > 1")
                .select("bucket", F.col("top.label").alias("main"), F.ceil(F.col("m") / SPLIT_ROWS).alias("parts")))
     rows = rows.join(several, "bucket")
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    one = rows.filter("label != main").select("bucket", part.alias("part"), "id", "label", "x")
+    one = rows.filter("label != main").select("bucket", part.alias("part"), "id", "label", "x", "bands")
     other = rows.select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                         F.col("id").alias("id2"), F.col("label").alias("label2"), F.col("x").alias("y"),
-                        (F.col("label") == F.col("main")).alias("in_main"))
+                        F.col("bands").alias("bands2"), (F.col("label") == F.col("main")).alias("in_main"))
     met = ((one.bucket == other.bucket) & (one.part == other.part) & (F.col("label") != F.col("label2"))
-           & (F.col("in_main") | (F.col("id") < F.col("id2"))) & possible(percent))
+           & (F.col("in_main") | (F.col("id") < F.col("id2"))) & possible(percent)
+           & (one.bucket == F.array_min(F.array_intersect("bands", "bands2"))))
     return one.join(other, met).select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b"))
 
 
