@@ -100,3 +100,14 @@ def test_strict_spans_and_redaction(spark):
     assert clean[0] == "𝒳 mail [email][email]" and clean[1] == "[ip] 999.1.1.1" and clean[3] == "call [phone]!"
     assert clean[4] is None and clean[5] == "" and clean[6] == "plain"
     assert personal_data.train(docs.limit(0)).limits == {k: float("inf") for k in personal_data.LOOSE}
+
+
+def test_rare_named_secrets_are_found_at_any_size(spark):
+    # Made-up keys; none lies in the third of the ids that the first condition leaves without any.
+    key = F.concat(F.lit('token = "'), F.sha1(F.col("id").cast("string").cast("binary")), F.lit('"'))
+    docs = spark.range(50_000).select(F.col("id").alias("doc_id"), F.when(
+        (F.pmod(F.xxhash64("id"), F.lit(3)) == 0) | (F.col("id") % 500 > 0), "plain").otherwise(key).alias("text"))
+    assert personal_data.train(docs).limits["secret"] < float("inf")
+    few = spark.createDataFrame([(1, "password=b7db7aa4a5fcc78305"), (2, "plain")], "doc_id long, text string")
+    clean = personal_data.redact(few, personal_data.train(few.filter("doc_id = 2")))
+    assert {r.text for r in clean.collect()} == {"password=[secret]", "plain"}

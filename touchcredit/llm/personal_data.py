@@ -6,7 +6,8 @@ long token that looks like a key. Their labels come from the strict rules (a dig
 group that is part of a valid card or phone number; a token given as the value
 of a secret), while the trees only see format and context. So they find spans
 of the same look that a strict rule misses. A threshold calibrated on held-out
-documents decides. All of it is column expressions.
+documents decides; a token given as the value of a secret is always selected.
+All of it is column expressions.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ STRICT = {
 }
 LOOSE = {
     "number": r"[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+",
-    "secret": r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]*+[0-9])[A-Za-z0-9_/+=-]{16,}+",
+    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,}+={0,2}+",
 }
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 NAMED_SECRET = r"(?i)(?:token|secret|password|passwd|api[_ -]?key)[\"']?\s*[:=]\s*[\"']?$"
@@ -103,6 +104,11 @@ def _inside(c: Column, kinds: list[str]) -> Column:
     return hit
 
 
+def _named(c: Column) -> Column:
+    """Whether the text gives a token as the value of a secret."""
+    return c["before"].rlike(NAMED_SECRET) & c["value"].rlike("[0-9]")
+
+
 @dataclass(frozen=True)
 class Detector:
     """Boosted trees and threshold of each loose kind."""
@@ -111,26 +117,25 @@ class Detector:
     limits: dict[str, float]
 
 
-def train(docs: DataFrame, most: int = 20_000, precision: float = 0.95) -> Detector:
-    """Learn from about ``most`` documents drawn by a hash of their id.
+def train(docs: DataFrame, precision: float = 0.95) -> Detector:
+    """Learn from the candidates of all documents.
 
-    Candidates are counted by features and label in Spark, so the driver gets a
-    short table. Half the documents grow the trees and half calibrate. Where no
-    threshold reaches ``precision`` a kind selects nothing.
+    They are counted by features and label in Spark, so the driver gets a short
+    table at any size. Half the documents grow the trees and half calibrate. Where
+    no threshold reaches ``precision`` the trees of a kind select nothing.
     """
-    ids = F.xxhash64("doc_id")
-    parts = 1 + docs.count() // most
-    found = _candidates(docs.filter(F.pmod(ids, F.lit(parts)) == 0).select("doc_id", "text"))
-    label = {"number": lambda c: _inside(c, ["card", "phone"]),
-             "secret": lambda c: c["before"].rlike(NAMED_SECRET) & c["value"].rlike("[0-9]")}
+    label = {"number": lambda c: _inside(c, ["card", "phone"]), "secret": _named}
+    made = lambda k: F.transform(k, lambda c: F.struct(F.lit(k).alias("kind"), F.array(*_features(c)).alias("x"),
+                                                       label[k](c).alias("y")))
+    rows = (_candidates(docs.select("doc_id", "text"))
+            .select(F.pmod(F.xxhash64("document.doc_id", F.lit("fold")), F.lit(2)).alias("fold"),
+                    F.explode(F.concat(*map(made, LOOSE))).alias("c"))
+            .groupBy("c.kind", "fold", "c.x").agg(F.count_if("c.y").alias("yes"), F.count_if(~F.col("c.y")).alias("no"))
+            .collect())
     trees, limits = {}, {}
     for kind in LOOSE:
-        made = F.transform(kind, lambda c: F.struct(F.array(*_features(c)).alias("x"), label[kind](c).alias("y")))
-        rows = (found.select(F.pmod(F.xxhash64("document.doc_id", F.lit("fold")), F.lit(2)).alias("fold"),
-                             F.explode(made).alias("c"))
-                .groupBy("fold", "c.x").agg(F.count_if("c.y").alias("yes"), F.count("*").alias("all")).collect())
-        table = np.array([[*r.x, r.yes, r["all"] - r.yes, r.fold] for r in sorted(rows, key=lambda r: (r.x, r.fold))],
-                         np.int64).reshape(-1, len(FEATURES) + 3)
+        table = np.array([[*r.x, r.yes, r.no, r.fold] for r in sorted(rows, key=lambda r: (r.x, r.fold))
+                          if r.kind == kind], np.int64).reshape(-1, len(FEATURES) + 3)
         half = lambda fold: [*np.split(table[table[:, -1] == fold][:, :-1], [len(FEATURES), len(FEATURES) + 1], 1)]
         x, yes, no = half(0)
         trees[kind] = boost(x, yes[:, 0], no[:, 0])
@@ -148,9 +153,11 @@ def find(docs: DataFrame, detector: Detector) -> DataFrame:
     """
     found = _candidates(docs)
     described = lambda k: F.transform(F.filter(k, lambda c: ~_inside(c, list(STRICT))), lambda c: F.struct(
-        c["start"].alias("start"), c["end"].alias("end"), F.array(*_features(c)).alias("x")))
+        c["start"].alias("start"), c["end"].alias("end"), (_named(c) if k == "secret" else F.lit(False)).alias("sure"),
+        F.array(*_features(c)).alias("x")))
     margin = lambda k, x: expression(detector.trees[k], [F.get(x, F.lit(i)) for i in range(len(FEATURES))])
-    selected = lambda k: F.filter(described(k), lambda c: margin(k, c["x"]) >= detector.limits[k] - 1e-6)
+    selected = lambda k: F.filter(described(k), lambda c: c["sure"] | (
+        margin(k, c["x"]) >= detector.limits[k] - 1e-6))
     return found.select("document", *STRICT, *(selected(k).alias(k) for k in LOOSE))
 
 
