@@ -111,3 +111,11 @@ def test_rare_named_secrets_are_found_at_any_size(spark):
     few = spark.createDataFrame([(1, "password=b7db7aa4a5fcc78305"), (2, "plain")], "doc_id long, text string")
     clean = personal_data.redact(few, personal_data.train(few.filter("doc_id = 2")))
     assert {r.text for r in clean.collect()} == {"password=[secret]", "plain"}
+
+
+def test_a_card_inside_a_key_hides_no_part_of_the_key(spark):
+    # Made-up keys around the usual test number.
+    docs = spark.createDataFrame([(1, 'token = "a4111111111111111bcdef0123"'), (2, "token=4111111111111111bcdef0123.")],
+                                 "doc_id long, text string")
+    clean = personal_data.redact(docs, personal_data.train(docs.limit(0)))
+    assert {r.doc_id: r.text for r in clean.collect()} == {1: 'token = "[secret]"', 2: "token=[card]."}

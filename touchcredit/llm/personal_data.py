@@ -109,6 +109,14 @@ def _named(c: Column) -> Column:
     return c["before"].rlike(NAMED_SECRET) & c["value"].rlike("[0-9]")
 
 
+def _covered(c: Column) -> Column:
+    """Whether one strict span holds the whole candidate."""
+    hit = F.lit(False)
+    for k in STRICT:
+        hit = hit | F.exists(k, lambda s: (s["start"] <= c["start"]) & (c["end"] <= s["end"]))
+    return hit
+
+
 @dataclass(frozen=True)
 class Detector:
     """Boosted trees and threshold of each loose kind."""
@@ -148,11 +156,11 @@ def find(docs: DataFrame, detector: Detector) -> DataFrame:
     """``document`` (the input row) and per kind an array of spans (start, end, value, ...).
 
     Positions count code points from 0, the end is exclusive. Strict spans always
-    stay; a selected candidate that overlaps one is left out as known. A NULL or empty text has no
-    spans; repeated rows are each searched; an empty table gives no rows.
+    stay; a selected candidate inside one is left out as known, while one that reaches beyond it
+    stays. A NULL or empty text has no spans; repeated rows are each searched; an empty table gives no rows.
     """
     found = _candidates(docs)
-    described = lambda k: F.transform(F.filter(k, lambda c: ~_inside(c, list(STRICT))), lambda c: F.struct(
+    described = lambda k: F.transform(F.filter(k, lambda c: ~_covered(c)), lambda c: F.struct(
         c["start"].alias("start"), c["end"].alias("end"), (_named(c) if k == "secret" else F.lit(False)).alias("sure"),
         F.array(*_features(c)).alias("x")))
     margin = lambda k, x: expression(detector.trees[k], [F.get(x, F.lit(i)) for i in range(len(FEATURES))])
