@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
@@ -119,3 +120,16 @@ def test_a_card_inside_a_key_hides_no_part_of_the_key(spark):
                                  "doc_id long, text string")
     clean = personal_data.redact(docs, personal_data.train(docs.limit(0)))
     assert {r.doc_id: r.text for r in clean.collect()} == {1: 'token = "[secret]"', 2: "token=[card]."}
+
+
+def test_keys_without_a_name_and_phones_without_a_plus_are_found(spark):
+    # Made-up keys and numbers: some proved by a keyword or a plus, some bare, and some that are neither.
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    texts = ([f'token = "{key(i)}"' for i in range(60)] + [f"and {key(i)} too" for i in range(60, 160)]
+             + [f"call +49 151 {2345678 + i} now" for i in range(60)] + [f"call 0151 234 {5678 + i} now" for i in range(60)]
+             + [f"on 2024-01-15 {10 + i % 9}:00 a state-of-the-art-{2000 + i} item" for i in range(60)])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in personal_data.redact(docs, personal_data.train(docs)).orderBy("doc_id").collect()]
+    assert set(clean[:160]) == {'token = "[secret]"', "and [secret] too"}
+    assert set(clean[160:280]) == {"call [phone] now", "call [number] now"}
+    assert clean[280:] == texts[280:]

@@ -2,11 +2,12 @@
 
 Strict rules find e-mail and IP addresses, payment cards and international phone
 numbers. Looser generators propose more spans: any long group of digits, and any
-long token that looks like a key. Their labels come from the strict rules (a digit
+long token that looks like a key. Positives come from the strict rules (a digit
 group that is part of a valid card or phone number; a token given as the value
-of a secret), while the trees only see format and context. So they find spans
-of the same look that a strict rule misses. A threshold calibrated on held-out
-documents decides; a token given as the value of a secret is always selected.
+of a secret or in the format of a known issuer). The trees don't see what made a
+positive, and candidates that look alike without that proof are no negatives. So
+the trees find phone numbers without a plus and keys without a name. A threshold
+calibrated on held-out documents decides; keys known by rule are always selected.
 All of it is column expressions.
 """
 
@@ -29,13 +30,16 @@ STRICT = {
 }
 LOOSE = {
     "number": r"[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+",
-    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,}+={0,2}+",
+    "secret": r"(?<![A-Za-z0-9_/+-])(?=A[KS]IA|[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,}+={0,2}+",
 }
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 NAMED_SECRET = r"(?i)(?:token|secret|password|passwd|api[_ -]?key)[\"']?\s*[:=]\s*[\"']?$"
+ISSUED_SECRET = r"^(?:A[KS]IA[A-Z0-9]{16}$|gh[pousr]_[A-Za-z0-9]{30}|xox[abprs]-[0-9]|AIza[A-Za-z0-9_-]{35}$)"
+PHONE_LOOK = r"^[0-9]{1,5}(?:[\x20().-]{1,2}[0-9]{2,9}){1,5}$"
+DATE = r"^(?:(?:19|20)[0-9]{2}[.-][0-9]{2}[.-][0-9]{2}|[0-9]{1,2}[.-][0-9]{1,2}[.-](?:19|20)[0-9]{2})(?![0-9])"
 CALLED = r"(?i)(?:phone|tel|fax|call|mobile|card|visa|account|iban)"
 SPAN = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
-FEATURES = ["digits", "length", "groups", "brackets", "before", "after", "named"]
+FEATURES = ["digits", "length", "groups", "brackets", "mixed", "before", "after", "called"]
 
 
 def _spans(text: Column, hits: Column, pattern: str) -> Column:
@@ -69,16 +73,27 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _features(c: Column) -> list[Column]:
-    """Small integers for the format and context of a candidate, in the order of ``FEATURES``."""
+def _mixed(value: Column) -> Column:
+    """How often a letter and a digit stand side by side: often in keys, rarely in names with a number."""
+    return F.size(F.split(value, "(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])", -1)) - 1
+
+
+def _features(kind: str, c: Column) -> list[Column]:
+    """Small integers for the look of a candidate, in the order of ``FEATURES``.
+
+    A number also has its context, without the plus that makes it a phone number by
+    rule. The context of a key would repeat the rule that knows it.
+    """
     value, size = c["value"], lambda x: F.length(x)
-    last = F.substring(c["before"], -1, 1)
     side = lambda x: F.when(x == "", 0).when(x.rlike(r"\s"), 1).when(x.rlike("[A-Za-z0-9]"), 2).when(
-        x.rlike("[\"'(+]"), 3).otherwise(4)
+        x.rlike("[\"'(]"), 3).otherwise(4)
+    before = F.regexp_replace(c["before"], r"\+$", "")
+    context = [side(F.substring(before, -1, 1)), side(c["after"]), before.rlike(CALLED).cast("int")]
     return [F.least(size(F.regexp_replace(value, "[^0-9]", "")), F.lit(24)), F.least(size(value), F.lit(64)),
             F.least(size(F.regexp_replace(value, "[0-9A-Za-z]+", "")), F.lit(6)),
-            F.instr(value, "(").cast("boolean").cast("int"), side(last), side(c["after"]),
-            F.when(c["before"].rlike(NAMED_SECRET), 2).when(c["before"].rlike(CALLED), 1).otherwise(0)]
+            F.instr(value, "(").cast("boolean").cast("int"),
+            F.least(F.floor(_mixed(value) / 3), F.lit(4)).cast("int") if kind == "secret" else F.lit(0),
+            *(context if kind == "number" else [F.lit(0)] * 3)]
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
@@ -104,9 +119,19 @@ def _inside(c: Column, kinds: list[str]) -> Column:
     return hit
 
 
-def _named(c: Column) -> Column:
-    """Whether the text gives a token as the value of a secret."""
-    return c["before"].rlike(NAMED_SECRET) & c["value"].rlike("[0-9]")
+def _known_key(c: Column) -> Column:
+    """Whether the text gives a token as the value of a secret, or its format names the issuer."""
+    return c["before"].rlike(NAMED_SECRET) & c["value"].rlike("[0-9]") | c["value"].rlike(ISSUED_SECRET)
+
+
+def _label(kind: str, c: Column) -> Column:
+    """True by rule, false where the look rules it out, NULL where only the proof is missing."""
+    if kind == "secret":
+        return F.when(_known_key(c), True).when(_mixed(c["value"]) < 3, False)
+    digits = F.length(F.regexp_replace(c["value"], "[^0-9]", ""))
+    phone = (digits.between(9, 15) & (c["value"].rlike(PHONE_LOOK) | c["before"].rlike(CALLED))
+             & ~c["value"].rlike(DATE) & ~_inside(c, ["ip"]))
+    return F.when(_inside(c, ["card", "phone"]), True).when(~phone, False)
 
 
 def _covered(c: Column) -> Column:
@@ -132,13 +157,13 @@ def train(docs: DataFrame, precision: float = 0.95) -> Detector:
     table at any size. Half the documents grow the trees and half calibrate. Where
     no threshold reaches ``precision`` the trees of a kind select nothing.
     """
-    label = {"number": lambda c: _inside(c, ["card", "phone"]), "secret": _named}
-    made = lambda k: F.transform(k, lambda c: F.struct(F.lit(k).alias("kind"), F.array(*_features(c)).alias("x"),
-                                                       label[k](c).alias("y")))
+    made = lambda k: F.transform(k, lambda c: F.struct(F.lit(k).alias("kind"), F.array(*_features(k, c)).alias("x"),
+                                                       _label(k, c).alias("y")))
     rows = (_candidates(docs.select("doc_id", "text"))
             .select(F.pmod(F.xxhash64("document.doc_id", F.lit("fold")), F.lit(2)).alias("fold"),
                     F.explode(F.concat(*map(made, LOOSE))).alias("c"))
-            .groupBy("c.kind", "fold", "c.x").agg(F.count_if("c.y").alias("yes"), F.count_if(~F.col("c.y")).alias("no"))
+            .filter("c.y IS NOT NULL").groupBy("c.kind", "fold", "c.x").agg(F.count_if("c.y").alias("yes"),
+                                                                             F.count_if(~F.col("c.y")).alias("no"))
             .collect())
     trees, limits = {}, {}
     for kind in LOOSE:
@@ -161,8 +186,8 @@ def find(docs: DataFrame, detector: Detector) -> DataFrame:
     """
     found = _candidates(docs)
     described = lambda k: F.transform(F.filter(k, lambda c: ~_covered(c)), lambda c: F.struct(
-        c["start"].alias("start"), c["end"].alias("end"), (_named(c) if k == "secret" else F.lit(False)).alias("sure"),
-        F.array(*_features(c)).alias("x")))
+        c["start"].alias("start"), c["end"].alias("end"), (_known_key(c) if k == "secret" else F.lit(False)).alias("sure"),
+        F.array(*_features(k, c)).alias("x")))
     margin = lambda k, x: expression(detector.trees[k], [F.get(x, F.lit(i)) for i in range(len(FEATURES))])
     selected = lambda k: F.filter(described(k), lambda c: c["sure"] | (
         margin(k, c["x"]) >= detector.limits[k] - 1e-6))
