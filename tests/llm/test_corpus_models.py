@@ -121,6 +121,16 @@ def test_main_text_drops_page_furniture():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>x</nav>") == ""
 
 
+def test_marks_remove_no_article():
+    # Made-up pages: an article in marked containers, and marked elements without their end tags.
+    page = ("<body><div class='elementor-widget-container'><p>One, two</p></div><div class='elementor-widget-container'>"
+            "<p>three, four</p></div><div class='comments'><p>Nice</p></div></body>")
+    assert main_text.main_text(page) == "One, two three, four"
+    assert main_text.main_text("<article><p>One<p class=ad>Buy<p>two, three</article>") == "One two, three"
+    assert main_text.main_text("<article><p>One, two<ul><li class=share>Post<li>three</ul>four</article>") == (
+        "One, two three four")
+
+
 def test_quality_model_learns_and_its_identity_holds(spark):
     texts = [("good " if i % 2 else "bad ") + _text(20) for i in range(300)] + [None]
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(300, None)], "doc_id long, quality int")

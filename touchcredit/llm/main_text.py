@@ -2,12 +2,15 @@
 
 Paragraphs pass points for length and commas to their ancestors, discounted by
 the share of linked text. The best container wins, together with siblings
-that look like more of the same. Page furniture never enters the tree.
+that look like more of the same. Page furniture never enters the tree. Elements
+that only a word in their attributes marks as furniture are removed from it, unless
+that word marks most of the page's paragraphs; then it lowers their score.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,6 +24,7 @@ FURNITURE = set("nav footer aside form script style noscript template iframe svg
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby "
              "s samp small span strike strong sub sup time tt u var wbr".split())
+PROSE = set("p pre td blockquote li".split())
 # Words in class, id or role that mark furniture.
 MARKS = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
             "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo "
@@ -32,9 +36,10 @@ SCOPES = set("article section main div body td th table blockquote li".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "start", "end", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "start", "end", "score", "chars", "linked", "marks")
 
-    def __init__(self, tag: str, parent: Node | None, start: int):
+    def __init__(self, tag: str, parent: Node | None, start: int, marks: frozenset = frozenset()):
+        self.marks = marks  # words that mark it or an element around it as furniture
         self.tag, self.parent, self.start, self.end = tag, parent, start, None
         self.score = self.chars = self.linked = 0
 
@@ -62,10 +67,10 @@ class Page(HTMLParser):
             self._close(tag)
         if tag in VOID:
             return
-        if self._furniture(tag, attrs):
+        if tag in FURNITURE or tag == "header" and not any(n.tag == "article" for n in self.open):
             self.skipped = [tag]
             return
-        node = Node(tag, self.open[-1], len(self.pieces))
+        node = Node(tag, self.open[-1], len(self.pieces), self.open[-1].marks | self._marks(tag, attrs))
         self.nodes.append(node)
         self.open.append(node)
 
@@ -75,16 +80,14 @@ class Page(HTMLParser):
         elif not tag in FURNITURE:
             self.handle_starttag(tag, attrs)
 
-    def _furniture(self, tag: str, attrs) -> bool:
-        if tag in FURNITURE or tag == "header" and not any(n.tag == "article" for n in self.open):
-            return True
+    def _marks(self, tag: str, attrs) -> set[str]:
         if tag in ("html", "body", "article", "main") or not attrs:
-            return False
+            return set()
         values = dict(attrs)
         if "hidden" in values or (values.get("aria-hidden") or "") == "true":
-            return True
+            return {"hidden"}
         named = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()
-        return not MARKS.isdisjoint(re.split(r"[^a-z0-9]+", named))
+        return MARKS.intersection(re.split(r"[^a-z0-9]+", named))
 
     def handle_endtag(self, tag):
         if self.skipped:
@@ -95,7 +98,7 @@ class Page(HTMLParser):
                 self.skipped = []
                 self.handle_endtag(tag)
             return
-        if tag not in INLINE:
+        if tag not in INLINE or self.open[-1].marks:
             self.pieces.append(" ")
         self._close(tag)
 
@@ -122,6 +125,21 @@ def _clean(pieces: list[str]) -> str:
     return " ".join("".join(pieces).split())
 
 
+def _remove_marked(page: Page) -> None:
+    """Take marked elements out of the page, but for words that mark most of its paragraphs."""
+    marked, total, prose = Counter(), 0, set()
+    for node in page.nodes:
+        if node.tag in PROSE or node.parent in prose:
+            prose.add(node)
+            total += node.chars - node.linked
+            marked.update(dict.fromkeys(node.marks, node.chars - node.linked))
+    removing = {w for n in page.nodes for w in n.marks if w == "hidden" or 2 * marked[w] <= total}
+    for node in page.nodes:
+        if not removing.isdisjoint(node.marks) and removing.isdisjoint(node.parent.marks):
+            page.pieces[node.start:node.end] = [" ", *[""] * (node.end - node.start - 1)][:node.end - node.start]
+    page.nodes = [n for n in page.nodes if removing.isdisjoint(n.marks)]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: block texts in order, joined by one space."""
     page = Page()
@@ -129,6 +147,7 @@ def main_text(html: str | None) -> str:
     page.close()
     for node in page.nodes:
         node.end = len(page.pieces) if node.end is None else node.end
+    _remove_marked(page)
     for node in reversed(page.nodes[1:]):  # children come after their parents
         node.parent.chars += node.chars
         node.parent.linked += node.linked
@@ -136,6 +155,7 @@ def main_text(html: str | None) -> str:
         if node.tag in ("p", "pre", "td", "blockquote", "h1", "h2", "h3", "li") and node.chars:
             text = _clean(page.pieces[node.start:node.end])
             points = (1 + text.count(",") + min(3, len(text) / 100)) * (1 - node.linked / node.chars)
+            points *= 0.5 if node.marks else 1
             above, share = node.parent, 1.0
             while above and share > 0.1:
                 above.score += points * share
@@ -148,7 +168,7 @@ def main_text(html: str | None) -> str:
         return _clean(page.pieces[inside.start:inside.end])
     if best.parent is None or best.tag in ("body", "html"):
         return _clean(page.pieces[best.start:best.end])
-    kept = [n for n in page.nodes if n.parent is best.parent and (
+    kept = [n for n in page.nodes if n.parent is best.parent and (best.marks or not n.marks) and (
         n is best or n.score >= 0.2 * best.score
         or n.tag in ("p", "h1", "h2", "h3", "blockquote", "ul", "ol", "pre", "table") and n.linked < 0.25 * n.chars)]
     return _clean([x for n in kept for x in [" ", *page.pieces[n.start:n.end]]])
