@@ -154,3 +154,13 @@ def test_language_model_is_a_distribution_and_beats_its_base(spark):
     assert len(rows) == 302
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
     assert language_model.score(docs.limit(0), model, words).count() == 0
+
+
+def test_language_model_learns_what_follows_a_rare_word(spark):
+    # Each word is followed by its own partner, and none makes up more than a 600th of all tokens.
+    follow = [f"a{i} b{i}" for i in range(300)]
+    texts = [" ".join(DRAW.sample(follow, 100)) for _ in range(60)]
+    model, words = language_model.train(_docs(spark, texts))
+    one = {r.doc_id: r for r in language_model.score(_docs(spark, ["a1 b1", "a1 b2", "a1 new"]), model, words).collect()}
+    assert one[0].score > one[1].score + 1 > one[2].score and abs(one[0].base_score - one[1].base_score) < 1
+    assert [one[i].n_known for i in range(3)] == [3, 3, 2]
