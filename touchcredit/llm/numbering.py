@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchcredit.llm.common import durable
+
 
 def number_within(df: DataFrame, group: str, key: list[str], name: str,
                   rows_per_cell: int = 100_000) -> DataFrame:
@@ -29,3 +31,25 @@ def number_within(df: DataFrame, group: str, key: list[str], name: str,
             .join(starts, [group, "_cell"])
             .withColumn(name, F.col("_start") + F.col("_row") - 1)
             .drop("_cell", "_row", "_start"))
+
+
+def number_in_order(df: DataFrame, group: list[str], order: list[str], name: str, count: str) -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... by ``order`` inside each value of ``group``, and ``count``, the rows of the group.
+
+    NULL comes first, also as a group of its own. Rows are sorted over all tasks,
+    so a large group is numbered by many of them: each task knows how many rows
+    of the group the tasks before it hold.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in [*group, *order]]
+    rows = durable(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                   .withColumn("_at", F.monotonically_increasing_id())).withColumn("_task", F.shiftright("_at", 33))
+    runs = rows.groupBy(*group, "_task").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select(
+        F.col("_task").alias("_run"), *(F.col(c).alias(f"_of_{c}") for c in group), F.sum("_rows").over(whole).alias(count),
+        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    same = F.col("_task") == F.col("_run")
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return rows.join(starts, same).select(*df.columns, (F.col("_at") + F.col("_shift")).alias(name), count)
