@@ -10,6 +10,7 @@ from touchcredit.llm import (
     language_model,
     main_text,
     near_duplicates,
+    nearest,
     packing,
     personal_data,
     quality_model,
@@ -82,3 +83,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model, words = language_model.train(docs.filter(~held_out))
     scored = language_model.score(docs, model, words)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest rows of every 50th vector, among all."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest.nearest(vectors, vectors.filter("vec_id % 50 = 0"))
