@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -46,17 +45,16 @@ def test_export_is_one_sorted_file_and_snapshot_refuses_to_overwrite(spark, raw,
     report = raw.channel_reporting
     path = str(tmp_path / "export" / "channel_reporting.csv")
     steps.export_csv(report, path)
-    files = [p for p in (tmp_path / "export" / "channel_reporting.csv").iterdir()
-             if p.name.endswith(".csv")]
-    assert len(files) == 1
-    lines = files[0].read_text().splitlines()
+    steps.export_csv(report, path)
+    assert [p.name for p in (tmp_path / "export").glob("[!.]*")] == ["channel_reporting.csv"]
+    lines = (tmp_path / "export" / "channel_reporting.csv").read_text().splitlines()
     assert lines[0] == "channel_name,date,cost,ihc,ihc_revenue,CPO,ROAS"
     back = steps.read_export(spark, path).collect()
     assert [(r.date, r.channel_name) for r in back] == sorted((r.date, r.channel_name) for r in back)
     stamp = dt.datetime(2023, 11, 7, 6, 30, 5)
     target = steps.publish_snapshot(report, str(tmp_path / "snap"), stamp)
     assert target.endswith("channel_reporting_20231107_063005.csv")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         steps.publish_snapshot(report, str(tmp_path / "snap"), stamp)
 
 

@@ -1,12 +1,14 @@
 """Store steps of the attribution job: creating, appending, replacing and exporting tables.
 
-Every step validates its input before it changes a table, writes with one
-Spark job per table, and can be rerun: a second run with the same input leaves
-the tables as the first one did.
+Every step validates its input before it changes a table, publishes its changes
+at once, and can be rerun: a second run with the same input leaves the tables as
+the first one did.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +31,15 @@ class NoUsableReply(RuntimeError):
 
 
 def create_output_tables(spark: SparkSession, store: TableStore) -> DataFrame:
-    """Create both output tables unless they exist; list their declared columns."""
-    for name in (ATTRIBUTION, REPORT):
-        store.create(name)
+    """Create both output tables unless they exist; list the columns the stored tables declare."""
     rows = []
-    for name, schema in schemas.OUTPUT_TABLES.items():
-        key = schemas.TABLE_KEYS[name]
-        for f in schema.fields:
-            pos = key.index(f.name) + 1 if f.name in key else None
-            rows.append((name, f.name, f.dataType.simpleString(), False, pos))
+    with store.together():
+        for name in (ATTRIBUTION, REPORT):
+            store.create(name)
+            columns, key = store.declared(name)
+            for f in columns.fields:
+                pos = key.index(f.name) + 1 if f.name in key else None
+                rows.append((name, f.name, f.dataType.simpleString(), f.nullable, pos))
     return spark.createDataFrame(
         rows,
         "table_name string, column_name string, data_type string, nullable boolean, "
@@ -121,8 +123,9 @@ def replace_with_latest_reply(store: TableStore, replies: DataFrame,
                               conversions: DataFrame) -> None:
     """Empty the attribution table and insert the latest usable reply's scores.
 
-    The reply is chosen and parsed before anything is deleted; with no usable
-    reply the table is left as it was and :class:`NoUsableReply` is raised.
+    The new rows are written and checked before they take the place of the old.
+    With no usable reply, or one that breaks a constraint, the table is left as it
+    was and an error is raised.
     """
     parsed = responses.parse_replies(replies)
     latest = responses.latest_usable_reply(parsed).checkpoint()
@@ -152,7 +155,7 @@ def _replace_conversions(store: TableStore, new_rows: DataFrame, conversions: Da
 
     ``replaced`` lists ``conv_id`` of conversions whose stored rows go, wherever
     they are stored: credit that came before its conversion has no date. All rows
-    of ``whole_dates`` go as well. Only the partitions concerned are rewritten.
+    of ``whole_dates`` go as well. Only the partitions concerned are written anew.
     """
     replaced = (replaced if replaced is not None else new_rows).select("conv_id").distinct()
     new_dated = dated(new_rows, conversions)
@@ -165,7 +168,7 @@ def _replace_conversions(store: TableStore, new_rows: DataFrame, conversions: Da
     if None in dates:
         touched = touched | F.col("conv_date").isNull()
     keep = table.where(touched & ~in_dates).join(replaced, "conv_id", "left_anti")
-    store.rewrite_partitions(ATTRIBUTION, keep.unionByName(new_dated.select(*keep.columns)), dates)
+    store.replace_partitions(ATTRIBUTION, keep.unionByName(new_dated.select(*keep.columns)), dates)
 
 
 def upsert_native_credit(store: TableStore, credit: DataFrame, conversions: DataFrame,
@@ -196,9 +199,8 @@ def add_credit(store: TableStore, credit: DataFrame, conversions: DataFrame,
 
 
 def insert_report_rows(store: TableStore, computed: DataFrame) -> None:
-    """Add computed rows only for channel-days not stored yet (first write wins), in one job."""
-    new_rows = reporting.insert_new_channel_days(computed, store.read(REPORT))
-    store.append(REPORT, store.staged(new_rows, REPORT))
+    """Add computed rows only for channel-days not stored yet (first write wins)."""
+    store.append(REPORT, reporting.insert_new_channel_days(computed, store.read(REPORT)))
 
 
 def refresh_report_dates(store: TableStore, computed: DataFrame) -> None:
@@ -206,21 +208,37 @@ def refresh_report_dates(store: TableStore, computed: DataFrame) -> None:
     store.replace_partitions(REPORT, computed)
 
 
-def _csv_writer(report: DataFrame):
-    """One sorted CSV file with a header; text is written exactly, spaces included."""
-    return (kpis.with_kpis(report).orderBy("date", "channel_name").coalesce(1).write
-            .option("header", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False))
+def _write_csv(report: DataFrame, path: str, replace: bool) -> None:
+    """The report plus CPO and ROAS as one CSV file with a header, sorted by date and channel.
 
+    The report has one row per channel and day, so one task writes it, beside its
+    place. The finished file is then moved there. Text is written exactly, spaces included.
+    """
+    spark = report.sparkSession
+    fs = spark._jvm.org.apache.hadoop.fs
+    target = fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target) and not replace:
+        raise FileExistsError(f"{path} exists already")
+    beside = f"{path}-{uuid.uuid4().hex}"
+    (kpis.with_kpis(report).orderBy("date", "channel_name").coalesce(1).write
+     .option("header", True)
+     .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(beside))
+    written = next(s.getPath() for s in files.listStatus(fs.Path(beside)) if s.getPath().getName().startswith("part-"))
+    rename = spark._jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, int(replace))
+    if replace:
+        options[0] = rename.OVERWRITE
+    spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        files.getUri(), spark._jsc.hadoopConfiguration()).rename(written, files.makeQualified(target), options)
+    files.delete(fs.Path(beside), True)
 
-def export_csv(report: DataFrame, path: str) -> None:
-    """One CSV file with a header: the report plus CPO and ROAS, sorted by date and channel.
 
-    The report has one row per channel and day, so a single writer task is enough.
-    """
-    _csv_writer(report).mode("overwrite").csv(path)
+def export_csv(report: DataFrame, path: str) -> None:
+    """Write the report to the CSV file ``path``, in place of a former one."""
+    _write_csv(report, path, replace=True)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -236,5 +254,5 @@ def snapshot_path(prefix: str, stamp) -> str:
 def publish_snapshot(report: DataFrame, prefix: str, stamp) -> str:
     """Write a dated copy of the export; fails, changing nothing, when it already exists."""
     path = snapshot_path(prefix, stamp)
-    _csv_writer(report).mode("errorifexists").csv(path)
+    _write_csv(report, path, replace=False)
     return path

@@ -2,23 +2,28 @@
 
 * ``attribution_customer_journey`` is partitioned by ``conv_date``, the date of
   the credited conversion (NULL for credit whose conversion is unknown), so a
-  run can replace whole conversion dates with a dynamic partition overwrite.
-* ``channel_reporting`` is partitioned by ``date``, so refreshing a report date
-  replaces exactly that folder.
-* ``run_checkpoints`` is an append-only log of runs.
-
-Parquet has no transactions. Each write is one Spark job whose output becomes
-visible on job commit, and every step is written so that a rerun repairs an
-interrupted one. Rewriting partitions that the new content is computed from
-goes through a staged copy, because Spark cannot overwrite a path it is reading.
+  run can replace whole conversion dates.
+* ``channel_reporting`` is partitioned by ``date``.
+* ``run_checkpoints`` is a log of runs, ``scoring_responses`` keeps every reply.
+
+Files are never changed. A write adds folders of a new version beside the old
+ones, and a small numbered file below ``published`` then lists the folders that
+make up each table. What is written inside :meth:`TableStore.together` is published
+by one such file, so readers see all of it or nothing, and a run that stops on the
+way leaves every table as it was. Two runs can't publish the same number: the
+later one fails.
 """
 
 from __future__ import annotations
 
+import copy
+import json
 import uuid
+from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchcredit import schemas
@@ -38,6 +43,22 @@ LAYOUT = {
     REPLIES: (schemas.SCORING_RESPONSES, ()),
 }
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class ConstraintViolation(ValueError):
+    """Rows to be stored have a NULL in a required column or a key that is stored twice."""
+
+
+class ConcurrentRun(RuntimeError):
+    """Another run has published tables since this one read them."""
+
+
+def partition_value(folder: str) -> str | None:
+    """The value of the partition column that a folder stands for."""
+    value = unquote(folder.rsplit("/", 1)[-1].split("=", 1)[1])
+    return None if value == NULL_PARTITION else value
+
 
 class TableStore:
     """Named Parquet tables below ``root``."""
@@ -45,9 +66,67 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: dict | None = None
+
+    # ------------------------------------------------------------ what is published
+
+    def _hadoop(self):
+        fs = self.spark._jvm.org.apache.hadoop.fs
+        path = fs.Path(f"{self.root}/published")
+        return fs, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _folders_in(self, path: str) -> list[str]:
+        fs, files = self._hadoop()
+        where = fs.Path(path)
+        return sorted(s.getPath().getName() for s in files.listStatus(where)) if files.exists(where) else []
+
+    def _state(self) -> dict:
+        """Number of the last publication, and per table its declared columns, key and folders."""
+        if self._pending is not None:
+            return self._pending
+        names = [n for n in self._folders_in(f"{self.root}/published") if n.endswith(".json")]
+        if not names:
+            return {"number": 0, "tables": {}}
+        fs, files = self._hadoop()
+        stream = files.open(fs.Path(f"{self.root}/published/{names[-1]}"))
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, state: dict) -> None:
+        """Write the next numbered file under another name first, so that no reader sees a part of it."""
+        fs, files = self._hadoop()
+        number = state["number"] + 1
+        new = fs.Path(f"{self.root}/published/_{uuid.uuid4().hex}")
+        stream = files.create(new, False)
+        stream.write(bytearray(json.dumps(state | {"number": number}).encode()))
+        stream.close()
+        jvm = self.spark._jvm
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            files.getUri(), self.spark._jsc.hadoopConfiguration())
+        options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        target = fs.Path(f"{self.root}/published/{number:012d}.json")
+        if files.exists(target):
+            raise ConcurrentRun(f"{target} exists already")
+        context.rename(new, target, options)
+
+    @contextmanager
+    def together(self):
+        """Publish everything written inside the block at its end, or nothing if it fails."""
+        if self._pending is not None:
+            yield
+            return
+        self._pending = copy.deepcopy(self._state())
+        before = copy.deepcopy(self._pending)
+        try:
+            yield
+            if self._pending != before:
+                self._publish(self._pending)
+        finally:
+            self._pending = None
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    # ------------------------------------------------------------ reading
 
     def schema(self, name: str) -> T.StructType:
         return LAYOUT[name][0]
@@ -56,75 +135,113 @@ class TableStore:
         return LAYOUT[name][1]
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.schema(self.schema(name)).parquet(self.path(name))
-            return True
-        except AnalysisException:
-            return False
+        return name in self._state()["tables"]
+
+    def declared(self, name: str) -> tuple[T.StructType, list[str]]:
+        """Columns and key with which a stored table was created."""
+        table = self._state()["tables"][name]
+        return T.StructType.fromJson(table["columns"]), table["key"]
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema(name))
+        base = f"{self.root}/{name}"
+        return (self.spark.read.schema(self.schema(name)).option("basePath", base)
+                .parquet(*(f"{base}/{f}" for f in folders)).select(*self.schema(name).fieldNames()))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+        """The table as it is published now; later writes don't change what this reads."""
+        return self._read(name, self._state()["tables"][name]["folders"])
 
-    def _writer(self, name: str, df: DataFrame):
-        cols = self.schema(name).fieldNames()
-        w = df.select(*cols).write.format("parquet")
-        parts = self.partitioning(name)
-        return w.partitionBy(*parts) if parts else w
+    # ------------------------------------------------------------ writing
 
     def create(self, name: str) -> bool:
         """Create the table empty unless it exists; True when it was created."""
         if self.exists(name):
             return False
-        empty = self.spark.createDataFrame([], self.schema(name))
-        self._writer(name, empty).mode("errorifexists").save(self.path(name))
+        declared = schemas.OUTPUT_TABLES.get(name)
+        columns = schemas.required(declared) if declared else self.schema(name)
+        with self.together():
+            self._state()["tables"][name] = {"columns": columns.jsonValue(), "folders": [],
+                                             "key": list(schemas.TABLE_KEYS.get(name, ()))}
         return True
 
+    def write(self, name: str, df: DataFrame, piece: str | None = None) -> list[str]:
+        """Write rows as folders of a new version, which no reader sees yet.
+
+        With ``piece``, a column, the rows of each of its values get a version of their own, whose
+        name ends with the value.
+        """
+        version, base = uuid.uuid4().hex[:12], f"{self.root}/{name}"
+        columns, parts = self.schema(name).fieldNames(), self.partitioning(name)
+        if piece is None:
+            out = df.select(*columns).write
+            (out.partitionBy(*parts) if parts else out).parquet(f"{base}/version=r{version}")
+            versions = [f"version=r{version}"]
+        else:
+            named = df.select(*columns, F.concat(F.lit(f"r{version}-"), F.col(piece).cast("string")).alias("version"))
+            named.write.mode("append").partitionBy("version", *parts).parquet(base)
+            versions = [v for v in self._folders_in(base) if v.startswith(f"version=r{version}-")]
+        if not parts:
+            return versions
+        return [f"{v}/{f}" for v in versions for f in self._folders_in(f"{base}/{v}") if "=" in f]
+
+    def check(self, name: str, new: list[str], kept: list[str] = ()) -> None:
+        """Raise :class:`ConstraintViolation` unless ``new`` folders fit the table's constraints.
+
+        Stored rows can only share a key with new ones in the same partition, or
+        where one of the two is in the partition of NULL.
+        """
+        if name not in schemas.OUTPUT_TABLES or not new:
+            return
+        values = {partition_value(f) for f in new}
+        beside = [f for f in kept if None in values or partition_value(f) in (*values, None)]
+        columns, key = schemas.OUTPUT_TABLES[name].fieldNames(), schemas.TABLE_KEYS[name]
+        missing = self._read(name, new).filter(" OR ".join(f"{c} IS NULL" for c in columns))
+        repeated = self._read(name, [*new, *beside]).groupBy(*key).count().filter("count > 1")
+        found = missing.select(F.lit("a required column is NULL").alias("what"), *key).unionByName(
+            repeated.select(F.lit("a key is stored twice").alias("what"), *key)).first()
+        if found:
+            raise ConstraintViolation(f"{name}: {found.what}, as in {tuple(found[1:])}")
+
+    def _put(self, name: str, kept: list[str], new: list[str], checked: bool = False) -> None:
+        if not checked:
+            self.check(name, new, kept)
+        self.create(name)
+        with self.together():
+            self._state()["tables"][name]["folders"] = [*kept, *new]
+
+    def _folders(self, name: str) -> list[str]:
+        return self._state()["tables"].get(name, {"folders": []})["folders"]
+
+    def add_folders(self, name: str, new: list[str]) -> None:
+        """Make written and checked folders part of the table."""
+        self._put(name, self._folders(name), new, checked=True)
+
+    def put_folders(self, name: str, new: list[str]) -> None:
+        """Let written and checked folders take the place of their partitions."""
+        values = {partition_value(f) for f in new}
+        self._put(name, [f for f in self._folders(name) if partition_value(f) not in values], new, checked=True)
+
     def append(self, name: str, df: DataFrame) -> None:
-        self._writer(name, df).mode("append").save(self.path(name))
+        self._put(name, self._folders(name), self.write(name, df))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace the whole table (the new content must not be read from it)."""
-        self._writer(name, df).mode("overwrite").option(
-            "partitionOverwriteMode", "static").save(self.path(name))
+        """Replace the whole table; the new content may be computed from the old."""
+        self._put(name, [], self.write(name, df))
 
-    def replace_partitions(self, name: str, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
-        self._writer(name, df).mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").save(self.path(name))
+    def replace_partitions(self, name: str, df: DataFrame, also: list = ()) -> None:
+        """Replace the partitions present in ``df`` and those with a value in ``also``."""
+        new = self.write(name, df)
+        values = {partition_value(f) for f in new} | set(also)
+        self._put(name, [f for f in self._folders(name) if partition_value(f) not in values], new)
 
     def staged(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` to a fresh folder beside the tables and read it back.
-
-        This cuts the lineage to the table, so the result can overwrite
-        partitions it was computed from.
-        """
+        """Write ``df`` to a fresh folder beside the tables and read it back, to compute it once."""
         folder = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
-    def rewrite_partitions(self, name: str, df: DataFrame, touched: list | None = None) -> None:
-        """Replace the partitions present in ``df`` even if ``df`` reads them.
-
-        Partitions listed in ``touched`` (values of the single partition column)
-        that end up without rows are emptied as well.
-        """
-        staged = self.staged(df.select(*self.schema(name).fieldNames()), name)
-        self.replace_partitions(name, staged)
-        if touched:
-            (col,) = self.partitioning(name)
-            present = {r[0] for r in staged.select(col).distinct().collect()}
-            self.empty_partitions(name, [v for v in touched if v not in present])
-
-    def empty_partitions(self, name: str, values: list) -> None:
-        """Leave the given partitions of a single-column partitioned table with no rows."""
-        (col,) = self.partitioning(name)
-        cols = [f for f in self.schema(name).fieldNames() if f != col]
-        schema = T.StructType([f for f in self.schema(name).fields if f.name != col])
-        for v in values:
-            sub = f"{self.path(name)}/{col}={v}" if v is not None else \
-                f"{self.path(name)}/{col}=__HIVE_DEFAULT_PARTITION__"
-            self.spark.createDataFrame([], schema).select(*cols).write.mode("overwrite").parquet(sub)
-
 
 def seed_attribution(store: TableStore, stored: DataFrame, clean_conversions: DataFrame) -> None:
     """Load stored credit rows into the store, dated by their clean conversion."""
