@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchcredit.functions import kpis
 from touchcredit.jobs.inputs import Inputs
 from touchcredit.operators import (batching, channels, cleaning, journeys, quality, reporting,
-                                  responses, scoring)
+                                  markov, responses, scoring, timeline)
 from touchcredit.plans import chunks
 from touchcredit.sources import tables
 
@@ -149,8 +149,12 @@ def report_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_kpis_from(i: Inputs, weights=scoring.DEFAULT_WEIGHTS) -> DataFrame:
-    report = reporting.channel_report(_scored(i, weights=weights), i.sessions, i.costs)
-    return kpis.with_kpis(report)
+    return kpis.with_kpis(_native_report(i, weights))
+
+
+def _native_report(i: Inputs, weights=scoring.DEFAULT_WEIGHTS) -> DataFrame:
+    """Native credit per channel and day, from running sums instead of journey rows."""
+    return reporting.report_of_totals(timeline.native_credit(i.sessions, i.conversions, weights), i.sessions, i.costs)
 
 
 def report_kpis_of(sessions_raw: DataFrame, conversions_raw: DataFrame, costs_raw: DataFrame,
@@ -159,15 +163,19 @@ def report_kpis_of(sessions_raw: DataFrame, conversions_raw: DataFrame, costs_ra
     sessions = cleaning.clean_sessions(sessions_raw)
     conversions = cleaning.clean_conversions(conversions_raw)
     costs = cleaning.clean_costs(costs_raw)
-    scored = scoring.score(journeys.journey_detail(sessions, conversions), weights)
-    return kpis.with_kpis(reporting.channel_report(scored, sessions, costs))
+    return kpis.with_kpis(reporting.report_of_totals(
+        timeline.native_credit(sessions, conversions, weights), sessions, costs))
 
 
 def channel_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel over the whole period: native-credit totals and shares of spend and revenue."""
+    return reporting.channel_revenue_share(_native_report(Inputs.of(spark, folder)))
+
+
+def markov_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue credited to channels by what would be lost without each."""
     i = Inputs.of(spark, folder)
-    return reporting.channel_revenue_share(
-        reporting.channel_report(_scored(i), i.sessions, i.costs))
+    return markov.markov_attribution(i.sessions, i.conversions)
 
 
 def touch_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,9 +185,7 @@ def touch_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs.of(spark, folder)
-    scored = _scored(i)
-    report = reporting.channel_report(scored, i.sessions, i.costs)
-    return reporting.report_reconciliation(scored, i.conversions, i.sessions, i.costs, report)
+    return reporting.report_reconciliation(_scored(i), i.conversions, i.sessions, i.costs, _native_report(i))
 
 
 # ---------------------------------------------------------------- stored credit

@@ -13,10 +13,10 @@ Two readings exist:
 
 Both start with the equi-join on ``user_id``. Hot users are salted (see
 :mod:`touchcredit.operators.skew`) so that the join and everything after it runs
-in bounded tasks. Per-conversion facts (journey length, engagement counts, first
-and last session) come from one aggregation with map-side combine, which is then
-joined back to the journey rows on ``(conv_id, salt)``: no window ever has to
-hold a whole journey.
+in bounded tasks. Per-conversion facts of documented journeys (length, engagement
+counts, first and last session) are running figures over the visitor's timeline
+(:mod:`touchcredit.operators.timeline`), known before the join, so the pairs are
+formed once.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.timestamps import ntz, ts_text
 from touchcredit.operators import skew
+from touchcredit.operators.timeline import journey_facts
 
 SESSION_FIELDS = (
     "session_id",
@@ -61,9 +62,13 @@ def in_range(ts_col: str, start=None, end=None, closed_end: bool = False) -> F.C
     return cond
 
 
+FACTS = ("n", "n_holder", "n_closer", "first_id", "last_id")
+
+
 def _conversion_side(conversions: DataFrame) -> DataFrame:
     return conversions.select(
-        "conv_id", "user_id", F.col("ts").alias("conv_ts"), "conv_date", "revenue"
+        "conv_id", "user_id", F.col("ts").alias("conv_ts"), "conv_date", "revenue",
+        *(c for c in FACTS if c in conversions.columns)
     )
 
 
@@ -72,7 +77,8 @@ def pairs(sessions: DataFrame, conversions: DataFrame, strictly_before: bool = F
     """Sessions joined to every conversion of the same ``user_id`` (salted on hot users).
 
     With ``strictly_before`` only sessions with ``ts < conv_ts`` are kept, inside the
-    join. Rows carry ``salt`` and ``n_split`` for the per-conversion join-back.
+    join. Rows carry ``salt`` and ``n_split`` for the per-conversion join-back, and
+    the journey facts that ``conversions`` may have.
     """
     s = sessions.select(*SESSION_FIELDS)
     c = _conversion_side(conversions)
@@ -96,6 +102,7 @@ def pairs(sessions: DataFrame, conversions: DataFrame, strictly_before: bool = F
         c_copies.revenue,
         s_salted.salt,
         s_salted.n_split,
+        *(c_copies[f] for f in FACTS if f in c_copies.columns),
     )
 
 
@@ -115,23 +122,12 @@ def journey_detail(sessions: DataFrame, conversions: DataFrame, start=None, end=
     ``conversion`` (1 for the last session by ``(ts, session_id)``).
     """
     conv = conversions.where(in_range("ts", start, end))
-    rows = pairs(sessions, conv, strictly_before=True, split_rows=split_rows)
-    order_key = F.struct("ts", "session_id")
-    detail = _with_conversion_facts(
-        rows,
-        [
-            F.count(F.lit(1)).alias("n"),
-            F.count(F.when(F.col("holder_engagement") == 1, 1)).alias("n_holder"),
-            F.count(F.when(F.col("closer_engagement") == 1, 1)).alias("n_closer"),
-            F.min(order_key).alias("_first"),
-            F.max(order_key).alias("_last"),
-        ],
-    )
-    return (
-        detail.withColumn("is_first", (F.col("_first.session_id") == F.col("session_id")).cast("int"))
-        .withColumn("conversion", (F.col("_last.session_id") == F.col("session_id")).cast("int"))
-        .drop("_first", "_last")
-    )
+    facts = journey_facts(sessions, conv, split_rows).rows.where("order IS NOT NULL AND n > 0").select(
+        "user_id", "ts", "order.*", "n", "n_holder", "n_closer", F.col("first.session_id").alias("first_id"),
+        F.col("previous.session_id").alias("last_id"))
+    rows = pairs(sessions, facts, strictly_before=True, split_rows=split_rows)
+    return rows.withColumn("is_first", (F.col("first_id") == F.col("session_id")).cast("int")).withColumn(
+        "conversion", (F.col("last_id") == F.col("session_id")).cast("int")).drop("first_id", "last_id")
 
 
 def journey_rows(detail: DataFrame, with_impression: bool = True) -> DataFrame:

@@ -92,8 +92,12 @@ def credit_by_channel_day(credit: DataFrame) -> DataFrame:
 
 def channel_report(credit: DataFrame, sessions: DataFrame, costs: DataFrame) -> DataFrame:
     """Documented report: one row per channel-day with a clean session, no NULLs."""
+    return report_of_totals(credit_by_channel_day(credit), sessions, costs)
+
+
+def report_of_totals(attributed: DataFrame, sessions: DataFrame, costs: DataFrame) -> DataFrame:
+    """The report from credit that is already summed per channel and session date."""
     spend = session_spend(sessions, costs)
-    attributed = credit_by_channel_day(credit)
     return spend.join(attributed, ["channel_name", "event_date"], "left").select(
         "channel_name",
         F.col("event_date").alias("date"),
