@@ -122,7 +122,7 @@ def affected_report_dates(spark: SparkSession, folder: str, start=None, end=None
 
 def journey_length_profile(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs.of(spark, folder)
-    return journeys.journey_length_profile(journeys.journey_detail(i.sessions, i.conversions))
+    return journeys.journey_length_profile(journeys.documented_lengths(i.sessions, i.conversions))
 
 
 # ---------------------------------------------------------------- native credit
@@ -313,16 +313,17 @@ def journey_batches(spark: SparkSession, folder: str,
                     max_journeys: int = batching.DEFAULT_MAX_JOURNEYS,
                     max_sessions: int = batching.DEFAULT_MAX_SESSIONS) -> DataFrame:
     i = Inputs.of(spark, folder)
-    detail = journeys.journey_detail(i.sessions, i.conversions)
-    return batching.journey_batches(detail, max_journeys, max_sessions)
+    lengths = journeys.documented_lengths(i.sessions, i.conversions)
+    return batching.pack_journeys(lengths, max_journeys, max_sessions)
 
 
 def scoring_payloads(spark: SparkSession, folder: str,
                      max_journeys: int = batching.DEFAULT_MAX_JOURNEYS,
                      max_sessions: int = batching.DEFAULT_MAX_SESSIONS,
-                     conv_type_id: str = batching.DEFAULT_CONV_TYPE) -> DataFrame:
+                     conv_type_id: str = batching.DEFAULT_CONV_TYPE,
+                     redistribution_parameter: dict | None = None) -> DataFrame:
     i = Inputs.of(spark, folder)
     detail = journeys.journey_detail(i.sessions, i.conversions)
-    batches = batching.journey_batches(detail, max_journeys, max_sessions)
-    return batching.scoring_payloads(detail, batches, conv_type_id)
+    batches = batching.pack_journeys(journeys.documented_lengths(i.sessions, i.conversions), max_journeys, max_sessions)
+    return batching.scoring_payloads(detail, batches, conv_type_id, redistribution_parameter)
 

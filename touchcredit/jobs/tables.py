@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.jobs.inputs import Inputs
-from touchcredit.operators import journeys, reporting, scoring
+from touchcredit.operators import batching, journeys, remote, reporting, scoring
 from touchcredit.plans import runs
 from touchcredit.session import run_folder
 from touchcredit.sinks import steps
@@ -177,3 +177,38 @@ def next_chunk_journeys(spark: SparkSession, folder: str) -> DataFrame:
     return runs.next_chunk_journeys(i.raw.run_checkpoints, i.sessions, i.conversions)
 
 
+def late_session_recredit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored credit, mended where late or corrected sessions changed a journey."""
+    i = Inputs.of(spark, folder)
+    return runs.late_session_recredit(i.raw, open_store(spark, "recredit", i))
+
+
+# ---------------------------------------------------------------- external scoring
+
+
+def remote_scores(spark: SparkSession, folder: str, service=None, concurrency: int = 8) -> DataFrame:
+    """The scorer's raw reply to each documented journey, with the tries it took.
+
+    Without a ``service``, the folder's recorded replies answer.
+    """
+    i = Inputs.of(spark, folder)
+    store = TableStore(spark, run_folder(spark, "remote-scores"))
+    detail = journeys.journey_detail(i.sessions, i.conversions)
+    batches = batching.pack_journeys(journeys.documented_lengths(i.sessions, i.conversions), max_journeys=1)
+    payloads = batching.scoring_payloads(detail, batches)
+    return runs.ask_scorer(store, payloads, service or remote.Recordings(i.raw.scorer_recordings), concurrency)
+
+
+def remote_scoring_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored credit after scoring all documented journeys by recorded replies."""
+    i = Inputs.of(spark, folder)
+    store = open_store(spark, "remote", i, (ATTRIBUTION,))
+    return runs.remote_scoring_run(i.raw, store, remote.Recordings(i.raw.scorer_recordings), max_journeys=1)
+
+
+def daily_run_as_coded(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy daily job over recorded replies; returns the exported report."""
+    i = Inputs.of(spark, folder)
+    store = open_store(spark, "daily", i)
+    return runs.daily_run_as_coded(i.raw, store, remote.Recordings(i.raw.scorer_recordings), max_journeys=1,
+                                   snapshot_prefix=f"{store.root}/snapshots")

@@ -257,9 +257,15 @@ def journey_lengths(detail: DataFrame) -> DataFrame:
     return detail.groupBy("conv_id", "conv_date").agg(F.count(F.lit(1)).alias("n_sessions"))
 
 
-def journey_length_profile(detail: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def documented_lengths(sessions: DataFrame, conversions: DataFrame,
+                       split_rows: int = skew.DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """As :func:`journey_lengths`, counted without building the journeys."""
+    return journey_facts(sessions, conversions, split_rows).rows.where("order IS NOT NULL AND n > 0").select(
+        "order.conv_id", "order.conv_date", F.col("n").alias("n_sessions"))
+
+
+def journey_length_profile(lengths: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per conversion date: exact count and maximum, approximate p50/p90/p99 lengths."""
-    lengths = journey_lengths(detail)
     q = F.percentile_approx("n_sessions", [0.5, 0.9, 0.99], accuracy)
     return (
         lengths.groupBy("conv_date")

@@ -1,12 +1,14 @@
-"""Calling an external scoring service from the executors.
-
-Request bodies are posted from ``mapInPandas`` tasks: the payload table is
-split into ``concurrency`` partitions, which caps how many requests run at once
-against the service. The HTTP client is a plain callable (``transport``), so a
-test passes an in-process fake and a deployment passes its own client. Every
-reply is returned as a raw row (``batch_id, sent_at, http_status, body``); the
-caller writes these rows once and parses them from the stored copy, so a task
-retry never needs to resend a request to know what came back.
+"""Asking an external scoring service from the executors, and never the same question twice.
+
+Every try of a request is a row of a ledger: the digest of what was sent, the number
+of the try and the raw reply. A task's replies are stored as soon as the task ends,
+so a run that stops and starts again sends only requests without a final answer.
+Network errors, throttling (429) and server errors (5xx) are no final answers; such
+requests are sent again, in rounds.
+
+A service is anything with ``answers(requests, concurrency)``: :class:`ScorerClient`
+posts the bodies over HTTP with an injected ``transport``; :class:`Recordings`
+answers from a table of recorded replies.
 """
 
 from __future__ import annotations
@@ -20,9 +22,13 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 REPLY_SCHEMA = "batch_id bigint, sent_at timestamp_ntz, http_status int, body string"
+LEDGER_SCHEMA = f"request string, attempt int, {REPLY_SCHEMA}"
+LEDGER_COLUMNS = ("request", "attempt", "batch_id", "sent_at", "http_status", "body")
 
 # transport(url, body, headers, timeout) -> (http_status, reply_text)
 Transport = Callable[[str, str, dict, float], tuple[int, str]]
@@ -83,7 +89,70 @@ class ScorerClient:
             yield pd.DataFrame(out, columns=["batch_id", "sent_at", "http_status", "body"])
 
 
-def call_scorer(payloads: DataFrame, client: ScorerClient, concurrency: int = 8) -> DataFrame:
-    """One raw reply row per request body, posted from at most ``concurrency`` tasks."""
-    return payloads.select("batch_id", "conv_type_id", "body").repartition(
-        concurrency).mapInPandas(client, REPLY_SCHEMA)
+    def answers(self, requests: DataFrame, concurrency: int) -> DataFrame:
+        """One reply per request, posted from at most ``concurrency`` tasks."""
+        def post_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for sent in batches:
+                (got,) = self(iter([sent]))
+                yield got.assign(request=sent["request"].values, attempt=sent["attempt"].values)
+
+        return requests.repartition(concurrency).mapInPandas(post_all, f"{REPLY_SCHEMA}, request string, attempt int")
+
+
+class Recordings:
+    """Answers requests of one journey each from replies recorded per conversion and try.
+
+    ``recordings`` has ``conversion_id, attempt, http_status, body``. A try without a
+    recording gets no answer (status 0).
+    """
+
+    def __init__(self, recordings: DataFrame):
+        self.recordings = recordings
+
+    def answers(self, requests: DataFrame, concurrency: int) -> DataFrame:
+        of_journey = F.get_json_object("body", "$.customer_journeys[0].conversion_id")
+        known = self.recordings.select("conversion_id", "attempt", "http_status", F.col("body").alias("reply"))
+        return requests.withColumn("conversion_id", of_journey).join(known, ["conversion_id", "attempt"], "left").select(
+            "batch_id", F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz")).alias("sent_at"),
+            F.coalesce("http_status", F.lit(0)).alias("http_status"), F.coalesce("reply", F.lit("")).alias("body"),
+            "request", "attempt")
+
+
+class Ledger:
+    """All tries of all requests ever sent, in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def tries(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.folder)
+        except AnalysisException:  # nothing was sent yet
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+
+    def last_tries(self, requests: DataFrame) -> DataFrame:
+        """The requests with their last try, if any, and whether that is a final answer."""
+        last = self.tries().groupBy("request").agg(F.max(F.struct("attempt", "sent_at", "http_status", "body")).alias("last"))
+        status = F.col("last.http_status")
+        final = (status > 0) & (status < 500) & (status != 429)
+        return requests.join(last, "request", "left").withColumn("answered", F.coalesce(final, F.lit(False)))
+
+    def ask(self, payloads: DataFrame, service, concurrency: int = 8, rounds: int = 6) -> DataFrame:
+        """One row per request body with its last raw reply.
+
+        ``payloads`` must be stored rows, so that each round sees the same bodies. Returns
+        ``batch_id, sent_at, http_status, body, attempts, answered``. A request that had
+        no final answer after ``rounds`` more tries has ``answered`` false; the next run asks again.
+        """
+        requests = payloads.select("batch_id", "conv_type_id", "body",
+                                   F.sha2(F.concat_ws("\n", "conv_type_id", "body"), 256).alias("request"))
+        for _ in range(rounds):
+            waiting = self.last_tries(requests).filter("NOT answered").select(
+                *requests.columns, (F.coalesce("last.attempt", F.lit(0)) + 1).alias("attempt"))
+            if waiting.isEmpty():
+                break
+            # This way of committing keeps the files of tasks that ended, also when the job fails later.
+            (service.answers(waiting, concurrency).select(*LEDGER_COLUMNS).write.mode("append")
+             .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(self.folder))
+        return self.last_tries(requests).select(
+            "batch_id", "last.sent_at", "last.http_status", "last.body", F.col("last.attempt").alias("attempts"), "answered")

@@ -33,6 +33,25 @@ def activity_bounds(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     return both.agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
 
 
+def _bound(i: F.Column, t: F.Column, n: F.Column | int) -> F.Column:
+    """round(i * t / n) in integers; quotient and remainder of t / n keep the products small."""
+    n = F.lit(n).cast("bigint") if isinstance(n, int) else n
+    div = lambda a, b: F.call_function("div", a, b)
+    return i * div(t, n) + div(2 * i * (t % n) + n, 2 * n)
+
+
+def chunk_number(start, end, chunks: int) -> F.Column:
+    """The half-open chunk (the last one closed) of a span that holds ``ts``, a time inside the span."""
+    t = F.timestamp_diff("MICROSECOND", ntz(start), ntz(end)).cast("bigint")
+    passed = F.timestamp_diff("MICROSECOND", ntz(start), F.col("ts")).cast("bigint")
+    # The bounds are rounded, so the quotient can be off by one.
+    near = F.struct(t.alias("t"), passed.alias("at"), F.floor(passed.cast("double") * chunks / F.greatest(t, F.lit(1))).cast("bigint").alias("i"))
+    exact = lambda s: s["i"] + F.when(_bound(s["i"] + 1, s["t"], chunks) <= s["at"], 1).when(
+        _bound(s["i"], s["t"], chunks) > s["at"], -1).otherwise(0)
+    number = F.get(F.transform(F.array(near), exact), F.lit(0))
+    return F.least(F.greatest(number, F.lit(0)), F.lit(chunks - 1)).cast("int")
+
+
 def _chunks(bounds: DataFrame, hours: int, at_least_one: bool) -> DataFrame:
     if hours <= 0:
         raise ValueError("hours must be positive")
@@ -46,16 +65,12 @@ def _chunks(bounds: DataFrame, hours: int, at_least_one: bool) -> DataFrame:
     per = spans.select("start_ts", "_t", "_n",
                        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1)).alias("_i"))
 
-    def offset(i: str) -> F.Column:
-        # round(i * T / n) in integers; quotient and remainder of T / n keep the products small.
-        # A span without chunks may be evaluated before it is filtered out, so n counts as 1 there.
-        n = "greatest(_n, 1)"
-        return F.expr(f"{i} * (_t div {n}) + (2 * {i} * (_t % {n}) + {n}) div (2 * {n})")
-
+    # A span without chunks may be evaluated before it is filtered out, so n counts as 1 there.
+    n = F.greatest("_n", F.lit(1))
     return per.select(
         F.col("_i").cast("int").alias("chunk_id"),
-        F.timestamp_add("MICROSECOND", offset("_i"), F.col("start_ts")).alias("start_ts"),
-        F.timestamp_add("MICROSECOND", offset("(_i + 1)"), F.col("start_ts")).alias("end_ts"),
+        F.timestamp_add("MICROSECOND", _bound(F.col("_i"), F.col("_t"), n), F.col("start_ts")).alias("start_ts"),
+        F.timestamp_add("MICROSECOND", _bound(F.col("_i") + 1, F.col("_t"), n), F.col("start_ts")).alias("end_ts"),
         (F.col("_i") == F.col("_n") - 1).alias("closed_end"),
     )
 

@@ -3,26 +3,26 @@
 A run cleans its inputs, writes the clean tables once and reads them back (so
 the later steps neither recompute the cleaning nor depend on the raw files'
 lineage), builds documented journeys, credits them natively, stores the credit,
-refreshes the report dates the credit touches, exports the report and finally
-records its checkpoint. The checkpoint is written last, so a run stopped at any
-point is simply run again: every table step replaces whole conversions or
-whole report dates and gives the same tables the second time.
+refreshes the report dates the credit touches, records its checkpoint and exports
+the report. Credit, report and checkpoint are published together: a run that stops
+at any point leaves all tables as they were and is simply run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
 from touchcredit.functions.timestamps import ntz
-from touchcredit.operators import batching, cleaning, journeys, remote, reporting, scoring
+from touchcredit.operators import batching, cleaning, journeys, remote, reporting, responses, scoring
+from touchcredit.operators.timeline import timeline
 from touchcredit.plans import chunks as chunking
+from touchcredit.plans.intake import CleanTables, take_in
 from touchcredit.sinks import steps
-from touchcredit.sinks.store import (ATTRIBUTION, REPLIES, REPORT, RUNS, TableStore, attribution_rows,
+from touchcredit.sinks.store import (ATTRIBUTION, REPLIES, REPORT, RUNS, UNSCORED, TableStore, attribution_rows,
                                      report_rows)
 from touchcredit.sources.tables import RawTables
 
@@ -33,13 +33,6 @@ CLEAN_LAYOUT = {
 }
 
 
-@dataclass
-class CleanTables:
-    sessions: DataFrame
-    conversions: DataFrame
-    costs: DataFrame
-
-
 CHECKS = {
     "sessions": (cleaning.check_sessions, cleaning.SESSION_COLUMNS, True),
     "conversions": (cleaning.check_conversions, cleaning.CONVERSION_COLUMNS, True),
@@ -115,8 +108,9 @@ def attribution_run(raw: RawTables, store: TableStore, start=None, end=None,
     in_range = clean.conversions.where(journeys.in_range("ts", start, end))
     credit = scoring.native_attribution(_scored(clean, in_range, weights))
     staged_credit = store.staged(credit, "credit")
-    steps.add_credit(store, staged_credit, clean.conversions, in_range.select("conv_id"))
-    steps.refresh_report_dates(store, _report_for_dates(attribution_rows(store), clean, None))
+    with store.together():
+        steps.add_credit(store, staged_credit, clean.conversions, in_range.select("conv_id"))
+        steps.refresh_report_dates(store, _report_for_dates(attribution_rows(store), clean, None))
     report = report_rows(store)
     export_path = export_path or f"{store.root}/export/channel_reporting.csv"
     steps.export_csv(report, export_path)
@@ -145,57 +139,83 @@ def _mark(store: TableStore, clean: CleanTables) -> dt.datetime | None:
 
 def _credit_window(store: TableStore, clean: CleanTables, scored: DataFrame,
                    credited: DataFrame, new_session_dates: DataFrame | None) -> None:
-    """Store the credit of ``credited`` conversions and refresh the report dates it touches.
-
-    The report is computed from the credit as it will be, and only then are both
-    tables changed, so a computation that fails changes neither.
-    """
-    credit = scoring.native_attribution(scored)
-    dates = journeys.affected_report_dates(scored).select("date")
+    """Store the credit of ``credited`` conversions and refresh the report dates it touches, both or neither."""
+    dates = scored.select(F.col("event_date").alias("date"))
     if new_session_dates is not None:
         dates = dates.unionByName(new_session_dates)
-    after = attribution_rows(store).join(credited, "conv_id", "left_anti").unionByName(credit)
-    report = store.staged(_report_for_dates(after, clean, dates.distinct()), REPORT)
-    steps.add_credit(store, credit, clean.conversions, credited)
-    steps.refresh_report_dates(store, report)
+    with store.together():
+        steps.add_credit(store, scoring.native_attribution(scored), clean.conversions, credited)
+        steps.refresh_report_dates(store, _report_for_dates(attribution_rows(store), clean, dates.distinct()))
 
 
 def incremental_run(raw: RawTables, store: TableStore, weights=scoring.DEFAULT_WEIGHTS
                     ) -> DataFrame:
     """Credit every clean conversion at or after the last mark; returns the rows it stores.
 
+    Only raw files that the store has not taken in before are read and cleaned.
     Journeys keep their full history (they are not cut at the mark). Report
     dates touched by those journeys, and dates of sessions after the mark, are
-    recomputed. The new mark, the latest clean activity but
-    never before the old mark, is recorded last.
+    recomputed. The new mark is the latest clean activity, but never before the old
+    mark. Clean rows, credit, report and mark are published together.
     """
-    for name in (ATTRIBUTION, REPORT, RUNS):
-        store.create(name)
-    clean = ingest(raw, f"{store.root}/clean")
-    mark = _mark(store, clean)
-    bounds = chunking.activity_bounds(clean.sessions, clean.conversions).first()
-    if mark is None or bounds.end_ts is None:
-        return store.spark.createDataFrame([], schemas.ATTRIBUTION)
-    pending = clean.conversions.where(F.col("ts") >= ntz(mark))
-    scored = store.staged(_scored(clean, pending, weights), "scored")
-    new_dates = clean.sessions.where(F.col("ts") >= ntz(mark)).select(
-        F.col("event_date").alias("date"))
-    _credit_window(store, clean, scored, pending.select("conv_id"), new_dates)
-    _record_run(store, max(mark, bounds.end_ts))
+    with store.together():
+        for name in (ATTRIBUTION, REPORT, RUNS):
+            store.create(name)
+        clean = take_in(raw, store)
+        mark = _mark(store, clean)
+        bounds = chunking.activity_bounds(clean.sessions, clean.conversions).first()
+        if mark is None or bounds.end_ts is None:
+            return store.spark.createDataFrame([], schemas.ATTRIBUTION)
+        pending = clean.conversions.where(F.col("ts") >= ntz(mark))
+        scored = store.staged(_scored(clean, pending, weights), "scored")
+        new_dates = clean.sessions.where(F.col("ts") >= ntz(mark)).select(
+            F.col("event_date").alias("date"))
+        _credit_window(store, clean, scored, pending.select("conv_id"), new_dates)
+        _record_run(store, max(mark, bounds.end_ts))
     return scoring.native_attribution(scored)
 
 
-def _chunk_of(df: DataFrame, grid: DataFrame) -> DataFrame:
-    """``df`` rows with the ``chunk_id`` whose span holds their ``ts`` (half-open, last closed).
+def stale_conversions(sessions: DataFrame, conversions: DataFrame, attribution: DataFrame) -> DataFrame:
+    """``conv_id`` of conversions whose stored sessions are not exactly those of their journey.
 
-    The grid has one row per chunk of the backlog, so it is broadcast; the
-    match is a range condition, evaluated against that small list only.
+    Both sets are compared by their size and two digests that don't depend on the
+    order, so neither is built.
     """
-    g = F.broadcast(grid.select("chunk_id", F.col("start_ts").alias("_a"),
-                                F.col("end_ts").alias("_b"), F.col("closed_end").alias("_c")))
-    inside = (F.col("ts") >= F.col("_a")) & (
-        (F.col("ts") < F.col("_b")) | (F.col("_c") & (F.col("ts") == F.col("_b"))))
-    return df.join(g, inside, "inner").drop("_a", "_b", "_c")
+    digests = {"a": F.xxhash64("session_id"), "b": F.xxhash64("session_id", F.lit("b"))}
+    of_session = lambda d: F.when(F.col("is_session") == 1, d)
+    rows = timeline(sessions, conversions).running(
+        n=("sum", "is_session"), **{k: ("xor", of_session(d)) for k, d in digests.items()}).rows
+    true = rows.where("order IS NOT NULL").select("order.conv_id", "n", *digests)
+    stored = attribution.groupBy("conv_id").agg(
+        F.count(F.lit(1)).alias("_n"), *(F.bit_xor(d).alias(f"_{k}") for k, d in digests.items()))
+    same = [F.col(c) == F.coalesce(f"_{c}", F.lit(0)) for c in ("n", *digests)]
+    return true.join(stored, "conv_id", "left").where(~(same[0] & same[1] & same[2])).select("conv_id")
+
+
+def late_session_recredit(raw: RawTables, store: TableStore, weights=scoring.DEFAULT_WEIGHTS) -> DataFrame:
+    """Credit conversions before the mark afresh where late or corrected sessions changed their journey.
+
+    Report dates on which credit changed are recomputed; the mark stays. Returns the
+    attribution table afterwards. A second run finds nothing to do.
+    """
+    with store.together():
+        for name in (ATTRIBUTION, REPORT, RUNS):
+            store.create(name)
+        clean = take_in(raw, store)
+        mark = _mark(store, clean)
+        if mark is None:
+            return attribution_rows(store)
+        done = clean.conversions.where(F.col("ts") < ntz(mark))
+        stale = store.staged(stale_conversions(clean.sessions, done, attribution_rows(store)), "stale")
+        if not stale.isEmpty():
+            of_stale = clean.conversions.join(stale, "conv_id", "left_semi")
+            credit = store.staged(scoring.native_attribution(_scored(clean, of_stale, weights)), "credit")
+            before = attribution_rows(store).join(stale, "conv_id", "left_semi")
+            changed = before.exceptAll(credit).unionByName(credit.exceptAll(before)).select("session_id").distinct()
+            dates = clean.sessions.join(changed, "session_id", "left_semi").select(F.col("event_date").alias("date"))
+            steps.add_credit(store, credit, clean.conversions, stale)
+            steps.refresh_report_dates(store, _report_for_dates(attribution_rows(store), clean, dates))
+    return attribution_rows(store)
 
 
 def _reports_after_chunks(clean: CleanTables, base: DataFrame, scored: DataFrame,
@@ -205,28 +225,20 @@ def _reports_after_chunks(clean: CleanTables, base: DataFrame, scored: DataFrame
     After chunk ``k`` a date's credit is the credit kept from before the backlog
     plus that of chunks ``0..k``. Credit is first summed per (chunk, channel,
     date), a table of channel-days times chunks, so the per-target sums over
-    earlier chunks run on small inputs. Returns report rows with ``chunk_id``.
+    earlier chunks run on small inputs. A chunk's credit only lands on dates that it
+    refreshes. Returns report rows with ``chunk_id``.
     """
     base_credit = reporting.credit_by_channel_day(
         reporting.attribution_with_sessions(base, clean.conversions, clean.sessions))
     per_chunk = scored.groupBy("chunk_id", "channel_name", "event_date").agg(
         F.sum("ihc").alias("c_ihc"), F.sum(F.col("ihc") * F.col("revenue")).alias("c_rev"))
     spend = reporting.session_spend(clean.sessions, clean.costs)
-    rows = targets.join(spend, "event_date").join(base_credit, ["channel_name", "event_date"], "left")
-    t = rows.alias("t")
-    p = per_chunk.alias("p")
-    joined = t.join(p, (F.col("t.channel_name") == F.col("p.channel_name"))
-                    & (F.col("t.event_date") == F.col("p.event_date"))
-                    & (F.col("p.chunk_id") <= F.col("t.chunk_id")), "left")
-    summed = joined.groupBy("t.chunk_id", "t.channel_name", "t.event_date").agg(
-        F.first("t.cost").alias("cost"),
-        (F.coalesce(F.first("t.ihc"), F.lit(0.0)) + F.coalesce(F.sum("p.c_ihc"), F.lit(0.0)))
-        .alias("ihc"),
-        (F.coalesce(F.first("t.ihc_revenue"), F.lit(0.0)) + F.coalesce(F.sum("p.c_rev"), F.lit(0.0)))
-        .alias("ihc_revenue"),
-    )
-    return summed.select("chunk_id", "channel_name", F.col("event_date").alias("date"), "cost",
-                         "ihc", "ihc_revenue")
+    key = ["channel_name", "event_date"]
+    rows = targets.join(spend, "event_date").join(base_credit, key, "left").join(per_chunk, ["chunk_id", *key], "left")
+    so_far = Window.partitionBy(*key).orderBy("chunk_id").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda base, new: (F.coalesce(base, F.lit(0.0)) + F.coalesce(F.sum(new).over(so_far), F.lit(0.0))).alias(base)
+    return rows.select("chunk_id", "channel_name", F.col("event_date").alias("date"), "cost",
+                       total("ihc", "c_ihc"), total("ihc_revenue", "c_rev"))
 
 
 def backlog_catch_up(raw: RawTables, store: TableStore, hours: int = 12,
@@ -238,11 +250,10 @@ def backlog_catch_up(raw: RawTables, store: TableStore, hours: int = 12,
     the latest clean activity). All distributed work is done up front in a few
     jobs: journeys of every pending conversion are built, scored, checked and
     staged with their chunk, and the report dates each chunk touches are
-    listed. Stored credit of the pending conversions is then removed, and each
-    chunk in order appends its rows, refreshes its report dates and records its
-    end as the new mark. After a stop, a rerun starts from the last recorded
-    mark and first removes whatever an unfinished chunk appended.
-    Returns one row per processed chunk.
+    listed, and the rows of all chunks are written. Stored credit of the pending
+    conversions is then removed, and each chunk in order publishes its credit, its
+    report dates and its end as the new mark, all together. After a stop, a rerun
+    starts from the last published mark. Returns one row per processed chunk.
     """
     for name in (ATTRIBUTION, REPORT, RUNS):
         store.create(name)
@@ -259,8 +270,15 @@ def backlog_catch_up(raw: RawTables, store: TableStore, hours: int = 12,
         grid_rows = grid_rows[:max_chunks]
     if not grid_rows:
         return spark.createDataFrame([], schema)
-    grid = spark.createDataFrame(grid_rows)
-    pending = _chunk_of(clean.conversions.where(F.col("ts") >= ntz(mark)), grid)
+    chunks = chunking.time_chunks(chunking.span(spark, mark, bounds.end_ts), hours).count()
+    last = grid_rows[-1].chunk_id
+
+    def in_chunks(df: DataFrame) -> DataFrame:
+        numbered = df.where(F.col("ts") >= ntz(mark)).withColumn(
+            "chunk_id", chunking.chunk_number(mark, bounds.end_ts, chunks))
+        return numbered.where(F.col("chunk_id") <= last)
+
+    pending = in_chunks(clean.conversions)
     credited_ids = pending.select("conv_id", "chunk_id")
     scored = store.staged(
         _scored(clean, pending, weights).join(credited_ids, "conv_id"), "scored")
@@ -270,14 +288,15 @@ def backlog_catch_up(raw: RawTables, store: TableStore, hours: int = 12,
 
     sessions = clean.sessions.select("session_id", "event_date")
     old_days = attribution_rows(store).join(credited_ids, "conv_id").join(sessions, "session_id")
-    new_days = _chunk_of(clean.sessions.where(F.col("ts") >= ntz(mark)), grid)
+    new_days = in_chunks(clean.sessions)
     targets = (scored.select("chunk_id", "event_date")
                .unionByName(old_days.select("chunk_id", "event_date"))
                .unionByName(new_days.select("chunk_id", "event_date"))
                .distinct())
     base = attribution_rows(store).join(credited_ids, "conv_id", "left_anti")
-    report_after = store.staged(
-        _reports_after_chunks(clean, base, scored, targets), "chunk_reports")
+    reports = store.write_pieces(REPORT, _reports_after_chunks(clean, base, scored, targets), "chunk_id")
+    credits = store.write_pieces(ATTRIBUTION, credit, "chunk_id")
+    store.check(ATTRIBUTION, [f for folders in credits.values() for f in folders])
     counts = {r.chunk_id: (r.n_conv, r.n_rows) for r in credit.groupBy("chunk_id").agg(
         F.count_distinct("conv_id").alias("n_conv"), F.count(F.lit(1)).alias("n_rows")).collect()}
 
@@ -286,9 +305,10 @@ def backlog_catch_up(raw: RawTables, store: TableStore, hours: int = 12,
     run_id = _next_run_id(store)
     done = []
     for c in grid_rows:
-        store.append(ATTRIBUTION, credit.where(F.col("chunk_id") == c.chunk_id))
-        steps.refresh_report_dates(store, report_after.where(F.col("chunk_id") == c.chunk_id))
-        _record_run(store, c.end_ts, run_id=run_id)
+        with store.together():
+            store.add_folders(ATTRIBUTION, credits.get(str(c.chunk_id), []))
+            store.put_folders(REPORT, reports.get(str(c.chunk_id), []))
+            _record_run(store, c.end_ts, run_id=run_id)
         run_id += 1
         n_conv, n_rows = counts.get(c.chunk_id, (0, 0))
         done.append((c.chunk_id, c.start_ts, c.end_ts, n_conv, n_rows))
@@ -310,23 +330,31 @@ def next_chunk_journeys(runs: DataFrame, clean_sessions: DataFrame, clean_conver
                                                grid[0].start_ts, grid[0].end_ts)
 
 
-def _post_and_store(store: TableStore, payloads: DataFrame, client: remote.ScorerClient,
-                    concurrency: int) -> DataFrame:
-    """Post the request bodies and append every raw reply to the replies table, once.
+def scoring_ledger(store: TableStore) -> remote.Ledger:
+    return remote.Ledger(store.spark, f"{store.root}/scoring_ledger")
+
+
+def ask_scorer(store: TableStore, payloads: DataFrame, service, concurrency: int) -> DataFrame:
+    """The last raw reply to each request body, with ``attempts`` and ``answered``.
 
     The bodies are staged first, so a retried task sends exactly the body that
-    was built. Later steps parse the stored replies, never the live call.
-    Returns the replies of this call, read back from storage.
+    was built; what the store's ledger has an answer for is not sent again.
     """
+    return store.staged(scoring_ledger(store).ask(store.staged(payloads, "payloads"), service, concurrency), "replies")
+
+
+def _keep_replies(store: TableStore, replies: DataFrame) -> DataFrame:
+    """Store every reply, and list the requests that no usable reply came for."""
+    got = replies.where("attempts IS NOT NULL").select(*store.schema(REPLIES).fieldNames())
     store.create(REPLIES)
-    fixed = store.staged(payloads, "payloads")
-    replies = remote.call_scorer(fixed, client, concurrency)
-    staged = store.staged(replies, "replies")
-    store.append(REPLIES, staged)
-    return staged
+    store.append(REPLIES, got.join(store.read(REPLIES).select("batch_id", "sent_at"), ["batch_id", "sent_at"], "left_anti"))
+    status = responses.scoring_status(responses.parse_replies(got))
+    unusable = replies.join(status, "batch_id", "left").where("outcome = 'failed' OR outcome IS NULL")
+    store.overwrite(UNSCORED, unusable.select(*store.schema(UNSCORED).fieldNames()))
+    return got
 
 
-def remote_scoring_run(raw: RawTables, store: TableStore, client: remote.ScorerClient,
+def remote_scoring_run(raw: RawTables, store: TableStore, service,
                        max_journeys: int = batching.DEFAULT_MAX_JOURNEYS,
                        max_sessions: int = batching.DEFAULT_MAX_SESSIONS,
                        conv_type_id: str = batching.DEFAULT_CONV_TYPE,
@@ -335,33 +363,40 @@ def remote_scoring_run(raw: RawTables, store: TableStore, client: remote.ScorerC
 
     Journeys are packed into requests under the service limits, every raw reply
     is kept, and usable scores replace the stored credit of their conversions.
+    Requests without a usable reply are listed in ``unscored_requests``; a later
+    run sends those again that were never answered, and no others.
     Returns the attribution table afterwards.
     """
     store.create(ATTRIBUTION)
     clean = ingest(raw, f"{store.root}/clean")
     conv = clean.conversions.where(journeys.in_range("ts", start, end))
-    detail = journeys.journey_detail(clean.sessions, conv)
+    detail = store.staged(journeys.journey_detail(clean.sessions, conv), "journeys")
     batches = batching.journey_batches(detail, max_journeys, max_sessions)
     payloads = batching.scoring_payloads(detail, batches, conv_type_id)
-    replies = _post_and_store(store, payloads, client, concurrency)
-    steps.load_reply_scores(store, replies, clean.conversions)
+    replies = ask_scorer(store, payloads, service, concurrency)
+    with store.together():
+        got = _keep_replies(store, replies)
+        steps.load_reply_scores(store, got, clean.conversions, detail.select("conv_id", "session_id"))
     return attribution_rows(store)
 
 
-def daily_run_as_coded(raw: RawTables, store: TableStore, client: remote.ScorerClient,
+def daily_run_as_coded(raw: RawTables, store: TableStore, service,
                        hours: int = 12, concurrency: int = 8,
                        max_journeys: int = batching.DEFAULT_MAX_JOURNEYS,
                        max_sessions: int = batching.DEFAULT_MAX_SESSIONS,
+                       most_unscored: float = 0.2,
                        export_path: str | None = None, snapshot_prefix: str | None = None,
                        stamp: dt.datetime | None = None) -> DataFrame:
     """The legacy daily job: next session-time chunk, remote scores, replace, insert, export.
 
     Journeys of the first as-coded chunk after the mark are posted (packed per
     conversion under the service limits rather than as one unbounded request).
-    The attribution table is replaced by this run's usable scores only after
-    they are validated, report rows are added for channel-days not reported
-    yet, the report is exported and published, and the chunk's end is recorded
-    as the new mark last. With no chunk pending, nothing changes.
+    This run's usable scores take the place of the attribution table, report rows
+    are added for channel-days not reported yet, and the chunk's end becomes the new
+    mark, all at once; then the report is exported and published. If more than
+    ``most_unscored`` of the requests have no usable reply, the run fails before that
+    and changes nothing; the next one sends only what was never answered. Below that share,
+    they are listed in ``unscored_requests``. With no chunk pending, nothing changes.
     Returns the exported report.
     """
     for name in (ATTRIBUTION, REPORT, RUNS):
@@ -372,29 +407,24 @@ def daily_run_as_coded(raw: RawTables, store: TableStore, client: remote.ScorerC
     end = chunking.session_time_bounds(clean.sessions).first().end_ts
     grid = [] if mark is None or end is None else chunking.time_chunks_as_coded(
         chunking.span(spark, mark, end), hours).where("chunk_id = 0").collect()
-    export_path = export_path or f"{store.root}/export/channel_reporting.csv"
-    if not grid:
-        steps.export_csv(report_rows(store), export_path)
-        return steps.read_export(spark, export_path)
-    a, b = grid[0].start_ts, grid[0].end_ts
-    detail = journeys.as_coded_detail(clean.sessions, clean.conversions, a, b)
-    batches = batching.journey_batches(detail, max_journeys, max_sessions)
-    payloads = batching.scoring_payloads(detail, batches, with_impression=False)
-    replies = _post_and_store(store, payloads, client, concurrency)
-    parsed = steps.responses.parse_replies(replies)
-    usable = parsed.where(F.col("reply.statusCode").isin(*steps.responses.USABLE_CODES))
-    if usable.isEmpty() or usable.count() < batches.select("batch_id").distinct().count():
-        raise steps.NoUsableReply("the scorer left a request without a usable reply; the mark stays")
-    rows = steps.responses.score_rows(usable).select(
-        F.col("conversion_id").alias("conv_id"), "session_id", "ihc")
-    store.overwrite(ATTRIBUTION, steps.dated(store.staged(rows, "scores"), clean.conversions))
-    computed = reporting.channel_report_as_coded(reporting.attribution_with_costs(
-        attribution_rows(store), clean.conversions, clean.sessions, clean.costs))
-    steps.insert_report_rows(store, computed)
+    if grid:
+        a, b = grid[0].start_ts, grid[0].end_ts
+        detail = store.staged(journeys.as_coded_detail(clean.sessions, clean.conversions, a, b), "journeys")
+        batches = batching.journey_batches(detail, max_journeys, max_sessions)
+        replies = ask_scorer(store, batching.scoring_payloads(detail, batches, with_impression=False), service, concurrency)
+        with store.together():
+            parsed = responses.parse_replies(_keep_replies(store, replies))
+            asked, unscored = replies.count(), store.read(UNSCORED).count()
+            if unscored > most_unscored * asked:
+                raise steps.NoUsableReply(f"{unscored} of {asked} requests have no usable reply; the mark stays")
+            rows = responses.score_rows(parsed).select(F.col("conversion_id").alias("conv_id"), "session_id", "ihc")
+            store.overwrite(ATTRIBUTION, steps.dated(rows, clean.conversions))
+            steps.insert_report_rows(store, reporting.channel_report_as_coded(reporting.attribution_with_costs(
+                attribution_rows(store), clean.conversions, clean.sessions, clean.costs)))
+            _record_run(store, b)
     report = report_rows(store)
+    export_path = export_path or f"{store.root}/export/channel_reporting.csv"
     steps.export_csv(report, export_path)
-    if snapshot_prefix:
+    if snapshot_prefix and grid:
         steps.publish_snapshot(report, snapshot_prefix, stamp or _now())
-    _record_run(store, b)
     return steps.read_export(spark, export_path)
-

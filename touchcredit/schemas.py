@@ -92,6 +92,15 @@ SCORER_REPLY = T.StructType(
     ]
 )
 
+# Recorded answers of the scorer, one journey per request.
+SCORER_RECORDINGS = _struct(("conversion_id", S), ("attempt", I), ("http_status", I), ("body", S))
+
+# Requests that a scoring run could not turn into credit.
+UNSCORED_REQUESTS = _struct(("batch_id", L), ("attempts", I), ("http_status", I), ("status_code", I), ("answered", T.BooleanType()))
+
+# Raw files that a store has taken in.
+FILES_READ = _struct(("table_name", S), ("path", S), ("changed", S), ("length", L))
+
 RAW_TABLES = {
     "session_sources": SESSION_SOURCES,
     "conversions": CONVERSIONS,
@@ -100,6 +109,7 @@ RAW_TABLES = {
     "channel_reporting": CHANNEL_REPORTING_STORED,
     "scoring_responses": SCORING_RESPONSES,
     "run_checkpoints": RUN_CHECKPOINTS,
+    "scorer_recordings": SCORER_RECORDINGS,
 }
 
 # Declared keys of the five attribution tables, in key order.

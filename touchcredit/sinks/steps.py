@@ -136,9 +136,13 @@ def replace_with_latest_reply(store: TableStore, replies: DataFrame,
     store.overwrite(ATTRIBUTION, dated(rows, conversions))
 
 
-def load_reply_scores(store: TableStore, replies: DataFrame, conversions: DataFrame) -> None:
+def load_reply_scores(store: TableStore, replies: DataFrame, conversions: DataFrame,
+                      sent: DataFrame | None = None) -> None:
     """Merge usable reply scores per conversion: the latest reply's rows replace stored ones.
 
+    With ``sent`` (``conv_id, session_id``), only scores of those journey rows count:
+    a scorer may name other sessions of the buyer, too.
+
     All replies are parsed and classified first (status and error rows are
     recorded); the attribution table changes only after that.
     """
@@ -146,6 +150,8 @@ def load_reply_scores(store: TableStore, replies: DataFrame, conversions: DataFr
     record_reply_outcomes(store, parsed)
     scores = responses.score_rows(parsed)
     candidates = responses.latest_scores_per_conversion(scores)
+    if sent is not None:
+        candidates = candidates.join(sent, ["conv_id", "session_id"], "left_semi")
     _replace_conversions(store, candidates, conversions)
 
 

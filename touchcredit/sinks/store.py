@@ -32,6 +32,14 @@ ATTRIBUTION = "attribution_customer_journey"
 REPORT = "channel_reporting"
 RUNS = "run_checkpoints"
 REPLIES = "scoring_responses"
+UNSCORED = "unscored_requests"
+
+# Valid raw rows seen so far, the keys among them with several versions, and the files they came from.
+VERSIONS = {"sessions": "session_versions", "conversions": "conversion_versions", "costs": "cost_versions"}
+CONFLICTS = {"sessions": "conflicting_sessions", "conversions": "conflicting_conversions", "costs": "conflicting_costs"}
+FILES = "files_read"
+
+_TS = T.StructField("ts", schemas.TS)
 
 LAYOUT = {
     ATTRIBUTION: (
@@ -41,6 +49,14 @@ LAYOUT = {
     REPORT: (schemas.CHANNEL_REPORTING, ("date",)),
     RUNS: (schemas.RUN_CHECKPOINTS, ()),
     REPLIES: (schemas.SCORING_RESPONSES, ()),
+    UNSCORED: (schemas.UNSCORED_REQUESTS, ()),
+    VERSIONS["sessions"]: (T.StructType([*schemas.SESSION_SOURCES.fields, _TS]), ("event_date",)),
+    VERSIONS["conversions"]: (T.StructType([*schemas.CONVERSIONS.fields, _TS]), ("conv_date",)),
+    VERSIONS["costs"]: (schemas.SESSION_COSTS, ()),
+    CONFLICTS["sessions"]: (T.StructType([T.StructField("session_id", schemas.S)]), ()),
+    CONFLICTS["conversions"]: (T.StructType([T.StructField("conv_id", schemas.S)]), ()),
+    CONFLICTS["costs"]: (T.StructType([T.StructField("session_id", schemas.S)]), ()),
+    FILES: (schemas.FILES_READ, ()),
 }
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -166,25 +182,25 @@ class TableStore:
                                              "key": list(schemas.TABLE_KEYS.get(name, ()))}
         return True
 
-    def write(self, name: str, df: DataFrame, piece: str | None = None) -> list[str]:
-        """Write rows as folders of a new version, which no reader sees yet.
-
-        With ``piece``, a column, the rows of each of its values get a version of their own, whose
-        name ends with the value.
-        """
-        version, base = uuid.uuid4().hex[:12], f"{self.root}/{name}"
-        columns, parts = self.schema(name).fieldNames(), self.partitioning(name)
-        if piece is None:
-            out = df.select(*columns).write
-            (out.partitionBy(*parts) if parts else out).parquet(f"{base}/version=r{version}")
-            versions = [f"version=r{version}"]
-        else:
-            named = df.select(*columns, F.concat(F.lit(f"r{version}-"), F.col(piece).cast("string")).alias("version"))
-            named.write.mode("append").partitionBy("version", *parts).parquet(base)
-            versions = [v for v in self._folders_in(base) if v.startswith(f"version=r{version}-")]
-        if not parts:
-            return versions
-        return [f"{v}/{f}" for v in versions for f in self._folders_in(f"{base}/{v}") if "=" in f]
+    def write(self, name: str, df: DataFrame) -> list[str]:
+        """Write rows as folders of a new version, which no reader sees yet."""
+        version, parts = f"version=r{uuid.uuid4().hex[:12]}", self.partitioning(name)
+        out = df.select(*self.schema(name).fieldNames()).write
+        (out.partitionBy(*parts) if parts else out).parquet(f"{self.root}/{name}/{version}")
+        return self._written(name, version)
+
+    def _written(self, name: str, version: str) -> list[str]:
+        if not self.partitioning(name):
+            return [version]
+        return [f"{version}/{f}" for f in self._folders_in(f"{self.root}/{name}/{version}") if "=" in f]
+
+    def write_pieces(self, name: str, df: DataFrame, piece: str) -> dict[str, list[str]]:
+        """Write rows in one job, with a version of its own for each value of the column ``piece``."""
+        start, base = f"r{uuid.uuid4().hex[:12]}-", f"{self.root}/{name}"
+        named = df.select(*self.schema(name).fieldNames(), F.concat(F.lit(start), F.col(piece).cast("string")).alias("version"))
+        named.write.mode("append").partitionBy("version", *self.partitioning(name)).parquet(base)
+        return {v.removeprefix(f"version={start}"): self._written(name, v) for v in self._folders_in(base)
+                if v.startswith(f"version={start}")}
 
     def check(self, name: str, new: list[str], kept: list[str] = ()) -> None:
         """Raise :class:`ConstraintViolation` unless ``new`` folders fit the table's constraints.

@@ -30,6 +30,12 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return reader.format(fmt).load(path)
 
 
+def read_files(spark: SparkSession, paths: list[str], name: str, fmt: str = "parquet") -> DataFrame:
+    """Some files of a raw table, with its declared schema."""
+    reader = spark.read.schema(schemas.RAW_TABLES[name]).option("mode", "FAILFAST")
+    return (reader.option("header", True) if fmt == "csv" else reader).format(fmt).load(paths)
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The raw inputs of a run, read lazily from one folder."""
@@ -66,6 +72,10 @@ class RawTables:
     def scoring_responses(self) -> DataFrame:
         return self._read("scoring_responses")
 
+    @property
+    def scorer_recordings(self) -> DataFrame:
+        return self._read("scorer_recordings")
+
     @property
     def run_checkpoints(self) -> DataFrame:
         return self._read("run_checkpoints")
