@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from touchcredit import schemas
-from touchcredit.operators import remote, responses
+from touchcredit.jobs import analysis, tables
+from touchcredit.operators import batching, journeys, remote, responses
 from touchcredit.plans import runs
 from touchcredit.session import run_folder
 from touchcredit.sinks import steps
@@ -115,3 +117,65 @@ def test_daily_run_as_coded_replaces_credit_and_advances_the_mark(spark):
     assert store.read("run_checkpoints").count() == before + 1
     sums = store.read("attribution_customer_journey").groupBy("conv_id").agg(F.sum("ihc").alias("t"))
     assert all(abs(r.t - 1) < 1e-9 for r in sums.collect())
+
+
+def test_recorded_replies_answer_each_journey_once(spark):
+    folder = data_dir("sf0.01")
+    recorded = {}
+    for r in RawTables(spark, folder).scorer_recordings.collect():
+        recorded.setdefault(r.conversion_id, {})[r.attempt] = (r.http_status, r.body)
+    i = tables.Inputs.of(spark, folder)
+    batches = {r.batch_id: r.conversion_id for r in batching.pack_journeys(
+        journeys.documented_lengths(i.sessions, i.conversions), max_journeys=1).collect()}
+    replies = tables.remote_scores(spark, folder).collect()
+    assert sorted(r.batch_id for r in replies) == sorted(batches)
+    for r in replies:
+        tries, attempt = recorded.get(batches[r.batch_id], {}), 1
+        while attempt < 6 and tries.get(attempt, (0,))[0] in (0, 429, 502, 503):
+            attempt += 1
+        assert (r.attempts, r.http_status, r.body) == (attempt, *tries.get(attempt, (0, "")))
+        assert r.answered == (attempt in tries and tries[attempt][0] in (200, 400, 406))
+    assert any(not r.answered for r in replies) and any(r.attempts > 2 and r.answered for r in replies)
+
+
+def counting_service(folder, stop_at: str | None = None):
+    """A made-up scorer that notes each body it is sent, and may stop the run at one of them."""
+
+    def transport(url, body, headers, timeout):
+        if stop_at and stop_at in body:
+            time.sleep(4)  # the other tasks end first
+            raise ValueError("made-up failure")
+        with open(f"{folder}/sent", "a") as sent:
+            sent.write(body + "\n")
+        return (503, "busy") if "never" in body and stop_at else (200, "{}")
+
+    return remote.ScorerClient("http://scorer.invalid/ihc", "test-key", transport, retries=0)
+
+
+def test_a_restart_sends_no_answered_request_again(spark, tmp_path):
+    bodies = [f"body {i}" for i in range(40)] + ["never 1"]
+    payloads = spark.createDataFrame([(i, "all", b) for i, b in enumerate(bodies)], "batch_id long, conv_type_id string, body string")
+    ledger = remote.Ledger(spark, run_folder(spark, "ledger"))
+    with pytest.raises(Exception, match="made-up failure"):
+        ledger.ask(payloads, counting_service(tmp_path, "body 17"), concurrency=4)
+    kept = {r.batch_id for r in ledger.tries().filter("http_status = 200").collect()}
+    assert len(kept) > 10
+    (tmp_path / "sent").unlink()
+    replies = ledger.ask(payloads, counting_service(tmp_path), concurrency=4).collect()
+    assert all(r.answered for r in replies) and len(replies) == len(bodies)
+    assert sorted((tmp_path / "sent").read_text().splitlines()) == sorted(b for i, b in enumerate(bodies) if i not in kept)
+    (tmp_path / "sent").unlink()
+    ledger.ask(payloads, counting_service(tmp_path)).collect()
+    assert not (tmp_path / "sent").exists()
+
+
+def test_nested_parameters_reach_the_body_unchanged(spark):
+    parameter = {"direct": {"share": 0.5, "to": ["SEO", None]}, "é": True}
+    body = json.loads(analysis.scoring_payloads(spark, data_dir("sf0.001"), redistribution_parameter=parameter).first().body)
+    assert body["redistribution_parameter"] == parameter and body["customer_journeys"][0]["session_id"]
+
+
+def test_jobs_over_recorded_replies(spark):
+    credit = tables.remote_scoring_run(spark, data_dir("sf0.001"))
+    assert credit.groupBy("conv_id", "session_id").count().filter("count > 1").isEmpty() and credit.count() > 10
+    assert tables.daily_run_as_coded(spark, data_dir("sf0.01")).count() > 500

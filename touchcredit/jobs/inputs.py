@@ -74,7 +74,8 @@ class Inputs:
 
     @cached_property
     def costs(self) -> DataFrame:
-        return self._clean(cleaning.clean_costs(self.raw.session_costs), "clean_costs", ())
+        """Not written: a job needs both columns once, or Spark reuses the shuffle of the first use."""
+        return cleaning.clean_costs(self.raw.session_costs)
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "Inputs":

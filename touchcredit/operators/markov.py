@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators.channels import channel_spellings, core
 from touchcredit.operators.skew import DEFAULT_SPLIT_ROWS
-from touchcredit.operators.timeline import journey_facts
+from touchcredit.operators.timeline import timeline, with_facts
 
 RESULT = "channel string, removal_effect double, orders double, revenue double"
 
@@ -27,7 +27,7 @@ def moves(sessions: DataFrame, conversions: DataFrame, split_rows: int = DEFAULT
     target the end, with a purchase where ``bought``; only these moves carry revenue.
     """
     is_order = (1 - F.col("is_session"))
-    facts = journey_facts(sessions, conversions, split_rows).running(orders=("sum", is_order)).running(
+    facts = with_facts(timeline(sessions, conversions, split_rows)).running(orders=("sum", is_order)).running(
         later=True, later_orders=("sum", is_order), later_sessions=("sum", "is_session"))
     never_buys = (F.col("orders") + F.col("later_orders")) == 0
     name = lambda session: F.lower(core(f"{session}.channel_name"))

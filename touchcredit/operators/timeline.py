@@ -63,15 +63,18 @@ class Timeline:
 
 
 def timeline(sessions: DataFrame, conversions: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> Timeline:
-    """Clean sessions and conversions as one table. Counts the rows of each visitor at once."""
+    """Clean sessions and conversions as one table. Counts its rows, and those of each visitor if they are many."""
     session = F.struct("ts", "session_id", "channel_name", "event_date")
     flag = lambda name: (F.col(f"{name}_engagement") == 1).cast("int").alias(name)
     rows = sessions.select("user_id", "ts", F.lit(1).alias("is_session"), "session_id", session.alias("session"),
                            flag("holder"), flag("closer")).unionByName(
         conversions.select("user_id", "ts", F.lit(0).alias("is_session"),
                            F.struct("conv_id", "conv_date", "revenue").alias("order")), allowMissingColumns=True)
-    users = sessions.select("user_id").unionByName(conversions.select("user_id")).groupBy("user_id").count()
-    cut = users.filter(F.col("count") > split_rows).orderBy(F.desc("count")).limit(MOST_CUT).select("user_id").collect()
+    users = sessions.select("user_id").unionByName(conversions.select("user_id"))
+    if users.count() <= split_rows:
+        return Timeline(rows, ["user_id"])
+    cut = users.groupBy("user_id").count().filter(F.col("count") > split_rows).orderBy(
+        F.desc("count")).limit(MOST_CUT).select("user_id").collect()
     if not cut:
         return Timeline(rows, ["user_id"])
     large = F.broadcast(rows.sparkSession.createDataFrame(cut, "user_id string").withColumn("_large", F.lit(True)))
@@ -80,8 +83,16 @@ def timeline(sessions: DataFrame, conversions: DataFrame, split_rows: int = DEFA
 
 
 def journey_facts(sessions: DataFrame, conversions: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> Timeline:
-    """The timeline with each row's number of earlier sessions, its first and last, and how many had engagement."""
-    return timeline(sessions, conversions, split_rows).running(
+    """The buyers' timeline with each row's number of earlier sessions, its first and last, and how many had engagement.
+
+    Most visitors never buy: their sessions are left out before anything is sorted.
+    """
+    of_buyers = sessions.join(conversions.select("user_id").distinct(), "user_id", "left_semi")
+    return with_facts(timeline(of_buyers, conversions, split_rows))
+
+
+def with_facts(rows: Timeline) -> Timeline:
+    return rows.running(
         n=("sum", "is_session"), n_holder=("sum", "holder"), n_closer=("sum", "closer"),
         first=("min", "session"), previous=("max", "session"))
 

@@ -9,6 +9,7 @@ that is stored is cleaned or written again.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,38 +26,37 @@ class CleanTables:
     costs: DataFrame
 
 
-# Per input: its raw table, its key, and how rows get a timestamp and a reason to be rejected.
+# Per input: its raw table, its key, its date, and how rows get a timestamp and a reason to be rejected.
 INPUTS = {
-    "sessions": ("session_sources", "session_id", cleaning.with_session_ts, cleaning.session_row_reason),
-    "conversions": ("conversions", "conv_id", cleaning.with_conversion_ts, cleaning.conversion_row_reason),
-    "costs": ("session_costs", "session_id", lambda rows: rows, cleaning.cost_row_reason),
+    "sessions": ("session_sources", "session_id", "event_date", cleaning.with_session_ts, cleaning.session_row_reason),
+    "conversions": ("conversions", "conv_id", "conv_date", cleaning.with_conversion_ts, cleaning.conversion_row_reason),
+    "costs": ("session_costs", "session_id", None, lambda rows: rows, cleaning.cost_row_reason),
 }
 
 
-def new_files(raw: RawTables, store: TableStore, table: str) -> DataFrame:
-    """Files of a raw table that are new or have changed since they were read: names and sizes, no content."""
-    there = raw.spark.read.format("binaryFile").load(table_path(raw.folder, table, raw.fmt)).select(
-        F.lit(table).alias("table_name"), "path", F.col("modificationTime").cast("string").alias("changed"), "length")
+def new_files(raw: RawTables, store: TableStore) -> DataFrame:
+    """Files of the raw tables that are new or have changed since they were read: names and sizes, no content."""
+    there = reduce(DataFrame.unionByName, (
+        raw.spark.read.format("binaryFile").load(table_path(raw.folder, table, raw.fmt)).select(
+            F.lit(table).alias("table_name"), "path", F.col("modificationTime").cast("string").alias("changed"), "length")
+        for table, *_ in INPUTS.values()))
     return store.staged(there.join(store.read(FILES), there.columns, "left_anti"), "files")
 
 
-def _take_in(raw: RawTables, store: TableStore, kind: str) -> DataFrame:
-    table, key, with_ts, reason = INPUTS[kind]
+def _take_in(raw: RawTables, store: TableStore, kind: str, paths: list[str]) -> DataFrame:
+    table, key, date, with_ts, reason = INPUTS[kind]
     versions, conflicts = VERSIONS[kind], CONFLICTS[kind]
-    for name in (FILES, versions, conflicts):
+    for name in (versions, conflicts):
         store.create(name)
-    files = new_files(raw, store, table)
-    paths = [r.path for r in files.select("path").collect()]
     if paths:
         rows = with_ts(read_files(raw.spark, paths, table, raw.fmt)).where(reason().isNull())
         found = store.staged(rows.select(*store.schema(versions).fieldNames()).distinct(), kind)
         known = store.read(versions).join(found.select(key).distinct(), key, "left_semi").select(*found.columns)
-        fresh = store.staged(found.subtract(known), kind)
+        fresh = store.staged(found.subtract(known), kind) if store.holds_rows(versions) else found
         several = known.unionByName(fresh).groupBy(key).count().where("count > 1").select(key)
-        store.append(conflicts, several.subtract(store.read(conflicts)))
-        parts = store.partitioning(versions)
-        store.append(versions, fresh.repartitionByRange(*parts, F.xxhash64(key)) if parts else fresh)
-        store.append(FILES, files)
+        store.append(conflicts, several.subtract(store.read(conflicts)) if store.holds_rows(conflicts) else several)
+        # Files of neighbouring days: a filter on the date skips the others.
+        store.append(versions, fresh.repartitionByRange(date, F.xxhash64(key)) if date else fresh)
     return store.read(versions).join(store.read(conflicts), key, "left_anti")
 
 
@@ -66,4 +66,9 @@ def take_in(raw: RawTables, store: TableStore) -> CleanTables:
     A file that changed is read again as a whole; rows that it no longer has stay.
     """
     with store.together():
-        return CleanTables(*(_take_in(raw, store, kind) for kind in INPUTS))
+        store.create(FILES)
+        files = new_files(raw, store)
+        paths = [(r.table_name, r.path) for r in files.collect()]
+        if paths:
+            store.append(FILES, files)
+        return CleanTables(*(_take_in(raw, store, kind, [p for t, p in paths if t == INPUTS[kind][0]]) for kind in INPUTS))

@@ -23,7 +23,7 @@ from touchcredit.plans import chunks as chunking
 from touchcredit.plans.intake import CleanTables, take_in
 from touchcredit.sinks import steps
 from touchcredit.sinks.store import (ATTRIBUTION, REPLIES, REPORT, RUNS, UNSCORED, TableStore, attribution_rows,
-                                     report_rows)
+                                     by_partition, report_rows)
 from touchcredit.sources.tables import RawTables
 
 CLEAN_LAYOUT = {
@@ -59,9 +59,7 @@ def ingest_table(raw_df: DataFrame, kind: str, root: str) -> DataFrame:
     clean_name = f"clean_{kind}"
     clean = back.where(F.col("reason").isNull()).select(*keep)
     parts = CLEAN_LAYOUT[clean_name]
-    # Range-partitioning on the date makes each task write a few date folders;
-    # the row hash lets a large day spread over several tasks.
-    w = (clean.repartitionByRange(*parts, F.xxhash64(*clean.columns)) if parts else clean).write.mode("overwrite")
+    w = (by_partition(clean, *parts) if parts else clean).write.mode("overwrite")
     (w.partitionBy(*parts) if parts else w).parquet(f"{root}/{clean_name}")
     # The schema is given on read so date partition values stay text.
     return spark.read.schema(clean.schema).parquet(f"{root}/{clean_name}").select(*keep)

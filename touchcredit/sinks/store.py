@@ -50,8 +50,8 @@ LAYOUT = {
     RUNS: (schemas.RUN_CHECKPOINTS, ()),
     REPLIES: (schemas.SCORING_RESPONSES, ()),
     UNSCORED: (schemas.UNSCORED_REQUESTS, ()),
-    VERSIONS["sessions"]: (T.StructType([*schemas.SESSION_SOURCES.fields, _TS]), ("event_date",)),
-    VERSIONS["conversions"]: (T.StructType([*schemas.CONVERSIONS.fields, _TS]), ("conv_date",)),
+    VERSIONS["sessions"]: (T.StructType([*schemas.SESSION_SOURCES.fields, _TS]), ()),
+    VERSIONS["conversions"]: (T.StructType([*schemas.CONVERSIONS.fields, _TS]), ()),
     VERSIONS["costs"]: (schemas.SESSION_COSTS, ()),
     CONFLICTS["sessions"]: (T.StructType([T.StructField("session_id", schemas.S)]), ()),
     CONFLICTS["conversions"]: (T.StructType([T.StructField("conv_id", schemas.S)]), ()),
@@ -76,6 +76,11 @@ def partition_value(folder: str) -> str | None:
     return None if value == NULL_PARTITION else value
 
 
+def by_partition(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows of one partition in few tasks, so that few files are written; Spark splits large partitions."""
+    return df.hint("rebalance", *columns)
+
+
 class TableStore:
     """Named Parquet tables below ``root``."""
 
@@ -185,7 +190,8 @@ class TableStore:
     def write(self, name: str, df: DataFrame) -> list[str]:
         """Write rows as folders of a new version, which no reader sees yet."""
         version, parts = f"version=r{uuid.uuid4().hex[:12]}", self.partitioning(name)
-        out = df.select(*self.schema(name).fieldNames()).write
+        rows = df.select(*self.schema(name).fieldNames())
+        out = (by_partition(rows, *parts) if parts else rows).write
         (out.partitionBy(*parts) if parts else out).parquet(f"{self.root}/{name}/{version}")
         return self._written(name, version)
 
@@ -198,7 +204,7 @@ class TableStore:
         """Write rows in one job, with a version of its own for each value of the column ``piece``."""
         start, base = f"r{uuid.uuid4().hex[:12]}-", f"{self.root}/{name}"
         named = df.select(*self.schema(name).fieldNames(), F.concat(F.lit(start), F.col(piece).cast("string")).alias("version"))
-        named.write.mode("append").partitionBy("version", *self.partitioning(name)).parquet(base)
+        by_partition(named, "version", *self.partitioning(name)).write.mode("append").partitionBy("version", *self.partitioning(name)).parquet(base)
         return {v.removeprefix(f"version={start}"): self._written(name, v) for v in self._folders_in(base)
                 if v.startswith(f"version={start}")}
 
@@ -213,12 +219,12 @@ class TableStore:
         values = {partition_value(f) for f in new}
         beside = [f for f in kept if None in values or partition_value(f) in (*values, None)]
         columns, key = schemas.OUTPUT_TABLES[name].fieldNames(), schemas.TABLE_KEYS[name]
-        missing = self._read(name, new).filter(" OR ".join(f"{c} IS NULL" for c in columns))
-        repeated = self._read(name, [*new, *beside]).groupBy(*key).count().filter("count > 1")
-        found = missing.select(F.lit("a required column is NULL").alias("what"), *key).unionByName(
-            repeated.select(F.lit("a key is stored twice").alias("what"), *key)).first()
+        missing = F.count_if(F.expr(" OR ".join(f"{c} IS NULL" for c in columns)))
+        found = self._read(name, [*new, *beside]).groupBy(*key).agg(
+            F.count(F.lit(1)).alias("stored"), missing.alias("missing")).filter("stored > 1 OR missing > 0").first()
         if found:
-            raise ConstraintViolation(f"{name}: {found.what}, as in {tuple(found[1:])}")
+            what = "a required column is NULL" if found.missing else "a key is stored twice"
+            raise ConstraintViolation(f"{name}: {what}, as in {tuple(found[:len(key)])}")
 
     def _put(self, name: str, kept: list[str], new: list[str], checked: bool = False) -> None:
         if not checked:
@@ -227,6 +233,10 @@ class TableStore:
         with self.together():
             self._state()["tables"][name]["folders"] = [*kept, *new]
 
+    def holds_rows(self, name: str) -> bool:
+        """Whether anything was ever written to the table as it is now."""
+        return bool(self._folders(name))
+
     def _folders(self, name: str) -> list[str]:
         return self._state()["tables"].get(name, {"folders": []})["folders"]
 
