@@ -50,6 +50,7 @@ def test_near_duplicate_groups_match_all_pairs(spark, size, percent):
     base = _text(150)
     texts = [base, *(_edited(base, k % 9) for k in range(25)), *(_text(80) for _ in range(10)),
              None, "", " ", "one", "ONE", "two words", base]
+    texts += [" ".join(DRAW.choices("xyX", k=n)) for n in range(1, 8) for _ in range(9)] + ["x x x", "x x x x x x"]
     rows = near_duplicates.near_duplicates(_docs(spark, texts), size, percent).collect()
     assert {r.doc_id: r.component_id for r in rows} == _brute_groups(texts, size, percent)
 
@@ -60,6 +61,9 @@ def test_one_of_each_group_stays(spark):
     assert sorted(near_duplicates.keep_one(docs).collect(), key=lambda r: r.n) == [
         (1, "a b c d e f", 1), (None, "x", 3), (3, None, 4)]
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
+    clashing = docs.withColumnsRenamed({"n": "count"}).withColumn("_id", F.lit(7))
+    kept = near_duplicates.keep_one(clashing)
+    assert kept.columns == clashing.columns and kept.count() == 3
 
 
 def test_components_of_a_long_chain(spark):

@@ -2,9 +2,10 @@
 
 Each permutation gives two signature values, its smallest and its largest hash,
 so half the hash evaluations fill the bands. Documents that share a band are
-candidates. Within a bucket no pairs are formed at first: every member is compared
-with one hub. Members that end up in one component need no further comparison,
-and only what is still apart is compared in full.
+candidates. Within a bucket no pairs are formed at first: every document is compared
+with one hub, then with the hubs of its other buckets that are still in another
+component. Members that end up in one component need no further comparison, and
+only what is still apart is compared in full.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     A text of fewer words than ``size`` is one shingle; one without words has none.
     """
     words = (text or "").encode().lower().split()
-    if len(words) <= size:
+    if len(words) < size:
         return np.array([xxh3_64_intdigest(b" ".join(words))] if words else [], np.uint64)
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     n = len(words) - size + 1
@@ -58,13 +59,6 @@ def bands(values: np.ndarray) -> np.ndarray:
     return ((rows * PLACES[:BAND]).sum(axis=1, dtype=np.uint64) ^ np.arange(len(rows), dtype=np.uint64)) * PLACES[-1]
 
 
-def sketch(values: np.ndarray) -> np.ndarray:
-    """The last bit of each signature value, in two words."""
-    bits = np.zeros(128, bool)
-    bits[:len(values)] = values & np.uint64(1)
-    return np.packbits(bits).view(np.uint64)
-
-
 def parities(hashes: np.ndarray) -> np.ndarray:
     """Whether each of 512 cells holds an odd number of the set's hashes, one bit a cell.
 
@@ -75,19 +69,18 @@ def parities(hashes: np.ndarray) -> np.ndarray:
 
 
 def signatures(text: Column, size: int) -> Column:
-    """Set size, a digest of the set, the band hashes, the sketch and the parities of each text."""
+    """Set size, a digest of the set, the band hashes and the parities of each text."""
     kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64())),
-                      ("sketch", pa.list_(pa.int64())), ("odd", pa.list_(pa.int64()))])
+                      ("odd", pa.list_(pa.int64()))])
 
-    @arrow_udf("n long, digest binary, bands array<long>, sketch array<long>, odd array<long>")
+    @arrow_udf("n long, digest binary, bands array<long>, odd array<long>")
     def sign(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
             s = shingles(text.as_py(), size)
             values = signature(s) if len(s) else np.empty(0, np.uint64)
             out.append({"n": len(s), "digest": xxh3_128_digest(s.tobytes()),
-                        "bands": bands(values).view(np.int64), "sketch": sketch(values).view(np.int64),
-                        "odd": parities(s)})
+                        "bands": bands(values).view(np.int64), "odd": parities(s)})
         return pa.array(out, kind)
 
     return sign(text)
@@ -98,20 +91,12 @@ def possible(percent: int) -> Column:
 
     The overlap of two sets can't exceed the shingles that either shares with any
     text at all, and two sets differ in at least as many shingles as their parities
-    differ in cells; both bounds are exact. The share of equal sketch bits estimates
-    the similarity; a pair is ruled out five standard deviations below the limit.
+    differ in cells; both bounds are exact.
     """
-    equal = (1 + percent / 100) / 2
-    least = 2 * PERMUTATIONS * (equal - 5 * (equal * (1 - equal) / (2 * PERMUTATIONS)) ** 0.5)
-
-    def unequal_bits(name: str, words: int) -> Column:
-        return sum(F.bit_count(F.get(f"x.{name}", F.lit(i)).bitwiseXOR(F.get(f"y.{name}", F.lit(i))))
-                   for i in range(words))
-
+    unequal = sum(F.bit_count(F.get("x.odd", F.lit(i)).bitwiseXOR(F.get("y.odd", F.lit(i)))) for i in range(8))
     both = F.col("x.n") + F.col("y.n")
     return (((100 + percent) * F.least("x.shared", "y.shared") >= percent * both)
-            & ((100 + percent) * unequal_bits("odd", 8) <= (100 - percent) * both)
-            & (2 * PERMUTATIONS - unequal_bits("sketch", 2) >= least))
+            & ((100 + percent) * unequal <= (100 - percent) * both))
 
 
 def shingle_sets(text: Column, size: int) -> Column:
@@ -136,13 +121,13 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _profiles(classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per class: set size, how many of its shingles any other class has, sketch and parities."""
+    """Per class: set size, how many of its shingles any other class has, and parities."""
     private = (sets.select("id", F.explode("set").alias("shingle")).groupBy("shingle")
                .agg(F.min("id").alias("id"), F.count("*").alias("m")).filter("m = 1")
                .groupBy("id").agg(F.count("*").alias("private")))
     return durable(classes.join(sets.select("id").distinct(), "id", "left_semi").join(private, "id", "left")
                    .select("id", "bands", F.struct("n", (F.col("n") - F.coalesce("private", F.lit(0))).alias("shared"),
-                                          "sketch", "odd").alias("x")))
+                                          "odd").alias("x")))
 
 
 def _pairs_apart(buckets: DataFrame, profiles: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
@@ -173,18 +158,37 @@ def _pairs_apart(buckets: DataFrame, profiles: DataFrame, labels: DataFrame, per
 def similar_components(classes: DataFrame, buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of classes whose shingle sets overlap by at least ``percent`` of their union.
 
-    First every class is compared with the hub of each of its buckets, which joins
-    most of each group without forming its pairs. Then all pairs that share a
-    bucket and are still apart are compared, unless a bound rules them out.
+    First every class is compared with one hub, the one that most of its group
+    agree on, which joins most of each group without forming its pairs. Then come the hubs
+    of its other buckets, and then all pairs that share a bucket, each time only
+    where both are still apart, unless a bound rules a pair out.
     """
     profiles = _profiles(classes, sets)
-    hubs = buckets.filter("id != hub").select("id", "hub").distinct()
-    near = (hubs.join(profiles, "id").join(profiles.select(F.col("id").alias("hub"), F.col("x").alias("y")), "hub")
-            .filter(possible(percent)).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
-    links = _links(near, sets, percent)
+    hubs = durable(buckets.filter("id != hub").select("id", "hub").distinct())
+    first = hubs.groupBy("id").agg(F.min(F.struct(F.xxhash64("hub").alias("draw"), "hub")).alias("first")).select(
+        "id", "first.hub")
+    links = _links(_possible_pairs(first, profiles, percent), sets, percent)
     labels = durable(components(links))
-    more = _links(_pairs_apart(buckets, profiles, labels, percent), sets, percent)
-    return labels if more.isEmpty() else durable(components(links.union(more)))
+    for rest in (lambda: _possible_pairs(_apart(hubs.join(first, ["id", "hub"], "left_anti"), labels), profiles, percent),
+                 lambda: _pairs_apart(buckets, profiles, labels, percent)):
+        more = _links(rest(), sets, percent)
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = durable(components(links))
+    return labels
+
+
+def _possible_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs (id, hub) that no bound rules out, as (a, b)."""
+    return (pairs.join(profiles, "id").join(profiles.select(F.col("id").alias("hub"), F.col("x").alias("y")), "hub")
+            .filter(possible(percent)).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
+
+
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs (id, hub) in different components."""
+    of_hub = labels.select(F.col("id").alias("hub"), F.col("component").alias("other"))
+    return pairs.join(labels, "id", "left").join(of_hub, "hub", "left").filter(
+        F.coalesce("component", "id") != F.coalesce("other", "hub")).select("id", "hub")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -202,7 +206,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     known = signed.filter("n > 0 AND doc_id IS NOT NULL")
     classes = durable(known.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"),
-        F.first("sketch").alias("sketch"), F.first("odd").alias("odd")))
+        F.first("odd").alias("odd")))
     buckets = _buckets(classes)
     rivals = buckets.select("id").distinct()
     sets = durable(docs.select(F.col("doc_id").alias("id"), "text").join(rivals, "id", "left_semi")
@@ -235,8 +239,8 @@ def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     Rows that repeat a doc_id are one document, of which one row stays.
     """
     groups = near_duplicates(docs, size, percent)
-    counted = groups.filter("kept AND doc_id IS NOT NULL").groupBy("doc_id").count()
-    kept = docs.join(counted.select(F.col("doc_id").alias("_id"), "count"),
-                     F.col("doc_id") == F.col("_id"), "left").filter("doc_id IS NULL OR _id IS NOT NULL")
-    once = kept.filter("doc_id IS NULL OR count = 1").select(docs.columns)
-    return once.union(kept.filter("count > 1").dropDuplicates(["doc_id"]).select(docs.columns))
+    once = groups.filter("kept AND doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_rows"))
+    rows = docs.select(F.col("doc_id").alias("_doc"), F.struct(*docs.columns).alias("_row"))
+    kept = rows.join(once, F.col("_doc") == F.col("_kept"), "left").filter("_doc IS NULL OR _kept IS NOT NULL")
+    single = kept.filter("_doc IS NULL OR _rows = 1").select("_row.*")
+    return single.union(kept.filter("_rows > 1").dropDuplicates(["_doc"]).select("_row.*"))
