@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchcredit.functions import kpis
 from touchcredit.jobs.inputs import Inputs
 from touchcredit.operators import (batching, channels, cleaning, journeys, quality, reporting,
-                                  markov, responses, scoring, timeline)
+                                  markov, planning, responses, scoring, timeline)
 from touchcredit.plans import chunks
 from touchcredit.sources import tables
 
@@ -183,6 +183,33 @@ def touch_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.touch_model_comparison(_scored(Inputs.of(spark, folder)))
 
 
+def redistributed_report(spark: SparkSession, folder: str, givers: list[str] | None = None) -> DataFrame:
+    """The native report with the credit of channels nobody can buy moved to the rest of each journey."""
+    i = Inputs.of(spark, folder)
+    named = channels.with_canonical_names(i.sessions)
+    scored = scoring.score(journeys.journey_detail(named, i.conversions))
+    moved = planning.redistribute(scored, ["Direct"] if givers is None else givers)
+    return kpis.with_kpis(reporting.channel_report(moved, named, i.costs))
+
+
+def cohort_payback(spark: SparkSession, folder: str) -> DataFrame:
+    """What the visitors first brought by each channel and week have cost and earned so far."""
+    i = Inputs.of(spark, folder)
+    return planning.cohort_payback(channels.with_canonical_names(i.sessions), i.conversions, i.costs)
+
+
+def projected_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The native report with orders and revenue that recent sessions will still earn."""
+    i = Inputs.of(spark, folder)
+    return planning.projected_report(_native_report(i), _scored(i), i.conversions)
+
+
+def fit_scorer_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The weights with which native credit comes closest to stored credit."""
+    i = Inputs.of(spark, folder)
+    return planning.fit_scorer_weights(scoring.native_scores(_scored(i)), i.raw.attribution)
+
+
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs.of(spark, folder)
     return reporting.report_reconciliation(_scored(i), i.conversions, i.sessions, i.costs, _native_report(i))

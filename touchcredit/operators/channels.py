@@ -31,6 +31,18 @@ def channel_spellings(sessions: DataFrame) -> DataFrame:
         "channel_name", F.col("top.core").alias("canonical_name"), "sessions")
 
 
+def with_canonical_names(sessions: DataFrame, most_sent: int = 100_000) -> DataFrame:
+    """Sessions with the canonical name in place of each spelling.
+
+    A few channels have most sessions, so the spellings are sent to all tasks; only a
+    list of more than ``most_sent`` is joined by a shuffle.
+    """
+    names = channel_spellings(sessions).drop("sessions")
+    few = names.count() <= most_sent
+    return sessions.join(F.broadcast(names) if few else names, "channel_name").withColumn(
+        "channel_name", F.col("canonical_name")).drop("canonical_name")
+
+
 def conversion_paths(sessions: DataFrame, conversions: DataFrame,
                      split_rows: int = skew.DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Orders, revenue and mean days from first contact per sequence of channels.
@@ -39,9 +51,7 @@ def conversion_paths(sessions: DataFrame, conversions: DataFrame,
     map-side combine, so the sorted list per conversion is as short as the number
     of its channels.
     """
-    named = sessions.join(channel_spellings(sessions).drop("sessions"), "channel_name").withColumn(
-        "channel_name", F.col("canonical_name"))
-    rows = journeys.pairs(named, conversions, strictly_before=True, split_rows=split_rows)
+    rows = journeys.pairs(with_canonical_names(sessions), conversions, strictly_before=True, split_rows=split_rows)
     firsts = rows.groupBy("conv_id", "conv_ts", "revenue", "channel_name").agg(
         F.min(F.struct("ts", "session_id")).alias("first"))
     paths = firsts.groupBy("conv_id", "conv_ts", "revenue").agg(

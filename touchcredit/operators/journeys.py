@@ -106,7 +106,7 @@ def pairs(sessions: DataFrame, conversions: DataFrame, strictly_before: bool = F
     )
 
 
-def _with_conversion_facts(rows: DataFrame, facts: list[F.Column]) -> DataFrame:
+def with_conversion_facts(rows: DataFrame, facts: list[F.Column]) -> DataFrame:
     """Aggregate ``facts`` per conversion and attach them to every row of it."""
     per_conv = rows.groupBy("conv_id", "n_split").agg(*facts)
     copies = skew.replicate_by_split(per_conv).drop("n_split")
@@ -172,7 +172,7 @@ def as_coded_detail(sessions: DataFrame, conversions: DataFrame, start=None, end
     """All (session in closed range, conversion of its user) rows with the as-coded flag."""
     rows = pairs(sessions_in_range(sessions, start, end), conversions, split_rows=split_rows)
     rows = rows.withColumn("during_session_can", (F.col("ts") < F.col("conv_ts")).cast("int"))
-    detail = _with_conversion_facts(
+    detail = with_conversion_facts(
         rows, [F.max(F.struct("during_session_can", "ts", "session_id")).alias("_top")]
     )
     return detail.withColumn(
