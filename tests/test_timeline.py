@@ -64,7 +64,10 @@ def test_sessions_meet_orders_once_in_the_plan(spark):
     meets = lambda df: len(re.findall(r"Join.*\(ts#\d+ < conv_ts#\d+\)", df._jdf.queryExecution().optimizedPlan().toString()))
     assert meets(journeys.customer_journeys(i.sessions, i.conversions)) == 1
     report = timeline.native_credit(i.sessions, i.conversions)
-    assert "Join" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert meets(report) == 0
+    # The only join leaves out visitors who never buy; it pairs nothing.
+    kinds = re.findall(r"Join (\w+)", report._jdf.queryExecution().optimizedPlan().toString())
+    assert set(kinds) <= {"LeftSemi"}
 
 
 def simulated_effects(paths: list[tuple[list[str], bool]]) -> dict[str, float]:
