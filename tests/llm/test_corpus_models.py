@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 import os
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from touchcredit.llm import decontamination, language_model, main_text, near_duplicates, packing, quality_model
 from touchcredit.llm.components import components
@@ -108,11 +111,52 @@ def test_packing_is_gapless_and_near_the_bound(spark):
     assert len(sequences) <= 1.02 * sum(r.length for r in rows) / 256 + 1
 
 
+def _tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def _ids(text):
+    return [*_tokenizer().encode(text or "", add_special_tokens=False).ids, 0]
+
+
 def test_ids_equal_those_of_the_tokenizer():
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encode, vocabulary = Tokenizer.from_file(path).encode, open(path).read()
-    for text in ["Don't I'LL", "x<|endoftext|>y  é́ ΑΣ Σ.\x1c a\x85b", "", " \n", "𝒳 ß\tz"]:
-        assert list(packing.token_ids(text, vocabulary)) == [*encode(text, add_special_tokens=False).ids, 0]
+    texts = ["Don't I'LL", "Ends, with. Signs,. É, à. x", "", " \n", "𝒳 ß\tz", None, "\u0301b a \u0301 İx ﬁ  q", "A, " * 3000]
+    control = ["x<|endoftext|>y  e\u0301\u0301 ΑΣ Σ.\x1c a\x85b", "<|ENDOFTEXT|> One, two."]
+    encode = packing.Encoder(_tokenizer().to_str(), most=5)
+    for group in (texts, control, texts[::-1], []):
+        assert [list(ids) for ids in encode(pa.array(group, pa.string()))] == [_ids(t) for t in group]
+
+
+def test_a_tokenizer_that_joins_words_is_refused():
+    joining = Tokenizer(WordLevel({"?": 0, "a": 1}, unk_token="?"))
+    with pytest.raises(ValueError):
+        packing.Encoder(joining.to_str())
+
+
+def test_the_linear_program_places_most_pieces_and_needs_no_more_sequences_than_best_fit():
+    counts = Counter(min(2048, int(DRAW.lognormvariate(5.5, 1)) + 1) for _ in range(3000))
+    short = {k: v for k, v in counts.items() if k < 2048}
+    solved, left = packing.rounded(short, 2048, 4, 1.1)
+    assert sum(left.values()) < 0.5 * sum(short.values())
+    assert all(sum(k * n for k, n in config.items()) == 2048 for config, _ in solved)
+    plan = packing.plan_sequences(counts, 2048)
+    placed = Counter()
+    for config, times in plan:
+        placed.update({k: n * times for k, n in config.items()})
+    assert placed == counts
+    assert sum(t for _, t in plan) <= counts[2048] + sum(t for _, t in packing._fill(short, 2048))
+
+
+def test_sequences_hold_the_tokens_of_every_document(spark):
+    texts = [None, "", "One, two.", _text(900), *(_text(DRAW.randint(1, 90)) for _ in range(40)), "One, two."]
+    docs = _docs(spark, texts).withColumn("ids", F.lit("clashing"))
+    found = {}
+    for row in packing.sequences(docs, size=128).collect():
+        assert len(row.ids) <= 128 and row.offsets[0] == 0
+        for doc, start, i, j in zip(row.doc_ids, row.starts, row.offsets, [*row.offsets[1:], len(row.ids)]):
+            found.setdefault(doc, []).append((start, row.ids[i:j]))
+    assert {d: [x for _, ids in sorted(parts) for x in ids] for d, parts in found.items()} == dict(enumerate(map(_ids, texts)))
+    assert packing.sequences(docs.limit(0)).count() == 0
 
 
 def test_main_text_drops_page_furniture():
@@ -131,10 +175,22 @@ def test_marks_remove_no_article():
             "<p>three, four</p></div><div class='comments'><p>Nice</p></div></body>")
     assert main_text.main_text(page) == "One, two three, four"
     assert main_text.main_text("<article><p>One<p class=ad>Buy<p>two, three</article>") == "One two, three"
+    comments = "<div class=comments>" + "<p>Great, so good, thanks</p>" * 9 + "</div>"
+    assert main_text.main_text(f"<body><div><h1>Post</h1><p>One, two</p></div>{comments}</body>") == "Post One, two"
     assert main_text.main_text("<article><p>One, two<ul><li class=share>Post<li>three</ul>four</article>") == (
         "One, two three four")
 
 
+def test_scores_choose_the_container_and_keep_what_belongs_to_it():
+    # Made-up pages; the second article's parts lie in containers of their own.
+    words = "<p>One, two, three, four</p>" * 4
+    page = f"<body><main><div>{words}</div><div><a href=x>All, the, links</a></div></main></body>"
+    assert main_text.main_text(page) == " ".join(["One, two, three, four"] * 4)
+    page = ("<article><header><h1>Head</h1></header><section><div>" + words + "</div></section><section><div>"
+            "<p>Five, six, seven</p><p>Eight, nine</p></div></section></article>")
+    assert main_text.main_text(page) == " ".join(["Head", *["One, two, three, four"] * 4, "Five, six, seven", "Eight, nine"])
+
+
 def test_quality_model_learns_and_its_identity_holds(spark):
     texts = [("good " if i % 2 else "bad ") + _text(20) for i in range(300)] + [None]
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(300, None)], "doc_id long, quality int")

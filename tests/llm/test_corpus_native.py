@@ -68,6 +68,15 @@ def test_shards_are_even_gapless_and_keep_copies_together(docs, spark):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_shards_hold_every_row_once(spark, tmp_path):
+    rows = [(None, "a", 1), (1, "b", 2), (1, "b", 2), (1, "c", 3), (2, None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size long")
+    sharding.write_shards(docs, str(tmp_path / "shards"), 3)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert Counter(map(tuple, written.select(docs.columns).collect())) == Counter(rows)
+    assert set(written.columns) == {*docs.columns, "slot", "shard"}
+
+
 def test_numbers_are_gapless_in_a_group_of_many_cells(spark):
     rows = number_within(spark.range(5000).withColumn("g", F.col("id") % 7 == 0), "g", ["id"], "n", 100).collect()
     for group in (True, False):

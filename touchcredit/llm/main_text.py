@@ -4,7 +4,8 @@ Paragraphs pass points for length and commas to their ancestors, discounted by
 the share of linked text. The best container wins, together with siblings
 that look like more of the same. Page furniture never enters the tree. Elements
 that only a word in their attributes marks as furniture are removed from it, unless
-that word marks most of the page's paragraphs; then it lowers their score.
+that word marks most of the page's paragraphs; then it lowers their score. Reader
+comments are removed however long they are.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ PROSE = set("p pre td blockquote li".split())
 MARKS = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
             "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo "
             "promoted related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+COMMENTS = set("comment comments disqus respond".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Tags that are kept beside the best container if they hold few links.
+BESIDE = set("p h1 h2 h3 blockquote ul ol pre table header figure".split())
 # Starting one of these ends an open paragraph.
 ENDS_P = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav "
              "ol p pre section table ul".split())
@@ -81,13 +86,13 @@ class Page(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def _marks(self, tag: str, attrs) -> set[str]:
-        if tag in ("html", "body", "article", "main") or not attrs:
+        if tag in ("html", "body", "main") or not attrs:
             return set()
         values = dict(attrs)
         if "hidden" in values or (values.get("aria-hidden") or "") == "true":
             return {"hidden"}
         named = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()
-        return MARKS.intersection(re.split(r"[^a-z0-9]+", named))
+        return (COMMENTS if tag == "article" else MARKS).intersection(re.split(r"[^a-z0-9]+", named))
 
     def handle_endtag(self, tag):
         if self.skipped:
@@ -126,20 +131,39 @@ def _clean(pieces: list[str]) -> str:
 
 
 def _remove_marked(page: Page) -> None:
-    """Take marked elements out of the page, but for words that mark most of its paragraphs."""
+    """Take marked elements out of the page, but for words that mark most of its paragraphs.
+
+    Words for reader comments stay only where they mark all of the page, headings included.
+    """
     marked, total, prose = Counter(), 0, set()
     for node in page.nodes:
-        if node.tag in PROSE or node.parent in prose:
+        if node.tag in PROSE or node.tag in HEADINGS or node.parent in prose:
             prose.add(node)
             total += node.chars - node.linked
             marked.update(dict.fromkeys(node.marks, node.chars - node.linked))
-    removing = {w for n in page.nodes for w in n.marks if w == "hidden" or 2 * marked[w] <= total}
+    removing = {w for n in page.nodes for w in n.marks
+                if w == "hidden" or 2 * marked[w] <= total or w in COMMENTS and marked[w] < total}
     for node in page.nodes:
         if not removing.isdisjoint(node.marks) and removing.isdisjoint(node.parent.marks):
             page.pieces[node.start:node.end] = [" ", *[""] * (node.end - node.start - 1)][:node.end - node.start]
     page.nodes = [n for n in page.nodes if removing.isdisjoint(n.marks)]
 
 
+def _beside(page: Page, best: Node) -> list[Node]:
+    """Siblings that look like more of the best container, and, inside an article, those of its ancestors."""
+    around, levels = best.parent, [best]
+    while around and around.tag not in ("article", "main"):
+        around = around.parent
+    while around and levels[-1].parent is not around:
+        levels.append(levels[-1].parent)
+    above = {n.parent: n for n in levels}
+    peak = {n: n.score for n in page.nodes}
+    for node in reversed(page.nodes[1:]):
+        peak[node.parent] = max(peak[node.parent], peak[node])
+    return [n for n in page.nodes if n.parent in above and n is not above[n.parent] and (best.marks or not n.marks) and (
+        peak[n] >= 0.2 * best.score or n.tag in BESIDE and n.linked < 0.25 * n.chars)]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: block texts in order, joined by one space."""
     page = Page()
@@ -161,17 +185,10 @@ def main_text(html: str | None) -> str:
                 above.score += points * share
                 above, share = above.parent, share / 2
     best = max(page.nodes, key=lambda n: (n.score * (1 - n.linked / (n.chars or 1)), n.chars))
-    inside = best
-    while inside and inside.tag not in ("article", "main"):
-        inside = inside.parent
-    if inside:
-        return _clean(page.pieces[inside.start:inside.end])
-    if best.parent is None or best.tag in ("body", "html"):
+    if best.parent is None or best.tag in ("body", "html", "article", "main"):
         return _clean(page.pieces[best.start:best.end])
-    kept = [n for n in page.nodes if n.parent is best.parent and (best.marks or not n.marks) and (
-        n is best or n.score >= 0.2 * best.score
-        or n.tag in ("p", "h1", "h2", "h3", "blockquote", "ul", "ol", "pre", "table") and n.linked < 0.25 * n.chars)]
-    return _clean([x for n in kept for x in [" ", *page.pieces[n.start:n.end]]])
+    kept = [best, *_beside(page, best)]
+    return _clean([x for n in sorted(kept, key=lambda n: n.start) for x in [" ", *page.pieces[n.start:n.end]]])
 
 
 def extract(html: Column) -> Column:

@@ -15,13 +15,13 @@ def number_within(df: DataFrame, group: str, key: list[str], name: str,
     A group is dealt by a hash of ``key`` into cells of about ``rows_per_cell``
     rows, each cell is numbered by itself, and the cells before it add their
     counts. So no task ever holds a whole group, however large. The number of
-    groups must be small (shards, lengths); ``key`` should tell rows apart, and
+    groups must be small (shards, lengths), since a row for each is broadcast; ``key`` should tell rows apart, and
     rows equal in it get different numbers in any order.
     """
     rows = F.xxhash64(*key)
     cells = (df.groupBy(group).count()
              .select(group, F.ceil(F.col("count") / rows_per_cell).alias("_cells")))
-    dealt = df.join(cells, group).withColumn("_cell", F.pmod(rows, F.col("_cells"))).drop("_cells")
+    dealt = df.join(F.broadcast(cells), group).withColumn("_cell", F.pmod(rows, F.col("_cells"))).drop("_cells")
     before = Window.partitionBy(group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy(group, "_cell").count()
               .select(group, "_cell",

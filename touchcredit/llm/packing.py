@@ -3,21 +3,23 @@
 Only the histogram of piece lengths matters for the plan, and it has at most as
 many entries as a sequence has tokens. A linear program over configurations
 (which lengths share a sequence) is solved by multiplicative weights: lengths
-that are covered badly gain weight, and a knapsack dynamic program finds the
-configuration of most weight. Whole parts are used as they are; what rounding
-leaves is placed by best fit.
+that are covered badly gain weight, and a knapsack dynamic program finds for each
+length the configuration of most weight around it. The solution is rounded, the
+program is solved again for the pieces that rounding leaves, and best fit places the
+last of them.
 """
 
 from __future__ import annotations
 
+import math
 import os
-from array import array
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -26,59 +28,102 @@ from tokenizers import Tokenizer
 from touchcredit.llm.common import durable
 from touchcredit.llm.numbering import number_within
 
-PIECES = "array<struct<piece:int,start:bigint,length:int,ids_crc32:bigint>>"
+PIECES = "array<struct<piece:int,start:bigint,length:int,ids_crc32:bigint,ids:array<int>>>"
 
 
-@lru_cache(1)
-def _encoder(vocabulary: str):
-    """Ids of one word as little-endian bytes, remembering the words met last.
+class Encoder:
+    """Token ids of many texts at once; each distinct word is encoded once and remembered.
 
-    The vocabulary is lower case and parts letters from signs, so a word shares
-    its entry with its capitalised form and with the one before a comma or full stop.
+    It needs a vocabulary that drops white space and never joins words across it. Where
+    the vocabulary is lower case and parts letters from signs, words share their entry
+    with their capitalised form and with the one before a comma or full stop.
     """
-    encode = Tokenizer.from_str(vocabulary).encode
-
-    @lru_cache(1 << 19)
-    def ids(word: str) -> bytes:
-        if word[-1:] in (",", ".") and word[:-1].isalpha():
-            return ids(word[:-1]) + ids(word[-1])
-        if word.isascii() and word.isalpha() and not word.islower():
-            return ids(word.lower())
-        return array("I", encode(word, add_special_tokens=False).ids).tobytes()
 
-    return ids
+    def __init__(self, vocabulary: str, most: int = 1 << 18):
+        tokenizer = Tokenizer.from_str(vocabulary)
+        self.encode = lambda text: tokenizer.encode(text, add_special_tokens=False)
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # the words known before the last ``most``
+        self.most = most
+        sample = ["One", "two,", "(3)", "it's", "four."]
+        whole = self.encode(" \n".join(sample)).ids
+        if whole != [i for w in sample for i in self.encode(w).ids]:
+            raise ValueError("the tokenizer must drop white space and keep words apart")
+        self.plain = whole == self.encode("one two , (3) it's four .").ids
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words in one call; a token belongs to the word that its first character lies in."""
+        if len(self.known) > self.most:
+            self.known, self.older = {}, self.known
+        new = []
+        for word in words:
+            if word not in self.known:
+                if word in self.older:
+                    self.known[word] = self.older[word]
+                else:
+                    new.append(word)
+        found = self.encode(" ".join(new))
+        starts = np.cumsum([0, *(len(w) + 1 for w in new)])
+        begins = np.array([o[0] for o in found.offsets], np.int64)
+        cuts = np.searchsorted(begins, starts).tolist()
+        ids = np.array(found.ids, np.uint32)
+        self.known.update((w, ids[i:j].tobytes()) for w, i, j in zip(new, cuts, cuts[1:]))
+
+    def __call__(self, texts: pa.Array, end: int = 0) -> list[np.ndarray]:
+        """The ids of each text, then ``end``; NULL counts as empty."""
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        # A control token is written in one case only.
+        if self.plain and not pc.any(pc.match_substring(texts, "<|")).as_py():
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([.,]) ", r"\1 \2 ")
+        lists = pc.split_pattern(texts, " ")
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn(words)
+        parts = [self.known[w] for w in words]
+        table = np.frombuffer(b"".join(parts), np.uint32)
+        sizes = np.array([len(p) // 4 for p in parts], np.int64)
+        codes = coded.indices.to_numpy()
+        ends = np.cumsum(sizes[codes])
+        shift = (np.cumsum(sizes) - sizes)[codes] - ends + sizes[codes]
+        ids = table[np.repeat(shift, sizes[codes]) + np.arange(ends[-1] if len(ends) else 0)]
+        cuts = np.concatenate([[0], ends])[lists.offsets.to_numpy()]
+        return [np.append(ids[i:j], np.uint32(end)) for i, j in zip(cuts, cuts[1:])]
 
 
-def token_ids(text: str | None, vocabulary: str, end: int = 0) -> np.ndarray:
-    """Ids of a text, then ``end``.
+@lru_cache(1)
+def encoder(vocabulary: str) -> Encoder:
+    """The encoder of a Python worker, kept between its tasks."""
+    return Encoder(vocabulary)
 
-    The vocabulary drops white space and never joins words across it, so each
-    word is encoded by itself.
-    """
-    words = (text or "").replace("\n", " ").split(" ")
-    return np.frombuffer(b"".join(map(_encoder(vocabulary), words)) + array("I", [end]).tobytes(), np.uint32)
 
+def token_pieces(text: Column, vocabulary, size: int, with_ids: bool = False, at_once: int = 500) -> Column:
+    """A text's tokens cut into pieces of at most ``size``: place, length and checksum of each.
 
-def token_pieces(text: Column, vocabulary, size: int) -> Column:
-    """A text's tokens cut into pieces of at most ``size``: place, length and checksum of each."""
+    ``ids`` is NULL unless asked for. ``at_once`` texts are encoded together.
+    """
     kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int32()),
-                               ("ids_crc32", pa.int64())]))
+                               ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32()))]))
 
     @arrow_udf(PIECES)
     def cut(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts:
-            ids = token_ids(text.as_py(), vocabulary.value)
-            parts = [ids[i:i + size] for i in range(0, len(ids), size)]
-            out.append([{"piece": i, "start": i * size, "length": len(p), "ids_crc32": crc32(p.tobytes())}
-                        for i, p in enumerate(parts)])
-        return pa.array(out, kind)
+        done = []
+        for first in range(0, len(texts), at_once):
+            rows = []
+            for ids in encoder(vocabulary.value)(texts.slice(first, at_once)):
+                parts = [ids[i:i + size] for i in range(0, len(ids), size)]
+                rows.append([{"piece": i, "start": i * size, "length": len(p), "ids_crc32": crc32(p.tobytes()),
+                              "ids": p.astype(np.int32) if with_ids else None} for i, p in enumerate(parts)])
+            done.append(pa.array(rows, kind))
+        return pa.concat_arrays(done) if done else pa.array([], kind)
 
     return cut(text)
 
 
-def best_configuration(values: np.ndarray, lengths: np.ndarray, size: int) -> dict[int, int]:
-    """The multiset of lengths within ``size`` of most total value (unbounded knapsack)."""
+def best_fillings(values: np.ndarray, lengths: np.ndarray, size: int) -> list[int]:
+    """For every room up to ``size``, the length (its place in ``lengths``) to put there next, or -1 to leave one free.
+
+    Followed down to no room, it gives the multiset of most total value (unbounded knapsack).
+    """
     best, choice = np.zeros(size + 1), np.full(size + 1, -1)
     upto = np.searchsorted(lengths, np.arange(size + 1), "right")
     for room in range(1, size + 1):
@@ -88,33 +133,34 @@ def best_configuration(values: np.ndarray, lengths: np.ndarray, size: int) -> di
             i = int(gain.argmax())
             if gain[i] > best[room]:
                 best[room], choice[room] = gain[i], i
-    out: dict[int, int] = defaultdict(int)
-    room = size
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            out[int(lengths[choice[room]])] += 1
-            room -= int(lengths[choice[room]])
-    return dict(out)
-
-
-def fractional(counts: dict[int, int], size: int, steps: int = 300, rate: float = 0.5) -> list[tuple[dict, float]]:
-    """Configurations and how often to use each, covering every length about as often as it occurs."""
+    return choice.tolist()
+
+
+def fractional(counts: dict[int, int], size: int, steps: int, favour: float) -> dict[tuple, float]:
+    """Configurations (pairs of length and number) and how often to use each, covering lengths as they occur.
+
+    A piece is worth its length to the power ``favour``: above 1, short pieces stay for the gaps of the remainder.
+    """
     lengths = np.array(sorted(counts))
-    need = np.array([counts[x] for x in lengths], float)
-    covered, used = np.zeros(len(lengths)), defaultdict(float)
+    need = [counts[x] for x in lengths.tolist()]
+    covered, used = [0.0] * len(need), defaultdict(float)
     for _ in range(steps):
-        lag = covered / need
-        weight = np.exp(-rate * steps * (lag - lag.min()) / max(1, lag.max() or 1) / 10)
-        plan = best_configuration(weight * lengths, lengths, size)
-        at = np.searchsorted(lengths, list(plan))
-        times = max(1.0, (need[at] / np.array(list(plan.values()))).min() / 10)
-        covered[at] += times * np.array(list(plan.values()))
-        used[tuple(sorted(plan.items()))] += times
-        if (covered >= need).all():
-            break
-    return [(dict(k), v) for k, v in used.items()]
+        filling = best_fillings(np.exp(-np.array(covered) / need) * lengths ** favour, lengths, size)
+        for i in reversed(range(len(need))):
+            if covered[i] >= need[i]:
+                continue
+            config, room = Counter([i]), size - int(lengths[i])
+            while room > 0:
+                if filling[room] < 0:
+                    room -= 1
+                else:
+                    config[filling[room]] += 1
+                    room -= int(lengths[filling[room]])
+            times = min((need[i] - covered[i]) / config[i], min(need[k] / n for k, n in config.items()) / 4)
+            for k, n in config.items():
+                covered[k] += times * n
+            used[tuple(sorted((int(lengths[k]), n) for k, n in config.items()))] += times
+    return used
 
 
 def _fill(counts: dict[int, int], size: int) -> list[tuple[dict[int, int], int]]:
@@ -139,17 +185,34 @@ def _fill(counts: dict[int, int], size: int) -> list[tuple[dict[int, int], int]]
     return [x for group in open_.values() for x in group]
 
 
+def rounded(counts: dict[int, int], size: int, steps: int, favour: float) -> tuple[list, dict[int, int]]:
+    """Full sequences by the linear program, solved again for what rounding leaves, and the pieces left at the end."""
+    left, out, gained = dict(counts), [], True
+    while left and gained:
+        before = sum(left.values())
+        for config, times in sorted(fractional(left, size, steps, favour).items(), key=lambda x: (-x[1], x[0])):
+            whole = min(math.ceil(times), *(left[k] // n for k, n in config))
+            if whole and sum(k * n for k, n in config) == size:
+                out.append((dict(config), whole))
+                for k, n in config:
+                    left[k] -= whole * n
+        left = {k: v for k, v in left.items() if v}
+        gained = sum(left.values()) < 0.95 * before
+    return out, left
+
+
 def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[dict[int, int], int]]:
-    """Contents of the sequences (length -> how many) and how many sequences have them."""
-    left = {k: v for k, v in counts.items() if v and k < size}
-    out = [({size: 1}, counts[size])] if counts.get(size) else []
-    for config, times in sorted(fractional(left, size), key=lambda x: -x[1]) if left else []:
-        whole = min(int(times), *(left[k] // n for k, n in config.items()))
-        if whole and sum(k * n for k, n in config.items()) == size:
-            out.append((config, whole))
-            for k, n in config.items():
-                left[k] -= whole * n
-    return out + _fill({k: v for k, v in left.items() if v}, size)
+    """Contents of the sequences (length -> how many) and how many sequences have them.
+
+    The program is solved with two settings, and the plan with fewer sequences is used.
+    """
+    full = [({size: 1}, counts[size])] if counts.get(size) else []
+    short = {k: v for k, v in counts.items() if v and k < size}
+    plans = []
+    for steps, favour in ((4, 1.1), (2, 1.3)):
+        solved, left = rounded(short, size, steps, favour)
+        plans.append(full + solved + _fill(left, size))
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
 def _places(plan: list[tuple[dict[int, int], int]], counts: dict[int, int]) -> dict[str, np.ndarray]:
@@ -167,10 +230,10 @@ def _places(plan: list[tuple[dict[int, int], int]], counts: dict[int, int]) -> d
     return {"first": first, "runs": table}
 
 
-def pack(docs: DataFrame, tokenizer: str | None = None, size: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str | None = None, size: int = 2048, with_ids: bool = False) -> DataFrame:
     """The sequence and offset of every piece of every document.
 
-    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``. A NULL
+    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``, and ``ids`` if asked for. A NULL
     or empty text is the end token alone; repeated rows are packed each; an empty
     table gives no rows; other columns are ignored. ``tokenizer`` is a tokenizer file (by default
     ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``), read on the driver.
@@ -178,8 +241,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, size: int = 2048) -> Dat
     spark = docs.sparkSession
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
-    cut = durable(docs.select("doc_id", F.explode(token_pieces(F.col("text"), vocabulary, size)).alias("p"))
-                  .select("doc_id", "p.*"))
+    cut = durable(docs.select("doc_id", F.explode(token_pieces(F.col("text"), vocabulary, size, with_ids)).alias("p"))
+                  .select("doc_id", "p.piece", "p.start", "p.length", "p.ids_crc32", *["p.ids"] * with_ids))
     counts = {r[0]: r[1] for r in cut.groupBy("length").count().collect()}
     places = _places(plan_sequences(counts, size), counts) if counts else {"first": {}, "runs": None}
 
@@ -195,4 +258,17 @@ def pack(docs: DataFrame, tokenizer: str | None = None, size: int = 2048) -> Dat
 
     ranked = number_within(cut, "length", ["doc_id", "piece", "ids_crc32"], "rank")
     return (ranked.withColumn("at", place("length", "rank"))
-            .select("doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset"))
+            .select("doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset", *["ids"] * with_ids))
+
+
+def sequences(docs: DataFrame, tokenizer: str | None = None, size: int = 2048) -> DataFrame:
+    """The training sequences themselves: one row each with all its token ids.
+
+    Returns ``sequence_id``, ``ids``, and for its pieces in order ``doc_ids``, ``starts``
+    (in their documents) and ``offsets`` (in the sequence). Odd rows count as in :func:`pack`.
+    """
+    piece = F.struct("offset", "doc_id", "start", "ids")
+    joined = pack(docs, tokenizer, size, with_ids=True).groupBy("sequence_id").agg(
+        F.array_sort(F.collect_list(piece)).alias("pieces"))
+    return joined.select("sequence_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.doc_id").alias("doc_ids"),
+                         F.col("pieces.start").alias("starts"), F.col("pieces.offset").alias("offsets"))

@@ -29,7 +29,7 @@ def assign_shards(sizes: list[tuple[str, int]], shards: int) -> dict[str, int]:
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, bundles: int = 256,
-                    parts: int = 1000) -> DataFrame:
+                    parts: int = 1000, keep: tuple[str, ...] = ()) -> DataFrame:
     """The shard and slot of every document.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32``,
@@ -37,18 +37,19 @@ def shard_documents(docs: DataFrame, shards: int = 8, bundles: int = 256,
     A NULL text counts as empty; rows with equal texts share a shard; repeated
     rows get slots of their own; an empty table gives no rows. ``bundles`` is the number of
     bundles per power of two of the size; a group of copies larger than a
-    ``parts``-th of a shard is placed by itself (at most ``shards * parts``).
+    ``parts``-th of a shard is placed by itself (at most ``shards * parts``). Columns
+    named in ``keep`` are returned too.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("copies"))
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("copies"), *keep)
     rows = durable(rows)
     total = rows.agg(F.sum("size")).first()[0]
     if total is None:
         return rows.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"),
-                           F.lit(0).cast("bigint").alias("slot"))
+                           F.lit(0).cast("bigint").alias("slot"), *keep)
     large = (rows.groupBy("copies").agg(F.sum("size").alias("bytes"))
              .filter(F.col("bytes") * shards * parts > total)
              .select("copies", F.concat(F.lit("copies "), "copies").alias("own")))
@@ -61,8 +62,13 @@ def shard_documents(docs: DataFrame, shards: int = 8, bundles: int = 256,
     return number_within(placed, "shard", ["doc_id", "text_crc32"], "slot")
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write the documents as one folder per shard, ordered by slot inside each file."""
-    (docs.join(placed.select("doc_id", "shard", "slot"), "doc_id")
+def write_shards(docs: DataFrame, path: str, shards: int = 8) -> None:
+    """Write every document once, in one folder per shard, ordered by slot inside each file.
+
+    Files have the columns of ``docs`` and ``slot``; the shard is in the folder's name.
+    They replace columns of these names.
+    """
+    placed = shard_documents(docs.select("doc_id", "text", F.struct("*").alias("document")), shards, keep=("document",))
+    (placed.select(*(F.col("document")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")), "shard", "slot")
      .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))
