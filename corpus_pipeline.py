@@ -30,8 +30,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's tokens lie in the training sequences."""
-    return packing.pack(docs)
+    """The training sequences with their token ids and the documents in each."""
+    return packing.sequences(docs)
 
 
 STAGES = [("quality rules", quality), ("near duplicates", deduplicate), ("decontamination", decontaminate),
