@@ -136,10 +136,11 @@ def test_a_tokenizer_that_joins_words_is_refused():
 def test_the_linear_program_places_most_pieces_and_needs_no_more_sequences_than_best_fit():
     counts = Counter(min(2048, int(DRAW.lognormvariate(5.5, 1)) + 1) for _ in range(3000))
     short = {k: v for k, v in counts.items() if k < 2048}
-    solved, left = packing.rounded(short, 2048, 4, 1.1)
+    solved, left = packing.rounded(short, 2048)
     assert sum(left.values()) < 0.5 * sum(short.values())
     assert all(sum(k * n for k, n in config.items()) == 2048 for config, _ in solved)
     plan = packing.plan_sequences(counts, 2048)
+    assert sum(t for _, t in solved) > 0.8 * sum(t for _, t in plan)
     placed = Counter()
     for config, times in plan:
         placed.update({k: n * times for k, n in config.items()})

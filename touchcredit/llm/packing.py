@@ -185,7 +185,7 @@ def _fill(counts: dict[int, int], size: int) -> list[tuple[dict[int, int], int]]
     return [x for group in open_.values() for x in group]
 
 
-def rounded(counts: dict[int, int], size: int, steps: int, favour: float) -> tuple[list, dict[int, int]]:
+def rounded(counts: dict[int, int], size: int, steps: int = 4, favour: float = 1.1) -> tuple[list, dict[int, int]]:
     """Full sequences by the linear program, solved again for what rounding leaves, and the pieces left at the end."""
     left, out, gained = dict(counts), [], True
     while left and gained:
@@ -197,22 +197,15 @@ def rounded(counts: dict[int, int], size: int, steps: int, favour: float) -> tup
                 for k, n in config:
                     left[k] -= whole * n
         left = {k: v for k, v in left.items() if v}
-        gained = sum(left.values()) < 0.95 * before
+        gained = sum(left.values()) < 0.995 * before
     return out, left
 
 
 def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[dict[int, int], int]]:
-    """Contents of the sequences (length -> how many) and how many sequences have them.
-
-    The program is solved with two settings, and the plan with fewer sequences is used.
-    """
+    """Contents of the sequences (length -> how many) and how many sequences have them."""
     full = [({size: 1}, counts[size])] if counts.get(size) else []
-    short = {k: v for k, v in counts.items() if v and k < size}
-    plans = []
-    for steps, favour in ((4, 1.1), (2, 1.3)):
-        solved, left = rounded(short, size, steps, favour)
-        plans.append(full + solved + _fill(left, size))
-    return min(plans, key=lambda plan: sum(times for _, times in plan))
+    solved, left = rounded({k: v for k, v in counts.items() if v and k < size}, size)
+    return full + solved + _fill(left, size)
 
 
 def _places(plan: list[tuple[dict[int, int], int]], counts: dict[int, int]) -> dict[str, np.ndarray]:
