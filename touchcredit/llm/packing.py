@@ -39,7 +39,7 @@ class Encoder:
     with their capitalised form and with the one before a comma or full stop.
     """
 
-    def __init__(self, vocabulary: str, most: int = 1 << 18):
+    def __init__(self, vocabulary: str, most: int = 1 << 19):
         tokenizer = Tokenizer.from_str(vocabulary)
         self.encode = lambda text: tokenizer.encode(text, add_special_tokens=False)
         self.known: dict[str, bytes] = {}
