@@ -70,3 +70,8 @@ def test_a_changed_document_does_not_fold_to_the_root(spark):
     received = manifest.leaf("doc_id", "source", "lang", "n_chars", F.when(F.col("doc_id") == 7, "text 7").otherwise(F.col("text")))
     proven = manifest.proofs(docs, received).withColumn("ok", manifest.fold(F.col("received"), F.col("path")) == F.col("root"))
     assert [r.doc_id for r in proven.filter("NOT ok").collect()] == [7]
+
+
+def test_paths_never_pass_through_the_driver(spark):
+    docs = spark.createDataFrame([(i, "s", "en", 1, f"Text {i}", None, None) for i in range(300)], SCHEMA)
+    assert "Broadcast" not in manifest.proofs(docs)._jdf.queryExecution().executedPlan().toString()

@@ -62,7 +62,12 @@ def _grow(nodes: DataFrame, group: list[str]) -> tuple[list[DataFrame], DataFram
 
 
 def _records(level: DataFrame) -> DataFrame:
-    return level.select("digest", "children").dropDuplicates(["digest"])
+    """The children of each digest, to be joined to nodes with paths.
+
+    Both sides are shuffled: a path takes kilobytes, far more than Spark reckons for
+    it, so a join left to itself would send all of them through the driver.
+    """
+    return level.select("digest", "children").dropDuplicates(["digest"]).hint("merge")
 
 
 def _siblings(children: str, digit: str) -> Column:
@@ -115,7 +120,7 @@ def proofs(docs: DataFrame, received: Column | None = None) -> DataFrame:
 
     asked = leaves.groupBy(F.col("source").alias("of"), F.expr(f"rank div {RUN}").alias("run")).agg(F.collect_list(
         F.struct((F.col("rank") % RUN).cast("int").alias("digit"), "doc_id", F.col("digest").alias("leaf"), "received")).alias("asked"))
-    found = nodes.join(asked, (F.col("rank") == F.col("run")) & F.col("source").eqNullSafe(F.col("of")))
+    found = nodes.join(asked.hint("merge"), (F.col("rank") == F.col("run")) & F.col("source").eqNullSafe(F.col("of")))
     path = F.when(F.col("children").isNull(), F.col("path")).otherwise(
         F.array_append("path", _siblings("children", "digit")))
     return (found.select("subroot", "root", "path", "children", F.inline("asked"))
