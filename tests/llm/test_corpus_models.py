@@ -48,6 +48,21 @@ def _brute_groups(texts, size, percent):
     return {i: find(i) for i in range(len(texts))}
 
 
+def test_large_groups_of_near_copies_need_few_comparisons(spark, monkeypatch):
+    draw, texts = random.Random(5), []
+    for copy in range(600):  # made up: copies of one text with 1 to 7 words changed
+        words = [f"w{i}" for i in range(300)]
+        for place in draw.sample(range(300), 1 + copy % 7):
+            words[place] = f"x{copy}-{place}"
+        texts.append(" ".join(words))
+    compared, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda pairs, sets, percent: (
+        compared.append(pairs.distinct().count()), links(pairs, sets, percent))[1])
+    rows = near_duplicates.near_duplicates(_docs(spark, texts), 3, 85).collect()
+    assert {r.component_id for r in rows} == {0}
+    assert sum(compared) < 4 * len(texts)
+
+
 @pytest.mark.parametrize("size,percent", [(3, 85), (5, 80)])
 def test_near_duplicate_groups_match_all_pairs(spark, size, percent):
     base = _text(150)

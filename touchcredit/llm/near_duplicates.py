@@ -4,6 +4,7 @@ Each permutation gives two signature values, its smallest and its largest hash,
 so half the hash evaluations fill the bands. Documents that share a band are
 candidates. Within a bucket no pairs are formed at first: every document is compared
 with one hub, then with the hubs of its other buckets that are still in another
+component, then with the likeliest of a few members of each bucket's largest
 component. Members that end up in one component need no further comparison, and
 only what is still apart is compared in full.
 """
@@ -26,6 +27,7 @@ _random = np.random.default_rng(20240229)
 MASKS = _random.integers(0, 2**64, PERMUTATIONS, dtype=np.uint64)
 FACTORS = _random.integers(0, 2**64, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 PLACES = _random.integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
+DRAWS = 8  # members of a bucket's largest component among which a document outside it looks for the likeliest
 SPLIT_ROWS = 500  # a bucket with more rows is compared in several tasks
 BROADCAST_SHINGLES = 4_000_000  # up to 32 MB of sets are sent to all executors, more are joined by a shuffle
 
@@ -86,6 +88,11 @@ def signatures(text: Column, size: int) -> Column:
     return sign(text)
 
 
+def _unequal() -> Column:
+    """Cells in which the parities of the profiles ``x`` and ``y`` differ."""
+    return sum(F.bit_count(F.get("x.odd", F.lit(i)).bitwiseXOR(F.get("y.odd", F.lit(i)))) for i in range(8))
+
+
 def possible(percent: int) -> Column:
     """Whether the profiles ``x`` and ``y`` leave a link possible.
 
@@ -93,10 +100,9 @@ def possible(percent: int) -> Column:
     text at all, and two sets differ in at least as many shingles as their parities
     differ in cells; both bounds are exact.
     """
-    unequal = sum(F.bit_count(F.get("x.odd", F.lit(i)).bitwiseXOR(F.get("y.odd", F.lit(i)))) for i in range(8))
     both = F.col("x.n") + F.col("y.n")
     return (((100 + percent) * F.least("x.shared", "y.shared") >= percent * both)
-            & ((100 + percent) * unequal <= (100 - percent) * both))
+            & ((100 + percent) * _unequal() <= (100 - percent) * both))
 
 
 def shingle_sets(text: Column, size: int) -> Column:
@@ -110,7 +116,8 @@ def shingle_sets(text: Column, size: int) -> Column:
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets overlap by at least ``percent`` of their union."""
     pairs = durable(pairs.distinct())
-    used = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+    ids = durable(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    used = sets.join(ids, "id", "left_semi")
     size = used.agg(F.sum("n")).first()[0] or 0
     sent = F.broadcast if size <= BROADCAST_SHINGLES else lambda rows: rows
     side = lambda end: sent(used.select(F.col("id").alias(end), F.col("set").alias(f"set_{end}")))
@@ -130,6 +137,28 @@ def _profiles(classes: DataFrame, sets: DataFrame) -> DataFrame:
                                           "odd").alias("x")))
 
 
+def _likeliest_in_main(buckets: DataFrame, profiles: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Each class outside the largest component of a bucket with the likeliest of some of its members.
+
+    A group of near copies leaves some behind that are too far from its hubs but close to
+    other members. Every bucket offers ``DRAWS`` members at most, so the work grows with
+    the number of classes, not with their pairs.
+    """
+    rows = durable(buckets.select("bucket", "id").join(labels, "id", "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("label")))
+    draws = F.array(*(F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("draw"), "id")) for i in range(DRAWS)))
+    main = (rows.groupBy("bucket", "label").agg(F.count("*").alias("m"), draws.alias("drawn")).groupBy("bucket")
+            .agg(F.max(F.struct("m", "label", "drawn")).alias("top"), F.count("*").alias("labels"))
+            .filter("labels > 1").select("bucket", F.col("top.label").alias("main"), F.col("top.drawn.id").alias("drawn")))
+    offers = rows.join(main, "bucket").filter("label != main").select(
+        "id", F.explode(F.array_distinct("drawn")).alias("other")).distinct()
+    profile = profiles.select("id", "x")
+    return (offers.join(profile, "id").join(profile.select(F.col("id").alias("other"), F.col("x").alias("y")), "other")
+            .filter(possible(percent)).groupBy("id")
+            .agg(F.min(F.struct((_unequal() / (F.col("x.n") + F.col("y.n"))).alias("far"), "other")).alias("best"))
+            .select(F.least("id", "best.other").alias("a"), F.greatest("id", "best.other").alias("b")))
+
+
 def _pairs_apart(buckets: DataFrame, profiles: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Possible pairs of classes that share a bucket but not yet a component.
 
@@ -160,7 +189,7 @@ def similar_components(classes: DataFrame, buckets: DataFrame, sets: DataFrame,
 
     First every class is compared with one hub, the one that most of its group
     agree on, which joins most of each group without forming its pairs. Then come the hubs
-    of its other buckets, and then all pairs that share a bucket, each time only
+    of its other buckets, the likeliest member of a larger group, and then all pairs that share a bucket, each time only
     where both are still apart, unless a bound rules a pair out.
     """
     profiles = _profiles(classes, sets)
@@ -170,6 +199,7 @@ def similar_components(classes: DataFrame, buckets: DataFrame, sets: DataFrame,
     links = _links(_possible_pairs(first, profiles, percent), sets, percent)
     labels = durable(components(links))
     for rest in (lambda: _possible_pairs(_apart(hubs.join(first, ["id", "hub"], "left_anti"), labels), profiles, percent),
+                 lambda: _likeliest_in_main(buckets, profiles, labels, percent),
                  lambda: _pairs_apart(buckets, profiles, labels, percent)):
         more = _links(rest(), sets, percent)
         if not more.isEmpty():
