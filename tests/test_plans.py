@@ -46,3 +46,10 @@ def test_report_scans_only_needed_columns(spark):
     plan = _plan(report)
     assert "ReadSchema: struct<session_id:string,user_id:string,event_date:string,channel_name:string>" in plan
     assert scoring.DEFAULT_WEIGHTS == (1.0, 1.0, 1.0)
+
+
+def test_requests_are_packed_without_reading_the_timeline_again(spark):
+    for job in (analysis.journey_batches, analysis.scoring_payloads):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        windows = [line for line in plan.splitlines() if "Window [" in line]
+        assert windows and not any("user_id" in line for line in windows)
