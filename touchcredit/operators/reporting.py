@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.operators.traffic import with_partner
+
 REPORT_COLUMNS = ("channel_name", "date", "cost", "ihc", "ihc_revenue")
 
 
@@ -33,7 +35,7 @@ def attribution_with_conversions(attribution: DataFrame, conversions: DataFrame)
 def attribution_with_sessions(attribution: DataFrame, conversions: DataFrame,
                               sessions: DataFrame) -> DataFrame:
     """Credit on a clean session of the converting user, with channel and session date."""
-    s = sessions.select("session_id", "user_id", "channel_name", "event_date")
+    s = with_partner(sessions.select("session_id", "user_id", "channel_name", "event_date"), attribution, "session_id")
     return attribution_with_conversions(attribution, conversions).join(
         s, ["session_id", "user_id"], "inner"
     ).select("conv_id", "session_id", "ihc", "user_id", "revenue", "conv_date",
