@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.operators import cleaning
+from touchcredit.operators.traffic import packed, repeated_keys, unpacked, with_partner
 from touchcredit.sinks.store import CONFLICTS, FILES, VERSIONS, TableStore
 from touchcredit.sources.tables import RawTables, read_files, table_path
 
@@ -50,13 +51,18 @@ def _take_in(raw: RawTables, store: TableStore, kind: str, paths: list[str]) ->
         store.create(name)
     if paths:
         rows = with_ts(read_files(raw.spark, paths, table, raw.fmt)).where(reason().isNull())
-        found = store.staged(rows.select(*store.schema(versions).fieldNames()).distinct(), kind)
-        known = store.read(versions).join(found.select(key).distinct(), key, "left_semi").select(*found.columns)
-        fresh = store.staged(found.subtract(known), kind) if store.holds_rows(versions) else found
-        several = known.unionByName(fresh).groupBy(key).count().where("count > 1").select(key)
+        ids = [c for c in ("session_id", "user_id", "conv_id") if c in rows.columns]
+        columns = store.schema(versions).fieldNames()
+        found = store.staged(unpacked(packed(rows.select(*columns), *ids).distinct(), *ids), kind)
+        fresh = versions_of_keys = found
+        if store.holds_rows(versions):
+            known = with_partner(store.read(versions), found, key).join(found.select(key), key, "left_semi").select(*columns)
+            fresh = store.staged(found.subtract(known), kind)
+            versions_of_keys = known.unionByName(fresh)
+        several = repeated_keys(versions_of_keys, key)
         store.append(conflicts, several.subtract(store.read(conflicts)) if store.holds_rows(conflicts) else several)
         # Files of neighbouring days: a filter on the date skips the others.
-        store.append(versions, fresh.repartitionByRange(date, F.xxhash64(key)) if date else fresh)
+        store.append(versions, unpacked(packed(fresh, *ids).repartitionByRange(date, F.xxhash64(key)), *ids) if date else fresh)
     return store.read(versions).join(store.read(conflicts), key, "left_anti")
 
 
