@@ -179,3 +179,12 @@ def test_jobs_over_recorded_replies(spark):
     credit = tables.remote_scoring_run(spark, data_dir("sf0.001"))
     assert credit.groupBy("conv_id", "session_id").count().filter("count > 1").isEmpty() and credit.count() > 10
     assert tables.daily_run_as_coded(spark, data_dir("sf0.01")).count() > 500
+
+
+def test_only_waiting_requests_are_looked_up_after_the_first_round(spark):
+    ledger = remote.Ledger(spark, run_folder(spark, "ledger"))
+    # Made up for the test: request "a" was refused twice and then answered, "b" only refused.
+    rows = [("a", 1, 1, 503, "busy"), ("a", 2, 1, 429, "busy"), ("a", 3, 1, 200, "{}"), ("b", 1, 2, 503, "busy")]
+    spark.createDataFrame(rows, "request string, attempt int, batch_id bigint, http_status int, body string").withColumn(
+        "sent_at", F.lit("2023-10-01").cast("timestamp_ntz")).write.parquet(ledger.folder)
+    assert [r.request for r in ledger.unanswered().collect()] == ["b"]
