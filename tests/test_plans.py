@@ -6,6 +6,8 @@ from conftest import data_dir
 from touchcredit.jobs import analysis
 from touchcredit.jobs.inputs import Inputs, materialize
 from touchcredit.operators import journeys, reporting, scoring
+from touchcredit.plans import runs
+from touchcredit.plans.intake import CleanTables
 from touchcredit.session import run_folder
 
 
@@ -53,3 +55,19 @@ def test_requests_are_packed_without_reading_the_timeline_again(spark):
         plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
         windows = [line for line in plan.splitlines() if "Window [" in line]
         assert windows and not any("user_id" in line for line in windows)
+
+
+def test_sessions_of_the_days_to_report_are_chosen_without_a_shuffle(spark):
+    i = Inputs(spark, data_dir("sf0.001"))
+    clean = CleanTables(i.sessions, i.conversions, i.costs)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        days = i.sessions.where("event_date < '2023-09-05'").select(i.sessions.event_date.alias("date"))
+        report = runs._report_for_dates(i.raw.attribution, clean, days)
+        plan = _plan(report)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin [event_date" not in plan
+    assert "unhex(session_id" in plan
+    assert {r.date for r in report.collect()} == {r.date for r in days.distinct().collect()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from touchcredit.jobs.inputs import Inputs
 from touchcredit.operators import cleaning, journeys
-from touchcredit.operators.traffic import packed, repeated_keys, unpacked, with_partner
+from touchcredit.operators.traffic import packed, repeated_keys, unpacked, with_partner, without
 
 
 def test_packed_texts_are_shorter_and_come_back(spark):
@@ -31,6 +31,17 @@ def test_rows_with_a_partner_stay_and_most_others_go(spark):
     assert left.count() < 1_100
 
 
+def test_rows_without_a_partner_are_all_found_and_hardly_any_is_shuffled(spark):
+    keys = F.when(F.col("id") > 0, F.col("id").cast("string")).alias("k")
+    rows, others = spark.range(20_000).select("id", keys), spark.range(0, 20_000, 20).select(keys)
+    left = without(rows, others, "k")
+    assert left.columns == rows.columns
+    assert {r.id for r in left.collect()} == {0, *(i for i in range(20_000) if i % 20)}
+    assert without(rows, others.limit(0), "k").count() == 20_000
+    settled = left._jdf.queryExecution().optimizedPlan().toString().split("Union")[1]
+    assert "LeftAnti" in settled and "getbit" in settled
+
+
 def test_repeated_keys(spark):
     rows = spark.createDataFrame([("a",), ("b",), ("a",), ("c",), ("a",), ("c",)], "k string")
     assert sorted(r.k for r in repeated_keys(rows, "k").collect()) == ["a", "c"]

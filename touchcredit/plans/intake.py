@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.operators import cleaning
-from touchcredit.operators.traffic import packed, repeated_keys, unpacked, with_partner
+from touchcredit.operators.traffic import packed, repeated_keys, unpacked, with_partner, without
 from touchcredit.sinks.store import CONFLICTS, FILES, VERSIONS, TableStore
 from touchcredit.sources.tables import RawTables, read_files, table_path
 
@@ -63,7 +63,7 @@ def _take_in(raw: RawTables, store: TableStore, kind: str, paths: list[str]) ->
         store.append(conflicts, several.subtract(store.read(conflicts)) if store.holds_rows(conflicts) else several)
         # Files of neighbouring days: a filter on the date skips the others.
         store.append(versions, unpacked(packed(fresh, *ids).repartitionByRange(date, F.xxhash64(key)), *ids) if date else fresh)
-    return store.read(versions).join(store.read(conflicts), key, "left_anti")
+    return without(store.read(versions), store.read(conflicts), key)
 
 
 def take_in(raw: RawTables, store: TableStore) -> CleanTables:
